@@ -159,20 +159,33 @@ def hourly_balance(
     restarts at each segment.  Flows must already be restricted to the
     segment(s) they belong to (block_time at or after the segment start).
 
+    Columns: holder, hr, balance.
+    """
+    return balance_from_deltas(openings, hourly_deltas(flows), start, hours, anchors)
+
+
+def balance_from_deltas(
+    openings: DataFrame,
+    deltas: DataFrame,
+    start: dt.datetime,
+    hours: int,
+    anchors: str | None = None,
+) -> DataFrame:
+    """Hourly balances from per-hour flow sums (columns holder, hr, delta).
+
     The holder-by-hour grid is generated per holder with ``sequence`` (no
     join of the two dimensions), the per-hour flow sums are joined onto it,
     and a running sum per holder (and segment) yields the balance.  Every
-    holder gets every hour, also without any transfer.
-
-    Columns: holder, hr, balance.
+    holder gets every hour, also without any transfer.  The ordered pass
+    sees one row per holder and hour, however busy the holder is.
     """
     if hours <= 0:
-        return openings.select("holder", F.lit(None).cast("timestamp").alias("hr"), F.lit(0.0).alias("balance")).limit(0)
+        return openings.select(
+            "holder", F.lit(None).cast("timestamp").alias("hr"), F.lit(0.0).alias("balance")
+        ).limit(0)
     last = start + (hours - 1) * HOUR
     step = F.expr("INTERVAL 1 HOUR")
-    deltas = hourly_deltas(flows).filter(
-        (F.col("hr") >= ts_lit(start)) & (F.col("hr") <= ts_lit(last))
-    )
+    d = deltas.filter((F.col("hr") >= ts_lit(start)) & (F.col("hr") <= ts_lit(last)))
     if anchors is None:
         grid = openings.select(
             "holder", "opening", F.explode(F.sequence(ts_lit(start), ts_lit(last), step)).alias("hr")
@@ -183,12 +196,10 @@ def hourly_balance(
         seg_end = F.lead(anchors).over(Window.partitionBy("holder").orderBy(anchors))
         segs = openings.withColumn("_seg_end", seg_end)
         first = F.greatest(F.col(anchors), ts_lit(start))
-        stop = F.coalesce(F.col("_seg_end") - step, ts_lit(last))
-        grid = segs.select(
-            "holder", anchors, "opening", F.explode(F.sequence(first, F.least(stop, ts_lit(last)), step)).alias("hr")
-        )
+        stop = F.least(F.coalesce(F.col("_seg_end") - step, ts_lit(last)), ts_lit(last))
+        grid = segs.select("holder", anchors, "opening", F.explode(F.sequence(first, stop, step)).alias("hr"))
         part = ["holder", anchors]
-    joined = grid.join(deltas, ["holder", "hr"], "left")
+    joined = grid.join(d, ["holder", "hr"], "left")
     w = Window.partitionBy(*part).orderBy("hr").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return joined.select(
         "holder",

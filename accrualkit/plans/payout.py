@@ -269,3 +269,20 @@ class LiveWeekReport:
         return payouts.window_pivot(windowed, self.PAST, self.CURRENT).orderBy(
             F.desc_nulls_last("past_week_total"), F.asc("partner")
         )
+
+
+def week_to_date_report(holder_hourly: DataFrame, hourly_rate: DataFrame, bonuses: DataFrame) -> DataFrame:
+    """Per holder over the given hours: hours, mean balance, accrual, prorated
+    bonus and total, money rounded to cents (the total after adding)."""
+    from accrualkit.functions.numeric import money
+
+    acc = payouts.hourly_accrual(holder_hourly, hourly_rate).withColumn("window_label", F.lit("week"))
+    w = payouts.with_prorated_bonus(payouts.window_rollup(acc), bonuses)
+    return w.select(
+        F.col("holder").alias("partner"),
+        F.col("hours_counted").cast("long").alias("hours"),
+        money(F.col("avg_balance")).alias("avg_balance"),
+        money(F.col("boost")).alias("boost"),
+        money(F.col("bonus")).alias("bonus"),
+        money(F.col("boost") + F.col("bonus")).alias("total"),
+    )

@@ -431,3 +431,169 @@ def supply_flow_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
     t = _tables(spark, root)
     return recon(t.snapshots, t.transfers).orderBy("day")
+
+
+# -- jobs that maintain tables ------------------------------------------------
+
+def transfer_ingest(spark: SparkSession, root: str) -> DataFrame:
+    from accrualkit.plans.ingest import append_new_transfers, read_transfer_table
+    from accrualkit.session import new_output_dir
+
+    t = _tables(spark, root)
+    out = new_output_dir(spark, "transfer_ingest")
+    append_new_transfers(t.transfers, f"{out}/transfers", f"{out}/quarantine")
+    return read_transfer_table(spark, f"{out}/transfers")
+
+
+def snapshot_ingest_merge(spark: SparkSession, root: str) -> DataFrame:
+    from accrualkit.plans.ingest import read_snapshot_table, upsert_snapshots
+    from accrualkit.session import new_output_dir
+
+    t = _tables(spark, root)
+    out = new_output_dir(spark, "snapshot_ingest_merge")
+    upsert_snapshots(t.snapshots, f"{out}/snapshots", f"{out}/quarantine")
+    return read_snapshot_table(spark, f"{out}/snapshots")
+
+
+def payout_ledger_clean(spark: SparkSession, root: str) -> DataFrame:
+    from accrualkit.operators.payments import clean_ledger
+    from accrualkit.plans.ingest import write_table
+    from accrualkit.session import new_output_dir
+
+    t = _tables(spark, root)
+    return write_table(clean_ledger(t.ledger), f"{new_output_dir(spark, 'payout_ledger_clean')}/ledger")
+
+
+def rate_call_extract(spark: SparkSession, root: str) -> DataFrame:
+    from accrualkit.plans.ingest import write_table
+    from accrualkit.session import new_output_dir
+
+    t = _tables(spark, root)
+    return write_table(rates.rate_calls(t.calls), f"{new_output_dir(spark, 'rate_call_extract')}/rate_calls")
+
+
+def token_account_directory(spark: SparkSession, root: str) -> DataFrame:
+    from accrualkit.operators.audit import token_account_directory as directory
+    from accrualkit.plans.ingest import write_table
+    from accrualkit.session import new_output_dir
+
+    t = _tables(spark, root)
+    return write_table(
+        directory(t.transfers, t.snapshots), f"{new_output_dir(spark, 'token_account_directory')}/accounts"
+    )
+
+
+def hourly_balance_store(spark: SparkSession, root: str) -> DataFrame:
+    from accrualkit.plans.ingest import HourlyBalanceStore
+    from accrualkit.session import new_output_dir
+
+    t = _tables(spark, root)
+    first = STORE_FIRST_DAY
+    through = history_as_of(spark).date() - dt.timedelta(days=1)
+    store = HourlyBalanceStore(
+        spark, f"{new_output_dir(spark, 'hourly_balance_store')}/balances", t.transfers, t.snapshots, t.wallets, first
+    )
+    store.extend(through)
+    return store.read()
+
+
+# First day of the transfer history the hourly balance store covers.
+STORE_FIRST_DAY = dt.date(2025, 12, 29)
+
+
+# -- streaming jobs -----------------------------------------------------------
+
+def _stream(spark: SparkSession, root: str, table: str):
+    from accrualkit.sources.tables import SCHEMAS
+    from accrualkit.streaming.sinks import landing_stream
+
+    return landing_stream(spark, root, SCHEMAS[table], file_glob=f"{table}.parquet")
+
+
+def transfer_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+    from accrualkit.plans.ingest import read_transfer_table
+    from accrualkit.session import new_output_dir
+    from accrualkit.streaming.jobs import ingest_transfer_stream
+
+    ensure_utc(spark)
+    out = new_output_dir(spark, "transfer_stream_ingest")
+    ingest_transfer_stream(_stream(spark, root, "token_transfers"), f"{out}/transfers", f"{out}/quarantine", f"{out}/_checkpoints")
+    return read_transfer_table(spark, f"{out}/transfers")
+
+
+def live_partner_balance_stream(spark: SparkSession, root: str) -> DataFrame:
+    from accrualkit.operators.dims import bounded_broadcast, holders_of, partner_map
+    from accrualkit.operators.ledger import opening_balance
+    from accrualkit.session import new_output_dir
+    from accrualkit.streaming.jobs import partner_balances, track_partner_balances
+
+    t = _tables(spark, root)
+    out = new_output_dir(spark, "live_partner_balance_stream")
+    pmap = bounded_broadcast(partner_map(t.wallets))
+    track_partner_balances(_stream(spark, root, "token_transfers"), pmap, f"{out}/log", f"{out}/_checkpoint")
+    openings = opening_balance(pmap, holders_of(pmap), t.snapshots, STORE_FIRST_DAY - dt.timedelta(days=1))
+    return partner_balances(spark, f"{out}/log", openings).orderBy("partner")
+
+
+def current_week_boost_stream(spark: SparkSession, root: str) -> DataFrame:
+    from accrualkit.operators.dims import bounded_broadcast, holders_of, partner_map
+    from accrualkit.operators.ledger import balance_from_deltas, opening_balance
+    from accrualkit.plans.payout import week_to_date_report
+    from accrualkit.session import new_output_dir
+    from accrualkit.streaming.jobs import partner_hourly_flows, track_partner_hourly_flows
+
+    t = _tables(spark, root)
+    as_of = history_as_of(spark)
+    h = PayoutHistory(t, as_of, 1)
+    out = new_output_dir(spark, "current_week_boost_stream")
+    pmap = bounded_broadcast(partner_map(t.wallets))
+    track_partner_hourly_flows(_stream(spark, root, "token_transfers"), pmap, h.start, h.end, f"{out}/log", f"{out}/_checkpoint")
+    openings = opening_balance(pmap, holders_of(pmap), t.snapshots, h.opening_day)
+    balances = balance_from_deltas(openings, partner_hourly_flows(spark, f"{out}/log"), h.start, h.hours_count)
+    return week_to_date_report(balances, h.hourly_rate, t.bonuses).orderBy("partner")
+
+
+def large_transfer_alert_stream(spark: SparkSession, root: str) -> DataFrame:
+    from accrualkit.operators.dims import bounded_broadcast, partner_map
+    from accrualkit.session import new_output_dir
+    from accrualkit.streaming.jobs import alert_large_transfers
+
+    t = _tables(spark, root)
+    out = new_output_dir(spark, "large_transfer_alert_stream")
+    pmap = bounded_broadcast(partner_map(t.wallets))
+    alert_large_transfers(_stream(spark, root, "token_transfers"), pmap, LARGE_TRANSFER, f"{out}/alerts", f"{out}/_checkpoint")
+    return spark.read.parquet(f"{out}/alerts").orderBy("block_time", "tx_id")
+
+
+def hourly_volume_stream(spark: SparkSession, root: str) -> DataFrame:
+    from accrualkit.session import new_output_dir
+    from accrualkit.streaming.jobs import hourly_volume, track_hourly_volume
+
+    ensure_utc(spark)
+    out = new_output_dir(spark, "hourly_volume_stream")
+    track_hourly_volume(_stream(spark, root, "token_transfers"), f"{out}/log", f"{out}/_checkpoint")
+    return hourly_volume(spark, f"{out}/log").orderBy("hour", "token_symbol")
+
+
+def daily_supply_stream(spark: SparkSession, root: str) -> DataFrame:
+    from accrualkit.session import new_output_dir
+    from accrualkit.streaming.jobs import daily_supply_view, track_daily_supply
+
+    ensure_utc(spark)
+    out = new_output_dir(spark, "daily_supply_stream")
+    track_daily_supply(_stream(spark, root, "balance_snapshots"), f"{out}/supply", f"{out}/holders", f"{out}/_checkpoints")
+    return daily_supply_view(spark, f"{out}/supply", f"{out}/holders").orderBy("day")
+
+
+def rate_change_alert_stream(spark: SparkSession, root: str) -> DataFrame:
+    from accrualkit.session import new_output_dir
+    from accrualkit.streaming.jobs import alert_rate_changes, rate_change_alerts
+
+    ensure_utc(spark)
+    out = new_output_dir(spark, "rate_change_alert_stream")
+    alert_rate_changes(_stream(spark, root, "contract_calls"), f"{out}/alerts", f"{out}/_checkpoint")
+    return rate_change_alerts(spark, f"{out}/alerts")
+
+
+# Transfers of at least this amount into or out of a tracked wallet raise an alert.
+LARGE_TRANSFER = 250_000.0
