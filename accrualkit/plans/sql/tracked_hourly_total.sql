@@ -1,0 +1,39 @@
+-- Sum of partner balances per hour.
+-- Plain DuckDB statement over the source tables, compared with the Spark report in tests.
+WITH hours AS (
+  SELECT TIMESTAMP '2026-01-19 00:00:00' + to_hours(i) AS hr FROM range(2016) AS t(i)
+),
+wallets AS (SELECT DISTINCT partner, lookup_address FROM partner_wallets),
+partners AS (SELECT DISTINCT partner FROM partner_wallets),
+snap AS (
+  SELECT DISTINCT day, address, token_account, balance FROM balance_snapshots WHERE token_symbol = 'USDS'
+),
+xfer AS (
+  SELECT DISTINCT tx_id, outer_instruction_index, inner_instruction_index, timezone('UTC', block_time) AS block_time, block_date, from_owner, to_owner, amount
+  FROM token_transfers WHERE token_symbol = 'USDS'
+),
+opening AS (
+  SELECT p.partner, COALESCE(SUM(s.balance), 0) AS opening
+  FROM partners p LEFT JOIN wallets w ON w.partner = p.partner
+  LEFT JOIN snap s ON s.address = w.lookup_address AND s.day = DATE '2026-01-18'
+  GROUP BY p.partner
+),
+flows AS (
+  SELECT w.partner AS partner, t.tx_id, t.outer_instruction_index, t.inner_instruction_index, t.block_time,
+         SUM(CASE WHEN t.to_owner = w.lookup_address THEN t.amount ELSE 0 END
+             - CASE WHEN t.from_owner = w.lookup_address THEN t.amount ELSE 0 END) AS delta
+  FROM xfer t JOIN wallets w ON t.from_owner = w.lookup_address OR t.to_owner = w.lookup_address
+  WHERE t.block_time >= TIMESTAMP '2026-01-19 00:00:00' AND t.block_time < TIMESTAMP '2026-04-13 00:00:00'
+  GROUP BY ALL
+),
+events AS (
+  SELECT partner, TIMESTAMP '2026-01-19 00:00:00' AS t, opening AS delta, 0 AS kind, NULL::TIMESTAMP AS hr FROM opening
+  UNION ALL SELECT partner, block_time, delta, 1, NULL::TIMESTAMP FROM flows
+  UNION ALL SELECT p.partner, h.hr, 0.0, 2, h.hr FROM partners p CROSS JOIN hours h
+),
+partner_hourly AS (
+  SELECT partner, hr, balance FROM (
+    SELECT partner, hr, SUM(delta) OVER (PARTITION BY partner ORDER BY t, kind ROWS UNBOUNDED PRECEDING) AS balance
+    FROM events) WHERE hr IS NOT NULL
+)
+SELECT hr, SUM(balance) AS tracked_total FROM partner_hourly GROUP BY hr

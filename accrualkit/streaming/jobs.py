@@ -58,7 +58,7 @@ def partner_entries(sided: DataFrame) -> DataFrame:
     single row with delta 0, so a count of rows counts each transfer once
     per partner, and sums need no second aggregation.
     """
-    internal = F.col("from_partner").isNotNull() & (F.col("from_partner") == F.col("to_partner"))
+    internal = F.coalesce(F.col("from_partner") == F.col("to_partner"), F.lit(False))
     entries = F.array(
         F.when(
             F.col("to_partner").isNotNull(),
