@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accrualkit.config import RESIDUAL, TOKEN
+from accrualkit.functions.timeutil import HOUR, ts_lit
 from accrualkit.sources.scans import distinct_snapshots, snapshot_scan
 
 
@@ -66,17 +67,26 @@ def hourly_supply(hours: DataFrame, daily: DataFrame) -> DataFrame:
     return hours.join(F.broadcast(d), F.to_date("hr") == F.col("_day"), "left").select("hr", "total_supply")
 
 
-def hourly_supply_filled(hours: DataFrame, daily: DataFrame) -> DataFrame:
+def hourly_supply_filled(hours: DataFrame, daily: DataFrame, start: dt.datetime, count: int) -> DataFrame:
     """As :func:`hourly_supply`, with gaps filled from the newest day overall.
 
-    The fallback is the newest snapshot day, not the nearest earlier one; it
-    covers hours whose day has not landed yet.  With no snapshot day at all
-    there are no rows.  Columns: hr, total_supply, filled.
+    ``hours`` are the ``count`` hour starts from ``start``.  The fallback is
+    the newest snapshot day, not the nearest earlier one; it covers hours
+    whose day has not landed yet.  The newest day's supply is spread over
+    the window's hours and joined on the hour, so no join without a key is
+    needed; with no snapshot day at all there are no rows.
+
+    Columns: hr, total_supply, filled.
     """
     own = hourly_supply(hours, daily)
-    newest = latest_supply(daily).select(F.col("total_supply").alias("_latest"))
-    # ``newest`` has at most one row, so this join only attaches a constant.
-    return own.join(F.broadcast(newest), how="inner").select(
+    if count <= 0:
+        return own.select("hr", "total_supply", F.lit(False).alias("filled")).limit(0)
+    last = start + (count - 1) * HOUR
+    newest = latest_supply(daily).select(
+        F.explode(F.sequence(ts_lit(start), ts_lit(last), F.expr("INTERVAL 1 HOUR"))).alias("hr"),
+        F.col("total_supply").alias("_latest"),
+    )
+    return own.join(newest, "hr").select(
         "hr",
         F.coalesce(F.col("total_supply"), F.col("_latest")).alias("total_supply"),
         F.col("total_supply").isNull().alias("filled"),

@@ -251,7 +251,7 @@ class LiveWeekReport:
 
     @cached_property
     def supply_hourly(self) -> DataFrame:
-        return supply.hourly_supply_filled(self.hours, self.daily_supply)
+        return supply.hourly_supply_filled(self.hours, self.daily_supply, self.past_start, self.hours_count)
 
     @cached_property
     def all_hourly(self) -> DataFrame:

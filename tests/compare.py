@@ -151,3 +151,10 @@ def duck_rows(con: duckdb.DuckDBPyConnection, sql: str) -> list[dict]:
     rel = con.sql(sql)
     cols = rel.columns
     return [dict(zip(cols, r)) for r in rel.fetchall()]
+
+
+def same_rows(a, b) -> bool:
+    """Whether two DataFrames hold the same multiset of rows (collected)."""
+    ra = sorted((tuple(r) for r in a.collect()), key=repr)
+    rb = sorted((tuple(r) for r in b.select(*a.columns).collect()), key=repr)
+    return ra == rb
