@@ -1,8 +1,13 @@
 """Small dimension tables: partner wallets and bonuses.
 
-Dimension tables are broadcast to the fact-table joins only after their size
-has been checked against a bound; beyond it the join is left to the planner,
-which picks a shuffled join.
+Joins of the fact tables with these dimensions carry no broadcast hint: the
+planner broadcasts a side only when its estimated size is under
+``spark.sql.autoBroadcastJoinThreshold``, and adaptive execution re-checks
+that against the real size once the side has been computed.  A partner list
+is a few rows, so it is broadcast; a holder map of every owner on the chain
+is not, and its join becomes a shuffled join whose skewed partitions
+adaptive execution splits.  Only tables whose size is bounded by the
+calendar (hours or days of a window, rate steps) are hinted explicitly.
 """
 
 from __future__ import annotations
@@ -10,29 +15,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A curated partner list is a few rows; far beyond that it is not a dimension.
-MAX_BROADCAST_ROWS = 100_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``F.broadcast(df)`` if ``df`` has at most ``max_rows`` rows, else ``df``.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
-    the table turns out to be large.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def partner_map(wallets: DataFrame) -> DataFrame:
     """Holder-to-address map of the tracked partners: columns holder, address.
 
     A partner may own several wallets; each wallet belongs to one partner.
     """
-    return wallets.select(
-        F.col("partner").alias("holder"), F.col("lookup_address").alias("address")
-    ).dropDuplicates(["holder", "address"])
+    return wallets.select(F.col("partner").alias("holder"), F.col("lookup_address").alias("address"))
 
 
 def wallet_map(wallets: DataFrame) -> DataFrame:

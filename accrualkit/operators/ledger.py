@@ -47,6 +47,35 @@ def opening_balance(
     )
 
 
+def weekly_openings(
+    holder_map: DataFrame,
+    holders: DataFrame,
+    snapshots: DataFrame,
+    start: dt.datetime,
+    weeks: int,
+    token: str = TOKEN,
+) -> DataFrame:
+    """Each holder's snapshot balance on the day before every week start.
+
+    One scan over the ``weeks`` anchor days (not one per week).  Columns:
+    holder, anchor (the week start), opening.
+    """
+    days = [(start + dt.timedelta(days=7 * k - 1)).date() for k in range(weeks)]
+    snaps = snapshot_scan(snapshots, token).filter(F.col("day").isin(days)).select(
+        "day", "address", "token_account", "balance"
+    )
+    mine = distinct_snapshots(snaps.join(holder_map, "address").select("holder", "day", "token_account", "balance"))
+    per = mine.groupBy("holder", "day").agg(F.sum("balance").alias("opening"))
+    anchors = holders.select(
+        "holder", F.explode(F.array(*[F.lit(d) for d in days])).alias("day")
+    )
+    return anchors.join(per, ["holder", "day"], "left").select(
+        "holder",
+        (F.col("day") + F.expr("INTERVAL 1 DAY")).cast("timestamp").alias("anchor"),
+        F.coalesce(F.col("opening"), F.lit(0.0)).alias("opening"),
+    )
+
+
 def transfer_legs(transfers: DataFrame) -> DataFrame:
     """Each transfer as a receiving leg and a sending leg with a non-NULL owner.
 

@@ -117,3 +117,31 @@ def residual_balance(
         .otherwise(F.greatest(F.lit(0.0), diff))
         .alias("balance"),
     )
+
+
+def with_residual(
+    holder_hourly: DataFrame, supply_hourly: DataFrame, name: str = RESIDUAL
+) -> DataFrame:
+    """Fill in the residual holder's rows of a holder-by-hour table in one pass.
+
+    ``holder_hourly`` must already hold a placeholder row per hour for the
+    holder ``name`` (for instance an extra holder with no wallets).  A
+    window per hour sums the other holders' balances, and the residual gets
+    ``max(0, supply - tracked)``, NULL where the supply is unknown.  The
+    partner balances are thus computed once and serve both as output rows
+    and as the tracked total; a table without partners still gets its
+    residual rows.  ``supply_hourly`` (columns hr, total_supply) is bounded
+    by the window's hours and is broadcast.
+
+    Columns: holder, hr, balance.
+    """
+    from pyspark.sql import Window
+
+    is_res = F.col("holder") == F.lit(name)
+    tracked = F.sum(F.when(~is_res, F.col("balance"))).over(Window.partitionBy("hr"))
+    sup = F.broadcast(supply_hourly.select(F.col("hr").alias("_hr"), F.col("total_supply").alias("_supply")))
+    j = holder_hourly.withColumn("_tracked", tracked).join(sup, F.col("hr") == F.col("_hr"), "left")
+    resid = F.when(F.col("_supply").isNull(), F.lit(None).cast("double")).otherwise(
+        F.greatest(F.lit(0.0), F.col("_supply") - F.coalesce(F.col("_tracked"), F.lit(0.0)))
+    )
+    return j.select("holder", "hr", F.when(is_res, resid).otherwise(F.col("balance")).alias("balance"))

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from accrualkit.config import TOKEN, TRANSFER_KEY
 from accrualkit.functions.timeutil import DAY, HOUR, as_date, ts_lit
 from accrualkit.operators import ledger
-from accrualkit.operators.dims import bounded_broadcast, holders_of, partner_map
+from accrualkit.operators.dims import holders_of, partner_map
 from accrualkit.plans.tables_io import LOAD_COLUMN, has_data, load_sequence, newest_version
 from accrualkit.sources.tables import BALANCE_SNAPSHOTS_SCHEMA, TOKEN_TRANSFERS_SCHEMA
 
@@ -156,7 +156,7 @@ class HourlyBalanceStore:
         self.first_day = as_date(first_day)
         self.opening_day = self.first_day - dt.timedelta(days=1)
         self.token = token
-        self.holder_map = bounded_broadcast(partner_map(wallets))
+        self.holder_map = partner_map(wallets)
 
     def _raw(self) -> DataFrame:
         return self.spark.read.parquet(self.path)

@@ -38,10 +38,15 @@ from accrualkit.functions.timeutil import (
     week_start,
 )
 from accrualkit.operators import ledger, payouts, rates, supply
-from accrualkit.operators.dims import bounded_broadcast, holders_of, partner_map
+from accrualkit.operators.dims import holders_of, partner_map
 from accrualkit.sources.tables import LedgerTables
 
 
+def _placeholder(spark, name: str) -> DataFrame:
+    """A holder with no wallets and an opening of 0, standing for the residual."""
+    return spark.createDataFrame([(name, 0.0)], "holder string, opening double")
+
+
 class PayoutHistory:
     """Weekly payout history over the last ``weeks`` complete Monday-based weeks.
 
@@ -100,7 +105,7 @@ class PayoutHistory:
     @cached_property
     def holder_map(self) -> DataFrame:
         m = self._holder_map if self._holder_map is not None else partner_map(self.tables.wallets)
-        return bounded_broadcast(m)
+        return m
 
     @cached_property
     def holders(self) -> DataFrame:
@@ -116,15 +121,23 @@ class PayoutHistory:
 
     @cached_property
     def holder_hourly(self) -> DataFrame:
+        return self._replay(with_residual=False)
+
+    def _replay(self, with_residual: bool) -> DataFrame:
+        """Hourly balances of the holders, plus a zero placeholder holder for
+        the residual when asked."""
         if not self.reanchor:
-            return ledger.hourly_balance(self.openings, self.flows, self.start, self.hours_count)
-        opens = None
-        for k in range(self.weeks):
-            w0 = self.start + k * WEEK
-            o = ledger.opening_balance(
-                self.holder_map, self.holders, self.tables.snapshots, (w0 - DAY).date(), self.token
-            ).withColumn("anchor", ts_lit(w0))
-            opens = o if opens is None else opens.unionByName(o)
+            openings = self.openings
+            if with_residual:
+                openings = openings.unionByName(_placeholder(self.spark, self.residual_name))
+            return ledger.hourly_balance(openings, self.flows, self.start, self.hours_count)
+        opens = ledger.weekly_openings(
+            self.holder_map, self.holders, self.tables.snapshots, self.start, self.weeks, self.token
+        )
+        if with_residual:
+            opens = opens.unionByName(
+                _placeholder(self.spark, self.residual_name).withColumn("anchor", ts_lit(self.start))
+            )
         # A flow counts from its own week's start only: one just before a
         # Monday is already in that Monday's opening snapshot.
         own_week = self.flows.filter(
@@ -143,14 +156,23 @@ class PayoutHistory:
 
     @cached_property
     def residual_hourly(self) -> DataFrame:
-        s = supply.hourly_supply(self.hours, self.daily_supply)
-        return supply.residual_balance(s, self.tracked, self.residual_name or RESIDUAL)
+        name = self.residual_name or RESIDUAL
+        if self.residual_name is None:
+            return supply.residual_balance(self.supply_hourly, self.tracked, name)
+        return self.all_hourly.filter(F.col("holder") == F.lit(name))
 
     @cached_property
     def all_hourly(self) -> DataFrame:
+        """Every holder's hourly balance, the residual included, from one
+        replay of the flows (the residual is a holder without wallets whose
+        rows are filled in from the supply and a per-hour tracked total)."""
         if self.residual_name is None:
             return self.holder_hourly
-        return self.holder_hourly.unionByName(self.residual_hourly)
+        return supply.with_residual(self._replay(with_residual=True), self.supply_hourly, self.residual_name)
+
+    @cached_property
+    def supply_hourly(self) -> DataFrame:
+        return supply.hourly_supply(self.hours, self.daily_supply)
 
     # -- accrual and report -------------------------------------------------
     @cached_property
@@ -229,22 +251,27 @@ class LiveWeekReport:
 
     @cached_property
     def holder_map(self) -> DataFrame:
-        return bounded_broadcast(partner_map(self.tables.wallets))
+        return partner_map(self.tables.wallets)
 
     @cached_property
     def holders(self) -> DataFrame:
         return holders_of(self.holder_map)
 
-    @cached_property
-    def holder_hourly(self) -> DataFrame:
+    def _replay(self, with_residual: bool) -> DataFrame:
         openings = ledger.opening_balance(
             self.holder_map, self.holders, self.tables.snapshots, self.opening_day, self.token
         )
+        if with_residual:
+            openings = openings.unionByName(_placeholder(self.spark, self.residual_name))
         flows = ledger.signed_flows(
             self.holder_map, self.tables.transfers, self.past_start, self.as_of, self.token, end_inclusive=True
         )
         return ledger.hourly_balance(openings, flows, self.past_start, self.hours_count)
 
+    @cached_property
+    def holder_hourly(self) -> DataFrame:
+        return self._replay(with_residual=False)
+
     @cached_property
     def daily_supply(self) -> DataFrame:
         return supply.daily_supply(self.tables.snapshots, self.token, self.opening_day, self.supply_through)
@@ -255,9 +282,12 @@ class LiveWeekReport:
 
     @cached_property
     def all_hourly(self) -> DataFrame:
-        tracked = supply.tracked_total(self.holder_hourly)
-        resid = supply.residual_balance(self.supply_hourly.select("hr", "total_supply"), tracked, self.residual_name)
-        return self.holder_hourly.unionByName(resid)
+        """Partner and residual balances from one replay; hours without any
+        supply (no snapshot at all) have no residual row."""
+        filled = supply.with_residual(
+            self._replay(with_residual=True), self.supply_hourly.select("hr", "total_supply"), self.residual_name
+        )
+        return filled.filter((F.col("holder") != F.lit(self.residual_name)) | F.col("balance").isNotNull())
 
     @cached_property
     def accrual(self) -> DataFrame:

@@ -345,26 +345,26 @@ def approx_top_senders_weekly(spark: SparkSession, root: str) -> DataFrame:
 
 def partner_daily_net_flow(spark: SparkSession, root: str) -> DataFrame:
     from accrualkit.operators.activity import partner_daily_net_flow as net_flow
-    from accrualkit.operators.dims import bounded_broadcast, partner_map
+    from accrualkit.operators.dims import partner_map
 
     t = _tables(spark, root)
-    return net_flow(bounded_broadcast(partner_map(t.wallets)), t.transfers).orderBy("partner", "block_date")
+    return net_flow(partner_map(t.wallets), t.transfers).orderBy("partner", "block_date")
 
 
 def partner_top_counterparties(spark: SparkSession, root: str) -> DataFrame:
     from accrualkit.operators.activity import partner_top_counterparties as top_cp
-    from accrualkit.operators.dims import bounded_broadcast, partner_map
+    from accrualkit.operators.dims import partner_map
 
     t = _tables(spark, root)
-    return top_cp(bounded_broadcast(partner_map(t.wallets)), t.transfers).orderBy("partner", "rank")
+    return top_cp(partner_map(t.wallets), t.transfers).orderBy("partner", "rank")
 
 
 def cross_partner_transfers(spark: SparkSession, root: str) -> DataFrame:
     from accrualkit.operators.activity import cross_partner_transfers as cross
-    from accrualkit.operators.dims import bounded_broadcast, partner_map
+    from accrualkit.operators.dims import partner_map
 
     t = _tables(spark, root)
-    return cross(bounded_broadcast(partner_map(t.wallets)), t.transfers).orderBy("block_time", "tx_id")
+    return cross(partner_map(t.wallets), t.transfers).orderBy("block_time", "tx_id")
 
 
 def duplicate_transfer_report(spark: SparkSession, root: str) -> DataFrame:
@@ -522,21 +522,21 @@ def transfer_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def live_partner_balance_stream(spark: SparkSession, root: str) -> DataFrame:
-    from accrualkit.operators.dims import bounded_broadcast, holders_of, partner_map
+    from accrualkit.operators.dims import holders_of, partner_map
     from accrualkit.operators.ledger import opening_balance
     from accrualkit.session import new_output_dir
     from accrualkit.streaming.jobs import partner_balances, track_partner_balances
 
     t = _tables(spark, root)
     out = new_output_dir(spark, "live_partner_balance_stream")
-    pmap = bounded_broadcast(partner_map(t.wallets))
+    pmap = partner_map(t.wallets)
     track_partner_balances(_stream(spark, root, "token_transfers"), pmap, f"{out}/log", f"{out}/_checkpoint")
     openings = opening_balance(pmap, holders_of(pmap), t.snapshots, STORE_FIRST_DAY - dt.timedelta(days=1))
     return partner_balances(spark, f"{out}/log", openings).orderBy("partner")
 
 
 def current_week_boost_stream(spark: SparkSession, root: str) -> DataFrame:
-    from accrualkit.operators.dims import bounded_broadcast, holders_of, partner_map
+    from accrualkit.operators.dims import holders_of, partner_map
     from accrualkit.operators.ledger import balance_from_deltas, opening_balance
     from accrualkit.plans.payout import week_to_date_report
     from accrualkit.session import new_output_dir
@@ -546,7 +546,7 @@ def current_week_boost_stream(spark: SparkSession, root: str) -> DataFrame:
     as_of = history_as_of(spark)
     h = PayoutHistory(t, as_of, 1)
     out = new_output_dir(spark, "current_week_boost_stream")
-    pmap = bounded_broadcast(partner_map(t.wallets))
+    pmap = partner_map(t.wallets)
     track_partner_hourly_flows(_stream(spark, root, "token_transfers"), pmap, h.start, h.end, f"{out}/log", f"{out}/_checkpoint")
     openings = opening_balance(pmap, holders_of(pmap), t.snapshots, h.opening_day)
     balances = balance_from_deltas(openings, partner_hourly_flows(spark, f"{out}/log"), h.start, h.hours_count)
@@ -554,13 +554,13 @@ def current_week_boost_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def large_transfer_alert_stream(spark: SparkSession, root: str) -> DataFrame:
-    from accrualkit.operators.dims import bounded_broadcast, partner_map
+    from accrualkit.operators.dims import partner_map
     from accrualkit.session import new_output_dir
     from accrualkit.streaming.jobs import alert_large_transfers
 
     t = _tables(spark, root)
     out = new_output_dir(spark, "large_transfer_alert_stream")
-    pmap = bounded_broadcast(partner_map(t.wallets))
+    pmap = partner_map(t.wallets)
     alert_large_transfers(_stream(spark, root, "token_transfers"), pmap, LARGE_TRANSFER, f"{out}/alerts", f"{out}/_checkpoint")
     return spark.read.parquet(f"{out}/alerts").orderBy("block_time", "tx_id")
 

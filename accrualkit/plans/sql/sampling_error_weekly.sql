@@ -1,0 +1,83 @@
+-- Hour-start sampling against the exact time-weighted result.
+-- Plain DuckDB statement over the source tables, compared with the Spark report in tests.
+WITH rc AS (
+  SELECT tx_hash, trace_address, timezone('UTC', block_time) AS block_time, block_date, block_number,
+         CASE WHEN ('0x' || substr(hex(input), 73, 32))::UHUGEINT = 0
+              THEN ('0x' || substr(hex(input), 105, 32))::UHUGEINT::DOUBLE
+              ELSE ('0x' || substr(hex(input), 73, 32))::UHUGEINT::DOUBLE * 340282366920938463463374607431768211456.0
+                   + ('0x' || substr(hex(input), 105, 32))::UHUGEINT::DOUBLE END AS rate
+  FROM contract_calls
+  WHERE hex(to_address) = '5E1F0C2A9B7D4E3F8A6C1B0D2E4F6A8C9B7D5E3F' AND success AND octet_length(input) >= 68
+    AND substr(hex(input), 1, 8) = '29AE8114'
+    AND substr(hex(input), 9, 64) = '7373720000000000000000000000000000000000000000000000000000000000'
+),
+steps AS (
+  SELECT block_time AS effective_time, CAST(block_time AS DATE) AS effective_date, rate AS rate_per_second_ray,
+         power(rate / 1e27, 31536000) - 1 AS ssr_apy
+  FROM (SELECT *, row_number() OVER (PARTITION BY CAST(block_time AS DATE) ORDER BY block_time DESC, rate DESC) AS rn
+        FROM rc WHERE block_date >= DATE '2024-09-01' AND block_time <= TIMESTAMP '2026-04-13 00:00:00')
+  WHERE rn = 1
+),
+hours AS (
+  SELECT TIMESTAMP '2026-01-19 00:00:00' + to_hours(i) AS hr FROM range(2016) AS t(i)
+),
+hourly_rate AS (
+  SELECT l.hr, s.effective_time, s.ssr_apy
+  FROM (SELECT h.hr, max(s.effective_time) AS last_t FROM hours h LEFT JOIN steps s ON s.effective_time <= h.hr GROUP BY h.hr) l
+  LEFT JOIN steps s ON s.effective_time = l.last_t
+),
+wallets AS (SELECT DISTINCT partner, lookup_address FROM partner_wallets),
+partners AS (SELECT DISTINCT partner FROM partner_wallets),
+snap AS (
+  SELECT DISTINCT day, address, token_account, balance FROM balance_snapshots WHERE token_symbol = 'USDS'
+),
+xfer AS (
+  SELECT DISTINCT tx_id, outer_instruction_index, inner_instruction_index, timezone('UTC', block_time) AS block_time, block_date, from_owner, to_owner, amount
+  FROM token_transfers WHERE token_symbol = 'USDS'
+),
+opening AS (
+  SELECT p.partner, COALESCE(SUM(s.balance), 0) AS opening
+  FROM partners p LEFT JOIN wallets w ON w.partner = p.partner
+  LEFT JOIN snap s ON s.address = w.lookup_address AND s.day = DATE '2026-01-18'
+  GROUP BY p.partner
+),
+flows AS (
+  SELECT w.partner AS partner, t.tx_id, t.outer_instruction_index, t.inner_instruction_index, t.block_time,
+         SUM(CASE WHEN t.to_owner = w.lookup_address THEN t.amount ELSE 0 END
+             - CASE WHEN t.from_owner = w.lookup_address THEN t.amount ELSE 0 END) AS delta
+  FROM xfer t JOIN wallets w ON t.from_owner = w.lookup_address OR t.to_owner = w.lookup_address
+  WHERE t.block_time >= TIMESTAMP '2026-01-19 00:00:00' AND t.block_time < TIMESTAMP '2026-04-13 00:00:00'
+  GROUP BY ALL
+),
+events AS (
+  SELECT partner, TIMESTAMP '2026-01-19 00:00:00' AS t, opening AS delta, 0 AS kind, NULL::TIMESTAMP AS hr FROM opening
+  UNION ALL SELECT partner, block_time, delta, 1, NULL::TIMESTAMP FROM flows
+  UNION ALL SELECT p.partner, h.hr, 0.0, 2, h.hr FROM partners p CROSS JOIN hours h
+),
+partner_hourly AS (
+  SELECT partner, hr, balance FROM (
+    SELECT partner, hr, SUM(delta) OVER (PARTITION BY partner ORDER BY t, kind ROWS UNBOUNDED PRECEDING) AS balance
+    FROM events) WHERE hr IS NOT NULL
+),
+sampled AS (
+  SELECT CAST(date_trunc('week', p.hr) AS DATE) AS week_start, p.partner, avg(p.balance) AS sampled_avg,
+         sum(p.balance * r.ssr_apy / 8760.0) AS sampled_boost
+  FROM partner_hourly p JOIN hourly_rate r ON r.hr = p.hr GROUP BY ALL
+),
+pts AS (
+  SELECT partner, TIMESTAMP '2026-01-19 00:00:00' AS t, opening AS d FROM opening
+  UNION ALL SELECT partner, block_time, delta FROM flows
+  UNION ALL SELECT p.partner, h.hr, 0.0 FROM partners p CROSS JOIN hours h
+  UNION ALL SELECT partner, TIMESTAMP '2026-04-13 00:00:00', 0.0 FROM partners
+),
+agg AS (SELECT partner, t, SUM(d) AS d FROM pts GROUP BY partner, t),
+bal AS (SELECT partner, t, SUM(d) OVER (PARTITION BY partner ORDER BY t) AS b, lead(t) OVER (PARTITION BY partner ORDER BY t) AS t_next FROM agg),
+seg AS (SELECT partner, b, epoch(t_next) - epoch(t) AS len, date_trunc('hour', t) AS hr FROM bal WHERE t_next IS NOT NULL),
+exact AS (
+  SELECT CAST(date_trunc('week', s.hr) AS DATE) AS week_start, s.partner, SUM(s.b * s.len) / 604800 AS twap,
+         CASE WHEN COUNT(*) FILTER (WHERE r.ssr_apy IS NULL) > 0 THEN NULL ELSE SUM(s.b * s.len * r.ssr_apy) / 31536000 END AS exact_boost
+  FROM seg s JOIN hourly_rate r ON r.hr = s.hr GROUP BY ALL
+)
+SELECT s.week_start, s.partner, s.sampled_avg, e.twap, s.sampled_boost, e.exact_boost,
+       CASE WHEN e.exact_boost IS NULL OR e.exact_boost = 0 THEN NULL ELSE 100 * (s.sampled_boost - e.exact_boost) / e.exact_boost END AS boost_diff_pct
+FROM sampled s JOIN exact e ON e.week_start = s.week_start AND e.partner = s.partner
