@@ -12,14 +12,14 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def plain_sql(name: str) -> str:
     return resources.files("accrualkit.plans").joinpath("sql", f"{name}.sql").read_text()
 
 
-def reference_sql_names() -> list[str]:
+def plain_sql_names() -> list[str]:
     folder = resources.files("accrualkit.plans").joinpath("sql")
     return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
 
 
-def reference_sql_all() -> dict[str, str]:
-    return {n: reference_sql(n) for n in reference_sql_names()}
+def plain_sql_all() -> dict[str, str]:
+    return {n: plain_sql(n) for n in plain_sql_names()}

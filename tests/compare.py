@@ -138,7 +138,7 @@ def compare(spark_rows: list[dict], duck_rows: list[dict], keys: list[str], rel:
         a, b = s[k][0], d[k][0]
         for col in a:
             if col not in b:
-                problems.append(f"column {col} not in reference")
+                problems.append(f"column {col} not in the DuckDB result")
                 continue
             if not _close(a[col], b[col], rel, absolute):
                 problems.append(f"{k} {col}: {a[col]!r} != {b[col]!r}")

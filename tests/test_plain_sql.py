@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from accrualkit.plans import runs
-from accrualkit.plans.reference_sql import reference_sql, reference_sql_names
+from accrualkit.plans.plain_sql import plain_sql, plain_sql_names
 from tests.compare import KEYS, ROUNDED, compare, duck_rows, duck_tables
 from tests.conftest import data_dir
 
@@ -18,9 +18,9 @@ def duck():
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-@pytest.mark.parametrize("name", reference_sql_names())
-def test_report_matches_reference_sql(spark, duck, folder, name):
-    expected = duck_rows(duck[folder], reference_sql(name))
+@pytest.mark.parametrize("name", plain_sql_names())
+def test_report_matches_plain_sql(spark, duck, folder, name):
+    expected = duck_rows(duck[folder], plain_sql(name))
     got = [r.asDict() for r in getattr(runs, name)(spark, data_dir(folder)).collect()]
     problems = compare(got, expected, KEYS[name], absolute=0.011 if name in ROUNDED else 1e-6)
     assert not problems, "\n".join(problems[:20])
