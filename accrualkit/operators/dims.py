@@ -27,7 +27,7 @@ def wallet_map(wallets: DataFrame) -> DataFrame:
     """Holder-to-address map in which every tracked wallet is its own holder."""
     return wallets.select(
         F.col("lookup_address").alias("holder"), F.col("lookup_address").alias("address")
-    ).dropDuplicates(["holder"])
+    ).distinct()
 
 
 def holders_of(holder_map: DataFrame) -> DataFrame:

@@ -106,40 +106,60 @@ def transfer_legs(transfers: DataFrame) -> DataFrame:
 def holder_transfers(holder_map: DataFrame, transfers: DataFrame) -> DataFrame:
     """One row per holder and distinct transfer touching any of its addresses.
 
-    ``inbound`` is true when the receiver is one of the holder's addresses,
-    ``outbound`` when the sender is; both are true for a self-transfer or a
-    move between the holder's own wallets.  ``delta`` is the signed change of
-    the holder's balance (0 for an internal move).  Copies of a transfer
-    collapse in the grouping by transfer key, and a NULL owner on one side
-    never hides the other side.
+    The holder owning each side is looked up with two equi-joins against the
+    holder map (broadcast by the planner when the map is small), transfers
+    touching no holder are dropped, the remaining copies are removed, and
+    each transfer is exploded into one row per holder it touches.  A move
+    inside one holder (a self-transfer, or between two of its wallets) is
+    one row with delta 0 and no counterparty; a transfer between two holders
+    is a row for each; a NULL owner on one side never hides the other side.
 
     Columns: holder, transfer key, block_time, block_date, amount, inbound,
-    outbound, counterparty (the other side's owner when it is not the
-    holder's own, else NULL), delta.
+    outbound, counterparty (the other side's owner unless it is the holder's
+    own), delta (the holder's signed balance change).
     """
-    legs = transfer_legs(transfers).join(holder_map, "address")
-    g = legs.groupBy("holder", *KEY).agg(
-        F.max("block_time").alias("block_time"),
-        F.max("block_date").alias("block_date"),
-        F.max("amount").alias("amount"),
-        F.max(F.col("side") == 1).alias("inbound"),
-        F.max(F.col("side") == -1).alias("outbound"),
-        F.max("other").alias("_other"),
+    src = holder_map.select(F.col("address").alias("_from_addr"), F.col("holder").alias("_from_holder"))
+    dst = holder_map.select(F.col("address").alias("_to_addr"), F.col("holder").alias("_to_holder"))
+    t = transfers.select(*KEY, "block_time", "block_date", "amount", "from_owner", "to_owner")
+    j = t.join(src, t["from_owner"] == src["_from_addr"], "left")
+    j = j.join(dst, j["to_owner"] == dst["_to_addr"], "left")
+    touched = j.filter(F.col("_from_holder").isNotNull() | F.col("_to_holder").isNotNull()).select(
+        *KEY, "block_time", "block_date", "amount", "from_owner", "to_owner", "_from_holder", "_to_holder"
     )
-    internal = F.col("inbound") & F.col("outbound")
-    return g.select(
-        "holder",
+    internal = F.coalesce(F.col("_from_holder") == F.col("_to_holder"), F.lit(False))
+    entries = F.array(
+        F.when(
+            F.col("_to_holder").isNotNull(),
+            F.struct(
+                F.col("_to_holder").alias("holder"),
+                F.lit(True).alias("inbound"),
+                internal.alias("outbound"),
+                F.when(internal, F.lit(None).cast("string")).otherwise(F.col("from_owner")).alias("counterparty"),
+                F.when(internal, F.lit(0.0)).otherwise(F.col("amount")).alias("delta"),
+            ),
+        ),
+        F.when(
+            F.col("_from_holder").isNotNull() & ~internal,
+            F.struct(
+                F.col("_from_holder").alias("holder"),
+                F.lit(False).alias("inbound"),
+                F.lit(True).alias("outbound"),
+                F.col("to_owner").alias("counterparty"),
+                (-F.col("amount")).alias("delta"),
+            ),
+        ),
+    )
+    e = touched.distinct().select(*KEY, "block_time", "block_date", "amount", F.explode(entries).alias("_e"))
+    return e.filter(F.col("_e").isNotNull()).select(
+        F.col("_e.holder").alias("holder"),
         *KEY,
         "block_time",
         "block_date",
         "amount",
-        "inbound",
-        "outbound",
-        F.when(internal, F.lit(None).cast("string")).otherwise(F.col("_other")).alias("counterparty"),
-        F.when(internal, F.lit(0.0))
-        .when(F.col("inbound"), F.col("amount"))
-        .otherwise(-F.col("amount"))
-        .alias("delta"),
+        F.col("_e.inbound").alias("inbound"),
+        F.col("_e.outbound").alias("outbound"),
+        F.col("_e.counterparty").alias("counterparty"),
+        F.col("_e.delta").alias("delta"),
     )
 
 

@@ -72,8 +72,10 @@ def append_new_transfers(batch: DataFrame, table: str, quarantine: str) -> None:
     """
     spark = batch.sparkSession
     checked = with_reject_reason(batch.select(*TRANSFER_COLUMNS))
-    valid = checked.filter(F.col("reject_reason").isNull()).select(*TRANSFER_COLUMNS).dropDuplicates(KEY)
-    bad = checked.filter(F.col("reject_reason").isNotNull()).dropDuplicates(KEY + ["reject_reason"])
+    # Rows sharing a transfer key are exact copies, so removing repeated
+    # rows keeps one row per transfer (a hash aggregation).
+    valid = checked.filter(F.col("reject_reason").isNull()).select(*TRANSFER_COLUMNS).distinct()
+    bad = checked.filter(F.col("reject_reason").isNotNull()).distinct()
     if has_data(spark, table):
         existing = spark.read.schema(TOKEN_TRANSFERS_SCHEMA).parquet(table).select("block_month", *KEY)
         valid = valid.join(existing, _key_match(valid, existing), "left_anti")
@@ -110,7 +112,7 @@ def upsert_snapshots(batch: DataFrame, table: str, quarantine: str, seq: int | N
     rows.filter(~ok).withColumn(LOAD_COLUMN, F.lit(seq)).write.mode("append").parquet(quarantine)
     (
         rows.filter(ok)
-        .dropDuplicates(SNAPSHOT_KEY)
+        .distinct()
         .withColumn(LOAD_COLUMN, F.lit(seq))
         .write.mode("append")
         .partitionBy("day")

@@ -205,7 +205,7 @@ def boost_history_by_address(spark: SparkSession, root: str) -> DataFrame:
 
     t = _tables(spark, root)
     h = PayoutHistory(t, history_as_of(spark), HISTORY_WEEKS, residual=None, holder_map=wallet_map(t.wallets))
-    owner = t.wallets.select(F.col("lookup_address"), "partner").dropDuplicates(["lookup_address"])
+    owner = t.wallets.select("lookup_address", "partner")
     return (
         h.weekly.select(
             "week_start",

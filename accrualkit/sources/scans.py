@@ -57,15 +57,21 @@ def transfer_scan(
 
 
 def distinct_transfers(transfers: DataFrame) -> DataFrame:
-    """One row per transfer instruction.
+    """One row per transfer instruction, of a projection holding the key.
 
     Rows that share ``(tx_id, outer_instruction_index,
-    inner_instruction_index)`` are copies of one transfer; NULL inner indexes
-    compare equal, as ``dropDuplicates`` groups NULLs together.  The
-    deduplication is a hash shuffle on a high-cardinality key, so a hot
-    wallet does not concentrate it on one task.
+    inner_instruction_index)`` are exact copies of one transfer (a property
+    of the source table), so removing repeated rows of the projection
+    removes repeated keys.  Unlike a key-only ``dropDuplicates``, which has
+    to carry the other columns as string aggregates and falls back to a
+    sort-based aggregation, this is a hash aggregation; it shuffles on the
+    high-cardinality key, so a hot wallet does not concentrate it on one
+    task.  NULL inner indexes compare equal.
     """
-    return transfers.dropDuplicates(list(TRANSFER_KEY))
+    missing = [k for k in TRANSFER_KEY if k not in transfers.columns]
+    if missing:
+        raise ValueError(f"projection lacks the transfer key columns {missing}")
+    return transfers.distinct()
 
 
 def snapshot_scan(
@@ -86,5 +92,12 @@ def snapshot_scan(
 
 
 def distinct_snapshots(snapshots: DataFrame) -> DataFrame:
-    """One row per day and token account (repeated rows are copies)."""
-    return snapshots.dropDuplicates(["day", "token_account"])
+    """One row per day and token account, of a projection holding both.
+
+    Rows sharing (day, token_account) are exact copies in the source, so
+    this is a hash de-duplication of the projected rows.
+    """
+    missing = [k for k in ("day", "token_account") if k not in snapshots.columns]
+    if missing:
+        raise ValueError(f"projection lacks the snapshot key columns {missing}")
+    return snapshots.distinct()
