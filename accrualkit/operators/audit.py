@@ -200,7 +200,7 @@ def late_arrival_report(transfers: DataFrame, chunk_rows: int = 1_000_000) -> Da
     prefix = chunks.select("_file", "_chunk", F.max("_cmax").over(wc).alias("_before"))
     wr = Window.partitionBy("_file", "_chunk").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
     within = rows.withColumn("_inmax", F.max(ts).over(wr))
-    j = within.join(F.broadcast(prefix), ["_file", "_chunk"])
+    j = within.join(prefix, ["_file", "_chunk"])
     ahead = F.greatest(F.col("_inmax"), F.col("_before"))
     late = F.greatest(F.coalesce(ahead - ts, F.lit(0)), F.lit(0))
     lat = j.select("block_date", late.alias("lateness_s"))

@@ -213,6 +213,19 @@ def hourly_balance(
     return balance_from_deltas(openings, hourly_deltas(flows), start, hours, anchors)
 
 
+def holder_hour_grid(holders: DataFrame, start: dt.datetime, hours: int) -> DataFrame:
+    """Every holder row repeated for each hour start of ``[start, start + hours)``.
+
+    Generated per holder with ``sequence`` and ``explode``, so holders without
+    any transfer still get every hour and no join of two dimensions is
+    planned.  Adds column ``hr`` to the holder rows.
+    """
+    last = start + (hours - 1) * HOUR
+    return holders.select(
+        "*", F.explode(F.sequence(ts_lit(start), ts_lit(last), F.expr("INTERVAL 1 HOUR"))).alias("hr")
+    )
+
+
 def balance_from_deltas(
     openings: DataFrame,
     deltas: DataFrame,
@@ -236,9 +249,7 @@ def balance_from_deltas(
     step = F.expr("INTERVAL 1 HOUR")
     d = deltas.filter((F.col("hr") >= ts_lit(start)) & (F.col("hr") <= ts_lit(last)))
     if anchors is None:
-        grid = openings.select(
-            "holder", "opening", F.explode(F.sequence(ts_lit(start), ts_lit(last), step)).alias("hr")
-        )
+        grid = holder_hour_grid(openings, start, hours)
         part = ["holder"]
     else:
         # Each segment runs from its anchor to the next anchor (or the window end).

@@ -50,7 +50,7 @@ def with_flat_bonus(weekly: DataFrame, bonuses: DataFrame) -> DataFrame:
     Columns: week_start, partner, avg_balance, boost, bonus, total_boost.
     """
     b = bonuses.select(F.col("partner").alias("holder"), "weekly_bonus")
-    j = weekly.join(F.broadcast(b), "holder", "left")
+    j = weekly.join(b, "holder", "left")
     bonus = F.coalesce(F.col("weekly_bonus"), F.lit(0.0))
     return j.select(
         "week_start",
@@ -77,7 +77,7 @@ def window_rollup(accruals: DataFrame) -> DataFrame:
 def with_prorated_bonus(windowed: DataFrame, bonuses: DataFrame) -> DataFrame:
     """Add ``weekly_bonus * hours_counted / 168`` (0 without a bonus)."""
     b = bonuses.select(F.col("partner").alias("holder"), "weekly_bonus")
-    j = windowed.join(F.broadcast(b), "holder", "left")
+    j = windowed.join(b, "holder", "left")
     return j.withColumn(
         "bonus",
         F.coalesce(F.col("weekly_bonus"), F.lit(0.0))

@@ -22,17 +22,53 @@ from accrualkit.functions.timeutil import ts_lit
 CALL_COLUMNS = ["tx_hash", "trace_address", "block_time", "block_date", "block_number"]
 
 
+def trace_scan(
+    calls: DataFrame,
+    contract_hex: str = RATE_CONTRACT_HEX,
+    start_date: dt.date | None = None,
+    as_of: dt.datetime | None = None,
+    successful: bool = True,
+) -> DataFrame:
+    """Calls to one contract, optionally only successful ones, from a day on
+    and up to an instant.  The day bound prunes a table partitioned by
+    ``block_date``; the address and success tests are pushed to the scan."""
+    cond = F.col("to_address") == F.lit(bytes.fromhex(contract_hex))
+    if successful:
+        cond = cond & (F.col("success") == F.lit(True))
+    if start_date is not None:
+        cond = cond & (F.col("block_date") >= F.lit(start_date))
+    if as_of is not None:
+        cond = cond & (F.col("block_date") <= F.lit(as_of.date())) & (F.col("block_time") <= ts_lit(as_of))
+    return calls.filter(cond)
+
+
+def calldata_match(calls: DataFrame, selector_hex: str, key_hex: str | None = None, min_bytes: int | None = None) -> DataFrame:
+    """Calls whose bytes 1-4 are the selector and, if given, bytes 5-36 the key.
+
+    ``min_bytes`` drops shorter call data first, so nothing reads past a
+    truncated call.
+    """
+    cond = (F.length("input") >= F.lit(len(selector_hex) // 2)) & bytes_equal(F.col("input"), 1, selector_hex)
+    if min_bytes is not None:
+        cond = cond & (F.length("input") >= F.lit(min_bytes))
+    if key_hex is not None:
+        cond = cond & bytes_equal(F.col("input"), KEY_OFFSET, key_hex)
+    return calls.filter(cond)
+
+
+def calldata_decode(calls: DataFrame, offset: int = VALUE_OFFSET, name: str = "rate_per_second_ray") -> DataFrame:
+    """The change log: call identity and times, plus the 32-byte word at
+    ``offset`` as a double (column ``name``)."""
+    return calls.select(*CALL_COLUMNS, uint256_to_double(bytes_at(F.col("input"), offset, 32)).alias(name))
+
+
 def setter_candidates(
     calls: DataFrame,
     contract_hex: str = RATE_CONTRACT_HEX,
     selector_hex: str = RATE_SETTER_SELECTOR_HEX,
 ) -> DataFrame:
     """Calls to the rate contract whose data starts with the setter selector."""
-    return calls.filter(
-        (F.col("to_address") == F.lit(bytes.fromhex(contract_hex)))
-        & (F.length("input") >= F.lit(len(selector_hex) // 2))
-        & bytes_equal(F.col("input"), 1, selector_hex)
-    )
+    return calldata_match(trace_scan(calls, contract_hex, successful=False), selector_hex)
 
 
 def rate_calls(
@@ -40,6 +76,8 @@ def rate_calls(
     contract_hex: str = RATE_CONTRACT_HEX,
     selector_hex: str = RATE_SETTER_SELECTOR_HEX,
     key_hex: str = RATE_KEY_HEX,
+    start_date: dt.date | None = None,
+    as_of: dt.datetime | None = None,
 ) -> DataFrame:
     """Every valid rate-setting call as a typed change-log row.
 
@@ -51,15 +89,8 @@ def rate_calls(
     Columns: tx_hash, trace_address, block_time, block_date, block_number,
     rate_per_second_ray (double).
     """
-    valid = setter_candidates(calls, contract_hex, selector_hex).filter(
-        (F.col("success") == F.lit(True))
-        & (F.length("input") >= F.lit(CALL_MIN_BYTES))
-        & bytes_equal(F.col("input"), KEY_OFFSET, key_hex)
-    )
-    return valid.select(
-        *CALL_COLUMNS,
-        uint256_to_double(bytes_at(F.col("input"), VALUE_OFFSET, 32)).alias("rate_per_second_ray"),
-    )
+    scanned = trace_scan(calls, contract_hex, start_date, as_of)
+    return calldata_decode(calldata_match(scanned, selector_hex, key_hex, CALL_MIN_BYTES))
 
 
 def rate_call_rejects(
@@ -122,18 +153,25 @@ def last_change_per_day(changes: DataFrame) -> DataFrame:
     )
 
 
+def rate_annualize(changes: DataFrame) -> DataFrame:
+    """The rate step table: effective_time, effective_date,
+    rate_per_second_ray and its APY ``(rate / 1e27) ^ 31536000 - 1``."""
+    return changes.select(
+        F.col("block_time").alias("effective_time"),
+        F.to_date("block_time").alias("effective_date"),
+        "rate_per_second_ray",
+        apy_from_ray(F.col("rate_per_second_ray")).alias("ssr_apy"),
+    )
+
+
 def rate_history(changes: DataFrame, start_date: dt.date) -> DataFrame:
     """One row per UTC day with a rate change: the day's final rate and its APY.
 
     Columns: effective_date, rate_per_second_ray, ssr_apy.  Days without a
     change have no row; nothing is carried forward.
     """
-    last = last_change_per_day(bounded_calls(changes, start_date))
-    return last.select(
-        F.to_date("block_time").alias("effective_date"),
-        "rate_per_second_ray",
-        apy_from_ray(F.col("rate_per_second_ray")).alias("ssr_apy"),
-    )
+    steps = rate_annualize(last_change_per_day(bounded_calls(changes, start_date)))
+    return steps.select("effective_date", "rate_per_second_ray", "ssr_apy")
 
 
 def rate_steps(
@@ -155,12 +193,7 @@ def rate_steps(
         kept = bounded.groupBy("block_time").agg(F.max("rate_per_second_ray").alias("rate_per_second_ray"))
     else:
         kept = last_change_per_day(bounded)
-    return kept.select(
-        F.col("block_time").alias("effective_time"),
-        F.to_date("block_time").alias("effective_date"),
-        "rate_per_second_ray",
-        apy_from_ray(F.col("rate_per_second_ray")).alias("ssr_apy"),
-    )
+    return rate_annualize(kept)
 
 
 def step_asof(

@@ -42,6 +42,21 @@ from accrualkit.operators.dims import holders_of, partner_map
 from accrualkit.sources.tables import LedgerTables
 
 
+def labelled_hour_spine(
+    spark, as_of: dt.datetime, past: str = "past_week", current: str = "current_week_so_far"
+) -> DataFrame:
+    """The 168 hours of the last complete week labelled ``past``, then this
+    week's completed hours (none in the first hour of a Monday) labelled
+    ``current``.  Columns: hr, window_label."""
+    monday = monday_of(as_of.date())
+    current_start = dt.datetime(monday.year, monday.month, monday.day)
+    count = HOURS_PER_WEEK + hours_between(current_start, floor_hour(as_of))
+    return hour_spine(spark, current_start - WEEK, count).withColumn(
+        "window_label",
+        F.when(F.col("hr") < ts_lit(current_start), F.lit(past)).otherwise(F.lit(current)),
+    )
+
+
 def _placeholder(spark, name: str) -> DataFrame:
     """A holder with no wallets and an opening of 0, standing for the residual."""
     return spark.createDataFrame([(name, 0.0)], "holder string, opening double")
@@ -93,9 +108,8 @@ class PayoutHistory:
 
     @cached_property
     def steps(self) -> DataFrame:
-        return rates.rate_steps(
-            rates.rate_calls(self.tables.calls), self.as_of, self.start_date, self.every_change
-        )
+        calls = rates.rate_calls(self.tables.calls, start_date=self.start_date, as_of=self.as_of)
+        return rates.rate_steps(calls, self.as_of, self.start_date, self.every_change)
 
     @cached_property
     def hourly_rate(self) -> DataFrame:
@@ -236,14 +250,12 @@ class LiveWeekReport:
 
     @cached_property
     def labelled_hours(self) -> DataFrame:
-        return self.hours.withColumn(
-            "window_label",
-            F.when(F.col("hr") < ts_lit(self.current_start), F.lit(self.PAST)).otherwise(F.lit(self.CURRENT)),
-        )
+        return labelled_hour_spine(self.spark, self.as_of)
 
     @cached_property
     def steps(self) -> DataFrame:
-        return rates.rate_steps(rates.rate_calls(self.tables.calls), self.as_of, self.start_date)
+        calls = rates.rate_calls(self.tables.calls, start_date=self.start_date, as_of=self.as_of)
+        return rates.rate_steps(calls, self.as_of, self.start_date)
 
     @cached_property
     def hourly_rate(self) -> DataFrame:

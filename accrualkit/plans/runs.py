@@ -50,7 +50,8 @@ def _history(spark: SparkSession, root: str, **kw) -> PayoutHistory:
 
 def ssr_rate_history(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
-    return rates.rate_history(rates.rate_calls(t.calls), RATE_START_DATE).orderBy("effective_date")
+    calls = rates.rate_calls(t.calls, start_date=RATE_START_DATE)
+    return rates.rate_history(calls, RATE_START_DATE).orderBy("effective_date")
 
 
 def rate_steps(spark: SparkSession, root: str) -> DataFrame:
@@ -213,7 +214,7 @@ def boost_history_by_address(spark: SparkSession, root: str) -> DataFrame:
             money(F.col("avg_balance")).alias("avg_balance"),
             money(F.col("boost")).alias("boost"),
         )
-        .join(F.broadcast(owner), "lookup_address", "left")
+        .join(owner, "lookup_address", "left")
         .select("week_start", "lookup_address", "partner", "avg_balance", "boost")
         .orderBy("week_start", "lookup_address")
     )
