@@ -106,3 +106,46 @@ def window_pivot(windowed: DataFrame, past: str = "past_week", current: str = "c
         money(pick(current, total)).alias("current_week_total_so_far"),
         F.coalesce(pick(current, F.col("hours_counted")), F.lit(0)).cast("long").alias("current_week_hours"),
     ).withColumnRenamed("holder", "partner")
+
+
+def accrual_by_rate_step(accruals: DataFrame, hourly_rate: DataFrame) -> DataFrame:
+    """Accrual per applied rate step and holder: which rate drove each payout.
+
+    ``hourly_rate`` (one row per hour of the window, broadcast) names the
+    step in force at each hour.  Hours before the first step have no step
+    and are left out.  Columns: effective_time, ssr_apy, partner, hours,
+    avg_balance, boost.
+    """
+    r = F.broadcast(hourly_rate.select("hr", "effective_time").filter(F.col("effective_time").isNotNull()))
+    j = accruals.join(r, "hr")
+    return j.groupBy("effective_time", F.col("holder").alias("partner")).agg(
+        F.max("ssr_apy").alias("ssr_apy"),
+        F.count(F.lit(1)).alias("hours"),
+        F.avg("balance").alias("avg_balance"),
+        F.sum("boost_hour").alias("boost"),
+    ).select("effective_time", "ssr_apy", "partner", "hours", "avg_balance", "boost")
+
+
+def week_projection(windowed: DataFrame, bonuses: DataFrame, current: str = "current_week_so_far") -> DataFrame:
+    """Week-to-date accrual extrapolated linearly to the full 168-hour week.
+
+    ``windowed`` is a window roll-up (holder, window_label, boost,
+    hours_counted).  The projected bonus is the full weekly bonus.  Money is
+    rounded to cents, the total after adding.  Columns: partner,
+    current_week_hours, boost_so_far, projected_boost, projected_bonus,
+    projected_total.
+    """
+    cur = windowed.filter(F.col("window_label") == F.lit(current))
+    b = bonuses.select(F.col("partner").alias("holder"), "weekly_bonus")
+    j = cur.join(b, "holder", "left")
+    scale = F.lit(float(HOURS_PER_WEEK)) / F.col("hours_counted").cast("double")
+    bonus = F.coalesce(F.col("weekly_bonus"), F.lit(0.0))
+    proj = F.col("boost") * scale
+    return j.select(
+        F.col("holder").alias("partner"),
+        F.col("hours_counted").cast("long").alias("current_week_hours"),
+        money(F.col("boost")).alias("boost_so_far"),
+        money(proj).alias("projected_boost"),
+        money(bonus).alias("projected_bonus"),
+        money(proj + bonus).alias("projected_total"),
+    )

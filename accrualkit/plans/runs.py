@@ -598,3 +598,28 @@ def rate_change_alert_stream(spark: SparkSession, root: str) -> DataFrame:
 
 # Transfers of at least this amount into or out of a tracked wallet raise an alert.
 LARGE_TRANSFER = 250_000.0
+
+
+# -- further audits of the payout --------------------------------------------
+
+def boost_by_rate_step(spark: SparkSession, root: str) -> DataFrame:
+    from accrualkit.operators.payouts import accrual_by_rate_step
+
+    h = _history(spark, root)
+    return accrual_by_rate_step(h.accrual, h.hourly_rate).orderBy("effective_time", "partner")
+
+
+def partner_share_of_supply_daily(spark: SparkSession, root: str) -> DataFrame:
+    from accrualkit.config import RESIDUAL
+    from accrualkit.operators.dims import partner_map
+    from accrualkit.operators.holdings import supply_share_daily
+
+    t = _tables(spark, root)
+    return supply_share_daily(t.snapshots, partner_map(t.wallets), RESIDUAL).orderBy("day", "partner")
+
+
+def current_week_projection(spark: SparkSession, root: str) -> DataFrame:
+    from accrualkit.operators.payouts import week_projection, window_rollup
+
+    r = LiveWeekReport(_tables(spark, root), live_as_of(spark))
+    return week_projection(window_rollup(r.accrual), r.tables.bonuses).orderBy("partner")

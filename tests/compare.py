@@ -73,12 +73,16 @@ KEYS = {
     "transfer_stream_ingest": ["tx_id", "outer_instruction_index", "inner_instruction_index"],
     "snapshot_ingest_merge": ["day", "token_account"],
     "token_account_directory": ["token_account"],
+    "boost_by_rate_step": ["effective_time", "partner"],
+    "partner_share_of_supply_daily": ["day", "partner"],
+    "current_week_projection": ["partner"],
 }
 
 # Reports whose money columns are rounded to cents: a tie may round either way.
 ROUNDED = {
     "boost_weekly_history", "boost_weekly_history_all_changes", "boost_weekly_history_reanchored",
     "boost_current_and_past_week", "boost_history_by_address", "current_week_boost_stream",
+    "current_week_projection",
 }
 
 
