@@ -50,43 +50,43 @@ def mint_burn_daily(transfers: DataFrame, token: str = TOKEN) -> DataFrame:
 
 
 def owner_sightings(transfers: DataFrame, token: str = TOKEN) -> DataFrame:
-    """Non-NULL owners on either side of the token's transfers: block_date,
-    block_time, owner.  Copies do not matter for distinct counts or minima."""
-    t = transfer_scan(transfers, token).select(
+    """Owners on either side of the token's transfers: block_date, block_time,
+    owner.  A missing owner stays as a NULL row, so a day whose transfers
+    have no owner at all still appears; counts and minima skip it."""
+    return transfer_scan(transfers, token).select(
         "block_date", "block_time", F.explode(F.array("from_owner", "to_owner")).alias("owner")
     )
-    return t.filter(F.col("owner").isNotNull())
 
 
 def new_owners_daily(transfers: DataFrame, token: str = TOKEN) -> DataFrame:
-    """Owners seen for the first time per day, and the running total."""
-    days = transfer_scan(transfers, token).select("block_date").distinct()
-    first = owner_sightings(transfers, token).groupBy("owner").agg(F.min("block_date").alias("block_date"))
-    per_day = first.groupBy("block_date").agg(F.count(F.lit(1)).alias("new_owners"))
-    j = days.join(per_day, "block_date", "left").withColumn(
-        "new_owners", F.coalesce(F.col("new_owners"), F.lit(0)).cast("long")
-    )
+    """Owners seen for the first time per day, and the running total.
+
+    Distinct (day, owner) pairs are formed once; each owner's first day is a
+    window minimum over its own pairs (at most one per day, so bounded by the
+    calendar however busy the owner), and one grouping per day then counts
+    first appearances.  Days whose transfers have no owner still appear.
+    """
+    pairs = owner_sightings(transfers, token).select("block_date", "owner").distinct()
+    first = F.min("block_date").over(Window.partitionBy("owner"))
+    marked = pairs.withColumn("_new", F.col("owner").isNotNull() & (F.col("block_date") == first))
+    per_day = marked.groupBy("block_date").agg(F.count(F.when(F.col("_new"), F.lit(1))).alias("new_owners"))
     # One row per calendar day with activity: a single ordered pass is small.
     w = Window.orderBy("block_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return j.select("block_date", "new_owners", F.sum("new_owners").over(w).cast("long").alias("owners_to_date"))
+    return per_day.select("block_date", "new_owners", F.sum("new_owners").over(w).cast("long").alias("owners_to_date"))
 
 
 def approx_active_owners(transfers: DataFrame, by: str = "day", token: str = TOKEN, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct owners active per day or Monday-based week.
 
     HyperLogLog++ with relative standard deviation ``rsd`` keeps one small
-    sketch per group, merged map-side; no owner list is ever shuffled.
+    sketch per group, merged map-side; no owner list is ever shuffled.  Rows
+    with a missing owner keep their day in the result and are not counted.
     """
     s = owner_sightings(transfers, token)
-    key = F.col("block_date") if by == "day" else week_start(F.col("block_time"))
     name = "block_date" if by == "day" else "week_start"
-    days = transfer_scan(transfers, token).select(
-        (F.col("block_date") if by == "day" else week_start(F.col("block_time"))).alias(name)
-    ).distinct()
+    key = F.col("block_date") if by == "day" else week_start(F.col("block_time"))
     counts = s.groupBy(key.alias(name)).agg(F.approx_count_distinct("owner", rsd).alias("active_owners"))
-    return days.join(counts, name, "left").select(
-        name, F.coalesce(F.col("active_owners"), F.lit(0)).cast("long").alias("active_owners")
-    )
+    return counts.select(name, F.col("active_owners").cast("long").alias("active_owners"))
 
 
 def approx_amount_quantiles(transfers: DataFrame, token: str = TOKEN, accuracy: int = 10_000) -> DataFrame:
@@ -161,20 +161,27 @@ def cross_partner_transfers(holder_map: DataFrame, transfers: DataFrame, token:
 def duplicate_transfer_report(transfers: DataFrame) -> DataFrame:
     """Transfers with more than one row: copies, whether identical, first time.
 
-    Rows are identical when the smallest and largest full row of the group
-    are equal (NULL-safe), which needs no per-group list of rows.
+    Whether copies are identical is decided from row fingerprints, which
+    needs no per-group list of rows.
     """
     cols = transfers.columns
-    row = F.struct(*[F.col(c) for c in cols])
+    # Two independent fingerprints of the whole row (96 bits together): all
+    # copies are identical exactly when both are constant within the group,
+    # up to a hash collision.  Numeric aggregates keep this a hash
+    # aggregation with a map-side combine, so even a transfer repeated in a
+    # third of all rows is reduced on every executor before the shuffle.
+    fp64 = F.xxhash64(*[F.col(c) for c in cols])
+    fp32 = F.hash(*[F.col(c) for c in cols])
     g = transfers.groupBy(*KEY).agg(
         F.count(F.lit(1)).alias("copies"),
-        F.min(row).alias("_lo"),
-        F.max(row).alias("_hi"),
+        F.min(fp64).alias("_lo64"),
+        F.max(fp64).alias("_hi64"),
+        F.min(fp32).alias("_lo32"),
+        F.max(fp32).alias("_hi32"),
         F.min("block_time").alias("block_time"),
     )
-    return g.filter(F.col("copies") > 1).select(
-        *KEY, "copies", F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical"), "block_time"
-    )
+    same = (F.col("_lo64") == F.col("_hi64")) & (F.col("_lo32") == F.col("_hi32"))
+    return g.filter(F.col("copies") > 1).select(*KEY, "copies", same.alias("identical"), "block_time")
 
 
 def legs_of_distinct(transfers: DataFrame, token: str = TOKEN) -> DataFrame:

@@ -179,6 +179,16 @@ def signed_flows(
     return holder_transfers(holder_map, scan).select("holder", *KEY, "block_time", "delta")
 
 
+def instant_flows(flows: DataFrame) -> DataFrame:
+    """Flows summed per holder and instant: holder, block_time, delta, n.
+
+    Several reports read the same flows both per hour and per instant; both
+    derive from this one map-side combined aggregation, so the transfers
+    are scanned and shuffled once.
+    """
+    return flows.groupBy("holder", "block_time").agg(F.sum("delta").alias("delta"), F.count(F.lit(1)).alias("n"))
+
+
 def hourly_deltas(flows: DataFrame) -> DataFrame:
     """Flows summed per holder and the first hour start at or after them.
 

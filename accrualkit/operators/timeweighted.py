@@ -33,20 +33,34 @@ from accrualkit.functions.timeutil import WEEK, ceil_hour, ts_lit, week_start
 KEY = list(TRANSFER_KEY)
 
 
-def _week_grid(openings: DataFrame, start: dt.datetime, weeks: int) -> DataFrame:
+def _week_frame(openings: DataFrame, per_week: DataFrame, start: dt.datetime, weeks: int, sums: list[str]) -> DataFrame:
+    """One row per holder and week with its opening carried in.
+
+    ``openings`` (holder, opening) need not list every holder and
+    ``per_week`` (holder, week_start, sums...) has rows only for weeks with
+    flows.  Both are unioned and grouped once per holder, collecting at most
+    one entry per week (a list bounded by ``weeks``), then spread over the
+    weeks; ``b_before`` is the opening plus the deltas ``d`` of all earlier
+    weeks.  Holders that appear on either side get every week, and the flow
+    table is read once.
+    """
     first = start.date()
     last = first + dt.timedelta(days=7 * (weeks - 1))
-    return openings.select(
-        "holder", "opening", F.explode(F.sequence(F.lit(first), F.lit(last), F.expr("INTERVAL 7 DAYS"))).alias("week_start")
-    )
-
-
-def _carry_in(grid_with_sums: DataFrame) -> DataFrame:
-    """Add ``b_before``: opening plus the deltas of all earlier weeks."""
+    entry_type = F.struct(*[F.col(c).cast("double").alias(c) for c in sums])
+    o = openings.select("holder", F.col("opening").cast("double").alias("_open"), F.lit(None).cast("date").alias("week_start"),
+                        F.lit(None).cast(per_week.select(entry_type.alias("e")).schema["e"].dataType).alias("_e"))
+    p = per_week.select("holder", F.lit(0.0).alias("_open"), "week_start", entry_type.alias("_e"))
+    g = o.unionByName(p).groupBy("holder").agg(
+        F.sum("_open").alias("opening"),
+        F.map_from_entries(F.collect_list(F.when(F.col("week_start").isNotNull(), F.struct("week_start", "_e")))).alias("_m"),
+    )
+    wk = g.select(
+        "holder", "opening", "_m", F.explode(F.sequence(F.lit(first), F.lit(last), F.expr("INTERVAL 7 DAYS"))).alias("week_start")
+    )
+    e = F.element_at(F.col("_m"), F.col("week_start"))
+    framed = wk.select("holder", "opening", "week_start", *[e.getField(c).alias(c) for c in sums])
     w = Window.partitionBy("holder").orderBy("week_start").rowsBetween(Window.unboundedPreceding, -1)
-    return grid_with_sums.withColumn(
-        "b_before", F.col("opening") + F.coalesce(F.sum("d").over(w), F.lit(0.0))
-    )
+    return framed.withColumn("b_before", F.col("opening") + F.coalesce(F.sum("d").over(w), F.lit(0.0)))
 
 
 def hourly_rate_suffix(hourly_rate: DataFrame) -> DataFrame:
@@ -75,6 +89,8 @@ def sampled_weekly(
     """Weekly mean of hour-start balances and summed hourly accrual per holder.
 
     Equal to rolling up an hourly grid of every holder, computed per flow.
+    Holders are those with an opening row or a flow in the window (an
+    opening may be missing and then counts as 0).
     Columns: week_start, holder, avg_balance, boost (NULL when no hour of the
     week has a known APY).
     """
@@ -91,7 +107,7 @@ def sampled_weekly(
         F.sum(F.col("delta") * F.col("s_from")).alias("a"),
     )
     weeks_rate = rate.groupBy("week_start").agg(F.max("s_week").alias("s_week"), F.max("known_hours").alias("known"))
-    g = _carry_in(_week_grid(openings, start, weeks).join(per, ["holder", "week_start"], "left"))
+    g = _week_frame(openings, per, start, weeks, ["d", "n", "a"])
     g = g.join(F.broadcast(weeks_rate), "week_start", "left")
     h = float(HOURS_PER_WEEK)
     avg = (F.col("b_before") * F.lit(h) + F.coalesce(F.col("n"), F.lit(0.0))) / F.lit(h)
@@ -112,11 +128,10 @@ def exact_weekly(
     """True time-weighted mean balance and accrual per holder and week.
 
     The balance is integrated between flows to the second; the APY is that of
-    the hour containing each instant.  ``exact_boost`` is NULL for a week
-    with any hour of unknown APY.  Columns: week_start, holder, twap,
+    the hour containing each instant.  ``flows`` must lie within the window.
+    ``exact_boost`` is NULL for a week with any hour of unknown APY.  Columns: week_start, holder, twap,
     exact_boost.
     """
-    end = start + weeks * WEEK
     wk = week_start(F.col("hr"))
     w_before = Window.partitionBy("week_start").orderBy("hr").rowsBetween(Window.unboundedPreceding, -1)
     w_all = Window.partitionBy("week_start")
@@ -129,9 +144,8 @@ def exact_weekly(
         F.sum(a).over(w_all).alias("i_week"),
         (F.count(F.lit(1)).over(w_all) - F.count("ssr_apy").over(w_all)).alias("unknown_hours"),
     )
-    fl = flows.filter((F.col("block_time") >= ts_lit(start)) & (F.col("block_time") < ts_lit(end))).select(
-        "holder", "delta", "block_time", F.date_trunc("hour", "block_time").alias("hr")
-    )
+    # Flows are within [start, end) already (they come from a window scan).
+    fl = flows.select("holder", "delta", "block_time", F.date_trunc("hour", "block_time").alias("hr"))
     j = fl.join(F.broadcast(rate), ["hr"])
     t = F.unix_seconds("block_time")
     week_end_s = F.unix_seconds(F.col("week_start").cast("timestamp")) + F.lit(SECONDS_PER_WEEK)
@@ -145,7 +159,7 @@ def exact_weekly(
     weeks_rate = rate.groupBy("week_start").agg(
         F.max("i_week").alias("i_week"), F.max("unknown_hours").alias("unknown_hours")
     )
-    g = _carry_in(_week_grid(openings, start, weeks).join(per, ["holder", "week_start"], "left"))
+    g = _week_frame(openings, per, start, weeks, ["d", "m1", "m2"])
     g = g.join(F.broadcast(weeks_rate), "week_start", "left")
     sw = float(SECONDS_PER_WEEK)
     twap = (F.col("b_before") * F.lit(sw) + F.coalesce(F.col("m1"), F.lit(0.0))) / F.lit(sw)
@@ -179,13 +193,15 @@ def intra_hour_swing(holder_hourly: DataFrame, flows: DataFrame) -> DataFrame:
 
     Flows strictly inside ``(hr, hr + 1h)`` are summed per instant, and the
     running balance after each instant is compared with the sample at ``hr``.
+    ``flows`` may already be summed per instant (with a count column ``n``).
     The ordered pass is per holder and hour, so a busy wallet spreads over
     all its hours.  Columns: partner, hr, sample, min_balance, max_balance,
     swing, transfers.
     """
     h = F.date_trunc("hour", "block_time")
+    count = F.col("n") if "n" in flows.columns else F.lit(1)
     inside = flows.filter(F.col("block_time") != h).groupBy("holder", h.alias("hr"), "block_time").agg(
-        F.sum("delta").alias("_d"), F.count(F.lit(1)).alias("_n")
+        F.sum("delta").alias("_d"), F.sum(count).alias("_n")
     )
     w = Window.partitionBy("holder", "hr").orderBy("block_time").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     run = inside.withColumn("_run", F.sum("_d").over(w))

@@ -238,9 +238,14 @@ def sampling_error_weekly(spark: SparkSession, root: str) -> DataFrame:
     from accrualkit.functions.numeric import pct
     from accrualkit.operators.timeweighted import exact_weekly
 
+    from accrualkit.operators.ledger import hourly_balance, instant_flows
+    from accrualkit.operators.payouts import hourly_accrual
+
     h = _history(spark, root)
-    sampled = payouts_weekly_of(h.accrual.join(h.holders, "holder"))
-    exact = exact_weekly(h.openings, h.flows, h.hourly_rate, h.start, h.weeks)
+    instants = instant_flows(h.flows)
+    balances = hourly_balance(h.openings, instants, h.start, h.hours_count)
+    sampled = payouts_weekly_of(hourly_accrual(balances, h.hourly_rate))
+    exact = exact_weekly(h.openings, instants, h.hourly_rate, h.start, h.weeks)
     j = sampled.join(exact, ["week_start", "holder"])
     return j.select(
         "week_start",
@@ -262,8 +267,12 @@ def payouts_weekly_of(accrual: DataFrame) -> DataFrame:
 def intra_hour_balance_swing(spark: SparkSession, root: str) -> DataFrame:
     from accrualkit.operators.timeweighted import intra_hour_swing
 
+    from accrualkit.operators.ledger import hourly_balance, instant_flows
+
     h = _history(spark, root)
-    return intra_hour_swing(h.holder_hourly, h.flows).orderBy("partner", "hr")
+    instants = instant_flows(h.flows)
+    balances = hourly_balance(h.openings, instants, h.start, h.hours_count)
+    return intra_hour_swing(balances, instants).orderBy("partner", "hr")
 
 
 def partner_balance_volatility_weekly(spark: SparkSession, root: str) -> DataFrame:
@@ -289,13 +298,9 @@ def all_holder_weekly_accrual(spark: SparkSession, root: str) -> DataFrame:
     h = _history(spark, root)
     t = h.tables
     flows = address_flows(transfer_scan(t.transfers, h.token, h.start, h.end))
-    opening = owner_daily_balance(t.snapshots, h.token, h.opening_day, h.opening_day).select(
+    openings = owner_daily_balance(t.snapshots, h.token, h.opening_day, h.opening_day).select(
         F.col("address").alias("holder"), F.col("balance").alias("opening")
     )
-    holders = opening.select("holder").unionByName(flows.select("holder")).distinct()
-    openings = holders.join(opening, "holder", "left").select(
-        "holder", F.coalesce(F.col("opening"), F.lit(0.0)).alias("opening")
-    )
     out = sampled_weekly(openings, flows, h.hourly_rate, h.start, h.weeks)
     return out.select("week_start", F.col("holder").alias("address"), "avg_balance", "boost")
 

@@ -6,10 +6,8 @@ import datetime as dt
 import os
 import random
 
-import pytest
 from pyspark.sql import functions as F
 
-from accrualkit.plans import runs
 from accrualkit.plans.ingest import (
     HourlyBalanceStore,
     append_new_transfers,
@@ -99,5 +97,3 @@ def test_hourly_balance_store_day_by_day_with_restart_equals_one_run(spark, scra
     joined = a.join(b.withColumnRenamed("balance", "b2"), ["partner", "hr"], "full")
     bad = joined.filter(F.col("balance").isNull() | F.col("b2").isNull() | (F.abs(F.col("balance") - F.col("b2")) > 1e-6))
     assert bad.count() == 0
-    whole = runs.partner_hourly_balance  # same replay rule as the history report
-    assert callable(whole)
