@@ -18,19 +18,24 @@ from accrualkit.functions.numeric import apy_from_ray
 from accrualkit.functions.timeutil import ceil_hour, ts_lit
 from accrualkit.operators import rates
 from accrualkit.plans.ingest import TRANSFER_COLUMNS, with_reject_reason
-from accrualkit.streaming.sinks import append_rows, read_update_log, update_log, use_rocksdb_state
+from accrualkit.streaming.sinks import append_rows, distinct_by_key, read_update_log, update_log, use_rocksdb_state
 
 KEY = list(TRANSFER_KEY)
 
 
 # -- transfer ingest ----------------------------------------------------------
 
-def ingest_transfer_stream(stream: DataFrame, table: str, quarantine: str, checkpoint: str) -> None:
+def ingest_transfer_stream(
+    stream: DataFrame, table: str, quarantine: str, checkpoint: str, horizon: str | None = None
+) -> None:
     """Validate streamed transfers; append each valid transfer once to
-    ``table`` (partitioned by month) and invalid rows to ``quarantine``."""
+    ``table`` (partitioned by month) and invalid rows to ``quarantine``.
+    ``horizon`` bounds the de-duplication state (see ``distinct_by_key``)."""
     use_rocksdb_state(stream.sparkSession)
     checked = with_reject_reason(stream.select(*TRANSFER_COLUMNS))
-    valid = checked.filter(F.col("reject_reason").isNull()).select(*TRANSFER_COLUMNS).dropDuplicates(KEY)
+    valid = distinct_by_key(
+        checked.filter(F.col("reject_reason").isNull()).select(*TRANSFER_COLUMNS), KEY, "block_time", horizon
+    )
     append_rows(valid, table, f"{checkpoint}/valid", ["block_month"])
     bad = checked.filter(F.col("reject_reason").isNotNull())
     append_rows(bad, quarantine, f"{checkpoint}/quarantine")
@@ -73,11 +78,13 @@ def partner_entries(sided: DataFrame) -> DataFrame:
     return out.select("*", F.col("_e.partner").alias("partner"), F.col("_e.delta").alias("delta")).drop("_e")
 
 
-def track_partner_balances(stream: DataFrame, holder_map: DataFrame, log: str, checkpoint: str, token: str = TOKEN) -> None:
+def track_partner_balances(
+    stream: DataFrame, holder_map: DataFrame, log: str, checkpoint: str, token: str = TOKEN, horizon: str | None = None
+) -> None:
     """Maintain per partner: summed deltas, transfers, latest block time."""
     use_rocksdb_state(stream.sparkSession)
     t = stream.filter(F.col("token_symbol") == F.lit(token)).select(*KEY, "block_time", "from_owner", "to_owner", "amount")
-    e = partner_entries(partner_sides(t.dropDuplicates(KEY), holder_map))
+    e = partner_entries(partner_sides(distinct_by_key(t, KEY, "block_time", horizon), holder_map))
     agg = e.groupBy("partner").agg(
         F.sum("delta").alias("delta"), F.count(F.lit(1)).alias("transfers"), F.max("block_time").alias("last_block_time")
     )
@@ -104,6 +111,7 @@ def track_partner_hourly_flows(
     log: str,
     checkpoint: str,
     token: str = TOKEN,
+    horizon: str | None = None,
 ) -> None:
     """Maintain per partner and hour start the summed deltas of the flows that
     first appear in that hour's sample, for transfers in ``[start, end)``."""
@@ -113,7 +121,7 @@ def track_partner_hourly_flows(
         & (F.col("block_time") >= ts_lit(start))
         & (F.col("block_time") < ts_lit(end))
     ).select(*KEY, "block_time", "from_owner", "to_owner", "amount")
-    e = partner_entries(partner_sides(t.dropDuplicates(KEY), holder_map))
+    e = partner_entries(partner_sides(distinct_by_key(t, KEY, "block_time", horizon), holder_map))
     agg = e.groupBy("partner", ceil_hour(F.col("block_time")).alias("hr")).agg(F.sum("delta").alias("delta"))
     update_log(agg, log, checkpoint)
 
@@ -127,7 +135,13 @@ def partner_hourly_flows(spark: SparkSession, log: str) -> DataFrame:
 # -- alerts -------------------------------------------------------------------
 
 def alert_large_transfers(
-    stream: DataFrame, holder_map: DataFrame, threshold: float, path: str, checkpoint: str, token: str = TOKEN
+    stream: DataFrame,
+    holder_map: DataFrame,
+    threshold: float,
+    path: str,
+    checkpoint: str,
+    token: str = TOKEN,
+    horizon: str | None = None,
 ) -> None:
     """Emit each distinct transfer of at least ``threshold`` into or out of a
     tracked wallet once."""
@@ -135,7 +149,7 @@ def alert_large_transfers(
     t = stream.filter((F.col("token_symbol") == F.lit(token)) & (F.col("amount") >= F.lit(float(threshold)))).select(
         *KEY, "block_time", "amount", "from_owner", "to_owner"
     )
-    sided = partner_sides(t.dropDuplicates(KEY), holder_map).filter(
+    sided = partner_sides(distinct_by_key(t, KEY, "block_time", horizon), holder_map).filter(
         F.col("from_partner").isNotNull() | F.col("to_partner").isNotNull()
     )
     append_rows(sided.select(*KEY, "block_time", "amount", "from_partner", "to_partner"), path, checkpoint)
@@ -168,10 +182,12 @@ def rate_change_alerts(spark: SparkSession, path: str) -> DataFrame:
 
 # -- volumes and supply -------------------------------------------------------
 
-def track_hourly_volume(stream: DataFrame, log: str, checkpoint: str) -> None:
+def track_hourly_volume(stream: DataFrame, log: str, checkpoint: str, horizon: str | None = None) -> None:
     """Maintain per token and UTC hour: transfers, volume, mints, burns."""
     use_rocksdb_state(stream.sparkSession)
-    t = stream.select(*KEY, "block_time", "token_symbol", "from_owner", "to_owner", "amount").dropDuplicates(KEY)
+    t = distinct_by_key(
+        stream.select(*KEY, "block_time", "token_symbol", "from_owner", "to_owner", "amount"), KEY, "block_time", horizon
+    )
     agg = t.groupBy("token_symbol", F.date_trunc("hour", "block_time").alias("hour")).agg(
         F.count(F.lit(1)).alias("transfers"),
         F.sum("amount").alias("volume"),
