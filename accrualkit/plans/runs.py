@@ -15,12 +15,28 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accrualkit.config import RATE_START_DATE
+from accrualkit.config import RATE_START_DATE, RESIDUAL
+from accrualkit.functions.numeric import money, pct
 from accrualkit.functions.timeutil import as_utc, day_spine
-from accrualkit.operators import rates
-from accrualkit.plans.payout import LiveWeekReport, PayoutHistory
-from accrualkit.session import ensure_utc
-from accrualkit.sources.tables import LedgerTables, load_tables
+from accrualkit.operators import (
+    activity,
+    audit,
+    dims,
+    holdings,
+    ledger,
+    payments,
+    payouts,
+    rates,
+    supply,
+    timeweighted,
+)
+from accrualkit.plans import ingest
+from accrualkit.plans.payout import LiveWeekReport, PayoutHistory, week_to_date_report
+from accrualkit.session import ensure_utc, new_output_dir
+from accrualkit.sources.scans import transfer_scan
+from accrualkit.sources.tables import SCHEMAS, LedgerTables, load_tables
+from accrualkit.streaming import jobs
+from accrualkit.streaming.sinks import landing_stream
 
 # Audit moments of the back-test: the Monday after its last complete week,
 # and a moment inside the last week for the live report.
@@ -28,6 +44,13 @@ HISTORY_AS_OF = dt.datetime(2026, 4, 13, 0, 0)
 LIVE_AS_OF = dt.datetime(2026, 4, 12, 13, 30)
 HISTORY_WEEKS = 12
 
+# First day of the transfer history the hourly balance store and the live
+# balance stream cover; both open from the snapshot of the day before.
+STORE_FIRST_DAY = dt.date(2025, 12, 29)
+
+# Transfers of at least this amount into or out of a tracked wallet raise an alert.
+LARGE_TRANSFER = 250_000.0
+
 
 def _tables(spark: SparkSession, root: str) -> LedgerTables:
     ensure_utc(spark)
@@ -46,6 +69,10 @@ def _history(spark: SparkSession, root: str, **kw) -> PayoutHistory:
     return PayoutHistory(_tables(spark, root), history_as_of(spark), HISTORY_WEEKS, **kw)
 
 
+def _partners(t: LedgerTables) -> DataFrame:
+    return dims.partner_map(t.wallets)
+
+
 # -- rate history -------------------------------------------------------------
 
 def ssr_rate_history(spark: SparkSession, root: str) -> DataFrame:
@@ -80,13 +107,11 @@ def rate_call_rejects(spark: SparkSession, root: str) -> DataFrame:
 # -- balances -----------------------------------------------------------------
 
 def partner_opening_balance(spark: SparkSession, root: str) -> DataFrame:
-    h = _history(spark, root)
-    return h.openings.withColumnRenamed("holder", "partner").orderBy("partner")
+    return _history(spark, root).openings.withColumnRenamed("holder", "partner").orderBy("partner")
 
 
 def partner_signed_flows(spark: SparkSession, root: str) -> DataFrame:
-    h = _history(spark, root)
-    return h.flows.withColumnRenamed("holder", "partner")
+    return _history(spark, root).flows.withColumnRenamed("holder", "partner")
 
 
 def partner_hourly_balance(spark: SparkSession, root: str) -> DataFrame:
@@ -104,19 +129,13 @@ def residual_hourly_balance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_supply(spark: SparkSession, root: str) -> DataFrame:
-    from accrualkit.operators.supply import daily_supply as supply_per_day
-
-    t = _tables(spark, root)
-    return supply_per_day(t.snapshots).orderBy("day")
+    return supply.daily_supply(_tables(spark, root).snapshots).orderBy("day")
 
 
 def latest_supply(spark: SparkSession, root: str) -> DataFrame:
-    from accrualkit.operators.supply import daily_supply as supply_per_day
-    from accrualkit.operators.supply import latest_supply as newest
-
     t = _tables(spark, root)
     through = history_as_of(spark).date() - dt.timedelta(days=1)
-    return newest(supply_per_day(t.snapshots, last_day=through))
+    return supply.latest_supply(supply.daily_supply(t.snapshots, last_day=through))
 
 
 def hourly_supply_filled(spark: SparkSession, root: str) -> DataFrame:
@@ -125,8 +144,7 @@ def hourly_supply_filled(spark: SparkSession, root: str) -> DataFrame:
 
 
 def holder_hourly_accrual(spark: SparkSession, root: str) -> DataFrame:
-    h = _history(spark, root)
-    return h.accrual.withColumnRenamed("holder", "partner").orderBy("partner", "hr")
+    return _history(spark, root).accrual.withColumnRenamed("holder", "partner").orderBy("partner", "hr")
 
 
 # -- payout reports -----------------------------------------------------------
@@ -147,15 +165,44 @@ def boost_current_and_past_week(spark: SparkSession, root: str) -> DataFrame:
     return LiveWeekReport(_tables(spark, root), live_as_of(spark)).report()
 
 
+def boost_daily_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    return timeweighted.daily_breakdown(_history(spark, root).accrual).orderBy("day", "partner")
+
+
+def boost_history_by_address(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    h = PayoutHistory(t, history_as_of(spark), HISTORY_WEEKS, residual=None, holder_map=dims.wallet_map(t.wallets))
+    owner = t.wallets.select("lookup_address", "partner")
+    return (
+        h.weekly.select(
+            "week_start",
+            F.col("holder").alias("lookup_address"),
+            money(F.col("avg_balance")).alias("avg_balance"),
+            money(F.col("boost")).alias("boost"),
+        )
+        .join(owner, "lookup_address", "left")
+        .select("week_start", "lookup_address", "partner", "avg_balance", "boost")
+        .orderBy("week_start", "lookup_address")
+    )
+
+
+def boost_by_rate_step(spark: SparkSession, root: str) -> DataFrame:
+    h = _history(spark, root)
+    return payouts.accrual_by_rate_step(h.accrual, h.hourly_rate).orderBy("effective_time", "partner")
+
+
+def current_week_projection(spark: SparkSession, root: str) -> DataFrame:
+    r = LiveWeekReport(_tables(spark, root), live_as_of(spark))
+    return payouts.week_projection(payouts.window_rollup(r.accrual), r.tables.bonuses).orderBy("partner")
+
+
 # -- payments and back-test ---------------------------------------------------
 
 def _backtest(spark: SparkSession, root: str) -> DataFrame:
-    from accrualkit.operators.payments import payout_backtest
-
     h = _history(spark, root)
     first = h.start.date()
     last = (h.end - dt.timedelta(days=7)).date()
-    return payout_backtest(h.report(), h.tables.ledger, first, last)
+    return payments.payout_backtest(h.report(), h.tables.ledger, first, last)
 
 
 def boost_payout_backtest(spark: SparkSession, root: str) -> DataFrame:
@@ -163,89 +210,44 @@ def boost_payout_backtest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def boost_weekly_total_vs_paid(spark: SparkSession, root: str) -> DataFrame:
-    from accrualkit.operators.payments import weekly_total_vs_paid
-
     h = _history(spark, root)
-    return weekly_total_vs_paid(h.report(), h.tables.ledger).orderBy("week_start")
+    return payments.weekly_total_vs_paid(h.report(), h.tables.ledger).orderBy("week_start")
 
 
 def backtest_accuracy_summary(spark: SparkSession, root: str) -> DataFrame:
-    from accrualkit.operators.payments import accuracy_summary
-
-    return accuracy_summary(_backtest(spark, root)).orderBy("partner")
+    return payments.accuracy_summary(_backtest(spark, root)).orderBy("partner")
 
 
 def partner_payout_statement(spark: SparkSession, root: str) -> DataFrame:
-    from accrualkit.operators.payments import payout_statement
-
-    return payout_statement(_backtest(spark, root)).orderBy("partner")
+    return payments.payout_statement(_backtest(spark, root)).orderBy("partner")
 
 
 def unpaid_partner_weeks(spark: SparkSession, root: str) -> DataFrame:
-    from accrualkit.operators.payments import unpaid_weeks
-
     h = _history(spark, root)
-    return unpaid_weeks(h.report(), h.tables.ledger).orderBy("week_start", "partner")
+    return payments.unpaid_weeks(h.report(), h.tables.ledger).orderBy("week_start", "partner")
 
 
 def boost_week_over_week(spark: SparkSession, root: str) -> DataFrame:
-    from accrualkit.operators.payments import week_over_week
-
-    return week_over_week(_history(spark, root).report()).orderBy("partner", "week_start")
-
-
-def boost_daily_breakdown(spark: SparkSession, root: str) -> DataFrame:
-    from accrualkit.operators.timeweighted import daily_breakdown
-
-    return daily_breakdown(_history(spark, root).accrual).orderBy("day", "partner")
-
-
-def boost_history_by_address(spark: SparkSession, root: str) -> DataFrame:
-    from accrualkit.functions.numeric import money
-    from accrualkit.operators.dims import wallet_map
-
-    t = _tables(spark, root)
-    h = PayoutHistory(t, history_as_of(spark), HISTORY_WEEKS, residual=None, holder_map=wallet_map(t.wallets))
-    owner = t.wallets.select("lookup_address", "partner")
-    return (
-        h.weekly.select(
-            "week_start",
-            F.col("holder").alias("lookup_address"),
-            money(F.col("avg_balance")).alias("avg_balance"),
-            money(F.col("boost")).alias("boost"),
-        )
-        .join(owner, "lookup_address", "left")
-        .select("week_start", "lookup_address", "partner", "avg_balance", "boost")
-        .orderBy("week_start", "lookup_address")
-    )
+    return payments.week_over_week(_history(spark, root).report()).orderBy("partner", "week_start")
 
 
 # -- balances in depth --------------------------------------------------------
 
 def exact_twap_weekly(spark: SparkSession, root: str) -> DataFrame:
-    from accrualkit.operators.timeweighted import exact_weekly
-
     h = _history(spark, root)
     return (
-        exact_weekly(h.openings, h.flows, h.hourly_rate, h.start, h.weeks)
-        .withColumnRenamed("holder", "partner")
-        .select("week_start", "partner", "twap", "exact_boost")
+        timeweighted.exact_weekly(h.openings, h.flows, h.hourly_rate, h.start, h.weeks)
+        .select("week_start", F.col("holder").alias("partner"), "twap", "exact_boost")
         .orderBy("week_start", "partner")
     )
 
 
 def sampling_error_weekly(spark: SparkSession, root: str) -> DataFrame:
-    from accrualkit.functions.numeric import pct
-    from accrualkit.operators.timeweighted import exact_weekly
-
-    from accrualkit.operators.ledger import hourly_balance, instant_flows
-    from accrualkit.operators.payouts import hourly_accrual
-
     h = _history(spark, root)
-    instants = instant_flows(h.flows)
-    balances = hourly_balance(h.openings, instants, h.start, h.hours_count)
-    sampled = payouts_weekly_of(hourly_accrual(balances, h.hourly_rate))
-    exact = exact_weekly(h.openings, instants, h.hourly_rate, h.start, h.weeks)
+    instants = ledger.instant_flows(h.flows)
+    balances = ledger.hourly_balance(h.openings, instants, h.start, h.hours_count)
+    sampled = payouts.weekly_rollup(payouts.hourly_accrual(balances, h.hourly_rate))
+    exact = timeweighted.exact_weekly(h.openings, instants, h.hourly_rate, h.start, h.weeks)
     j = sampled.join(exact, ["week_start", "holder"])
     return j.select(
         "week_start",
@@ -258,373 +260,236 @@ def sampling_error_weekly(spark: SparkSession, root: str) -> DataFrame:
     ).orderBy("week_start", "partner")
 
 
-def payouts_weekly_of(accrual: DataFrame) -> DataFrame:
-    from accrualkit.operators.payouts import weekly_rollup
-
-    return weekly_rollup(accrual)
-
-
 def intra_hour_balance_swing(spark: SparkSession, root: str) -> DataFrame:
-    from accrualkit.operators.timeweighted import intra_hour_swing
-
-    from accrualkit.operators.ledger import hourly_balance, instant_flows
-
     h = _history(spark, root)
-    instants = instant_flows(h.flows)
-    balances = hourly_balance(h.openings, instants, h.start, h.hours_count)
-    return intra_hour_swing(balances, instants).orderBy("partner", "hr")
+    instants = ledger.instant_flows(h.flows)
+    balances = ledger.hourly_balance(h.openings, instants, h.start, h.hours_count)
+    return timeweighted.intra_hour_swing(balances, instants).orderBy("partner", "hr")
 
 
 def partner_balance_volatility_weekly(spark: SparkSession, root: str) -> DataFrame:
-    from accrualkit.operators.timeweighted import balance_volatility_weekly
-
-    return balance_volatility_weekly(_history(spark, root).holder_hourly).orderBy("partner", "week_start")
+    return timeweighted.balance_volatility_weekly(_history(spark, root).holder_hourly).orderBy("partner", "week_start")
 
 
 def partner_eod_balance_vs_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    from accrualkit.operators.audit import partner_eod_vs_snapshot
-
     h = _history(spark, root)
-    return partner_eod_vs_snapshot(
-        h.holder_map, h.holders, h.openings, h.flows, h.tables.snapshots, h.start.date(), (h.end - dt.timedelta(days=1)).date()
+    last = (h.end - dt.timedelta(days=1)).date()
+    return audit.partner_eod_vs_snapshot(
+        h.holder_map, h.holders, h.openings, h.flows, h.tables.snapshots, h.start.date(), last
     ).orderBy("partner", "day")
 
 
 def all_holder_weekly_accrual(spark: SparkSession, root: str) -> DataFrame:
-    from accrualkit.operators.supply import owner_daily_balance
-    from accrualkit.operators.timeweighted import address_flows, sampled_weekly
-    from accrualkit.sources.scans import transfer_scan
-
     h = _history(spark, root)
     t = h.tables
-    flows = address_flows(transfer_scan(t.transfers, h.token, h.start, h.end))
-    openings = owner_daily_balance(t.snapshots, h.token, h.opening_day, h.opening_day).select(
+    flows = timeweighted.address_flows(transfer_scan(t.transfers, h.token, h.start, h.end))
+    openings = supply.owner_daily_balance(t.snapshots, h.token, h.opening_day, h.opening_day).select(
         F.col("address").alias("holder"), F.col("balance").alias("opening")
     )
-    out = sampled_weekly(openings, flows, h.hourly_rate, h.start, h.weeks)
+    out = timeweighted.sampled_weekly(openings, flows, h.hourly_rate, h.start, h.weeks)
     return out.select("week_start", F.col("holder").alias("address"), "avg_balance", "boost")
 
 
 # -- transfer activity --------------------------------------------------------
 
 def daily_token_volume(spark: SparkSession, root: str) -> DataFrame:
-    from accrualkit.operators.activity import daily_token_volume as volume
-
-    return volume(_tables(spark, root).transfers).orderBy("block_date", "token_symbol")
+    return activity.daily_token_volume(_tables(spark, root).transfers).orderBy("block_date", "token_symbol")
 
 
 def mint_burn_daily(spark: SparkSession, root: str) -> DataFrame:
-    from accrualkit.operators.activity import mint_burn_daily as mint_burn
-
-    return mint_burn(_tables(spark, root).transfers).orderBy("block_date")
+    return activity.mint_burn_daily(_tables(spark, root).transfers).orderBy("block_date")
 
 
 def new_owners_daily(spark: SparkSession, root: str) -> DataFrame:
-    from accrualkit.operators.activity import new_owners_daily as new_owners
-
-    return new_owners(_tables(spark, root).transfers).orderBy("block_date")
+    return activity.new_owners_daily(_tables(spark, root).transfers).orderBy("block_date")
 
 
 def approx_daily_active_owners(spark: SparkSession, root: str) -> DataFrame:
-    from accrualkit.operators.activity import approx_active_owners
-
-    return approx_active_owners(_tables(spark, root).transfers, "day").orderBy("block_date")
+    return activity.approx_active_owners(_tables(spark, root).transfers, "day").orderBy("block_date")
 
 
 def approx_weekly_active_owners(spark: SparkSession, root: str) -> DataFrame:
-    from accrualkit.operators.activity import approx_active_owners
-
-    return approx_active_owners(_tables(spark, root).transfers, "week").orderBy("week_start")
+    return activity.approx_active_owners(_tables(spark, root).transfers, "week").orderBy("week_start")
 
 
 def approx_transfer_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    from accrualkit.operators.activity import approx_amount_quantiles
-
-    return approx_amount_quantiles(_tables(spark, root).transfers).orderBy("block_date")
+    return activity.approx_amount_quantiles(_tables(spark, root).transfers).orderBy("block_date")
 
 
 def approx_top_senders_weekly(spark: SparkSession, root: str) -> DataFrame:
-    from accrualkit.operators.activity import top_senders_weekly
-
-    return top_senders_weekly(_tables(spark, root).transfers).orderBy("week_start", F.desc("est_volume"))
+    return activity.top_senders_weekly(_tables(spark, root).transfers).orderBy("week_start", F.desc("est_volume"))
 
 
 def partner_daily_net_flow(spark: SparkSession, root: str) -> DataFrame:
-    from accrualkit.operators.activity import partner_daily_net_flow as net_flow
-    from accrualkit.operators.dims import partner_map
-
     t = _tables(spark, root)
-    return net_flow(partner_map(t.wallets), t.transfers).orderBy("partner", "block_date")
+    return activity.partner_daily_net_flow(_partners(t), t.transfers).orderBy("partner", "block_date")
 
 
 def partner_top_counterparties(spark: SparkSession, root: str) -> DataFrame:
-    from accrualkit.operators.activity import partner_top_counterparties as top_cp
-    from accrualkit.operators.dims import partner_map
-
     t = _tables(spark, root)
-    return top_cp(partner_map(t.wallets), t.transfers).orderBy("partner", "rank")
+    return activity.partner_top_counterparties(_partners(t), t.transfers).orderBy("partner", "rank")
 
 
 def cross_partner_transfers(spark: SparkSession, root: str) -> DataFrame:
-    from accrualkit.operators.activity import cross_partner_transfers as cross
-    from accrualkit.operators.dims import partner_map
-
     t = _tables(spark, root)
-    return cross(partner_map(t.wallets), t.transfers).orderBy("block_time", "tx_id")
+    return activity.cross_partner_transfers(_partners(t), t.transfers).orderBy("block_time", "tx_id")
 
 
 def duplicate_transfer_report(spark: SparkSession, root: str) -> DataFrame:
-    from accrualkit.operators.activity import duplicate_transfer_report as dupes
-
-    return dupes(_tables(spark, root).transfers).orderBy("block_time", "tx_id")
+    return activity.duplicate_transfer_report(_tables(spark, root).transfers).orderBy("block_time", "tx_id")
 
 
 def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
-    from accrualkit.operators.audit import late_arrival_report as lateness
-
-    return lateness(_tables(spark, root).transfers).orderBy("block_date")
+    return audit.late_arrival_report(_tables(spark, root).transfers).orderBy("block_date")
 
 
 # -- holdings -----------------------------------------------------------------
 
 def owner_daily_balance(spark: SparkSession, root: str) -> DataFrame:
-    from accrualkit.operators.supply import owner_daily_balance as owners
-
-    return owners(_tables(spark, root).snapshots).orderBy("day", "address")
+    return supply.owner_daily_balance(_tables(spark, root).snapshots).orderBy("day", "address")
 
 
 def top_holders_daily(spark: SparkSession, root: str) -> DataFrame:
-    from accrualkit.operators.holdings import top_holders_daily as top
-
-    return top(_tables(spark, root).snapshots).orderBy("day", "rank")
+    return holdings.top_holders_daily(_tables(spark, root).snapshots).orderBy("day", "rank")
 
 
 def supply_concentration_daily(spark: SparkSession, root: str) -> DataFrame:
-    from accrualkit.operators.holdings import supply_concentration_daily as conc
-
-    return conc(_tables(spark, root).snapshots).orderBy("day")
+    return holdings.supply_concentration_daily(_tables(spark, root).snapshots).orderBy("day")
 
 
 def approx_owner_balance_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    from accrualkit.operators.holdings import approx_owner_balance_quantiles as quantiles
-
-    return quantiles(_tables(spark, root).snapshots).orderBy("day")
+    return holdings.approx_owner_balance_quantiles(_tables(spark, root).snapshots).orderBy("day")
 
 
 def residual_top_holders_weekly(spark: SparkSession, root: str) -> DataFrame:
-    from accrualkit.operators.holdings import residual_top_holders_weekly as resid_top
-
     h = _history(spark, root)
     tracked = h.tables.wallets.select(F.col("lookup_address").alias("address"))
-    return resid_top(h.tables.snapshots, tracked, h.start.date(), h.weeks).orderBy("week_start", "rank")
+    return holdings.residual_top_holders_weekly(h.tables.snapshots, tracked, h.start.date(), h.weeks).orderBy(
+        "week_start", "rank"
+    )
 
 
-def snapshot_day_completeness(spark: SparkSession, root: str) -> DataFrame:
-    from accrualkit.operators.holdings import snapshot_day_completeness as completeness
+def partner_share_of_supply_daily(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return holdings.supply_share_daily(t.snapshots, _partners(t), RESIDUAL).orderBy("day", "partner")
 
-    return completeness(_tables(spark, root).snapshots).orderBy("day")
 
+def snapshot_day_completeness(spark: SparkSession, root: str) -> DataFrame:
+    return holdings.snapshot_day_completeness(_tables(spark, root).snapshots).orderBy("day")
 
-def snapshot_transfer_reconciliation(spark: SparkSession, root: str) -> DataFrame:
-    from accrualkit.operators.audit import snapshot_transfer_reconciliation as recon
 
+def snapshot_transfer_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
-    return recon(t.snapshots, t.transfers).orderBy("day")
+    return audit.snapshot_transfer_reconciliation(t.snapshots, t.transfers).orderBy("day")
 
 
 def supply_flow_reconciliation(spark: SparkSession, root: str) -> DataFrame:
-    from accrualkit.operators.audit import supply_flow_reconciliation as recon
-
     t = _tables(spark, root)
-    return recon(t.snapshots, t.transfers).orderBy("day")
+    return audit.supply_flow_reconciliation(t.snapshots, t.transfers).orderBy("day")
 
 
 # -- jobs that maintain tables ------------------------------------------------
 
 def transfer_ingest(spark: SparkSession, root: str) -> DataFrame:
-    from accrualkit.plans.ingest import append_new_transfers, read_transfer_table
-    from accrualkit.session import new_output_dir
-
     t = _tables(spark, root)
     out = new_output_dir(spark, "transfer_ingest")
-    append_new_transfers(t.transfers, f"{out}/transfers", f"{out}/quarantine")
-    return read_transfer_table(spark, f"{out}/transfers")
+    ingest.append_new_transfers(t.transfers, f"{out}/transfers", f"{out}/quarantine")
+    return ingest.read_transfer_table(spark, f"{out}/transfers")
 
 
 def snapshot_ingest_merge(spark: SparkSession, root: str) -> DataFrame:
-    from accrualkit.plans.ingest import read_snapshot_table, upsert_snapshots
-    from accrualkit.session import new_output_dir
-
     t = _tables(spark, root)
     out = new_output_dir(spark, "snapshot_ingest_merge")
-    upsert_snapshots(t.snapshots, f"{out}/snapshots", f"{out}/quarantine")
-    return read_snapshot_table(spark, f"{out}/snapshots")
+    ingest.upsert_snapshots(t.snapshots, f"{out}/snapshots", f"{out}/quarantine")
+    return ingest.read_snapshot_table(spark, f"{out}/snapshots")
 
 
 def payout_ledger_clean(spark: SparkSession, root: str) -> DataFrame:
-    from accrualkit.operators.payments import clean_ledger
-    from accrualkit.plans.ingest import write_table
-    from accrualkit.session import new_output_dir
-
     t = _tables(spark, root)
-    return write_table(clean_ledger(t.ledger), f"{new_output_dir(spark, 'payout_ledger_clean')}/ledger")
+    return ingest.write_table(payments.clean_ledger(t.ledger), f"{new_output_dir(spark, 'payout_ledger_clean')}/ledger")
 
 
 def rate_call_extract(spark: SparkSession, root: str) -> DataFrame:
-    from accrualkit.plans.ingest import write_table
-    from accrualkit.session import new_output_dir
-
     t = _tables(spark, root)
-    return write_table(rates.rate_calls(t.calls), f"{new_output_dir(spark, 'rate_call_extract')}/rate_calls")
+    return ingest.write_table(rates.rate_calls(t.calls), f"{new_output_dir(spark, 'rate_call_extract')}/rate_calls")
 
 
 def token_account_directory(spark: SparkSession, root: str) -> DataFrame:
-    from accrualkit.operators.audit import token_account_directory as directory
-    from accrualkit.plans.ingest import write_table
-    from accrualkit.session import new_output_dir
-
     t = _tables(spark, root)
-    return write_table(
-        directory(t.transfers, t.snapshots), f"{new_output_dir(spark, 'token_account_directory')}/accounts"
-    )
+    directory = audit.token_account_directory(t.transfers, t.snapshots)
+    return ingest.write_table(directory, f"{new_output_dir(spark, 'token_account_directory')}/accounts")
 
 
 def hourly_balance_store(spark: SparkSession, root: str) -> DataFrame:
-    from accrualkit.plans.ingest import HourlyBalanceStore
-    from accrualkit.session import new_output_dir
-
     t = _tables(spark, root)
-    first = STORE_FIRST_DAY
     through = history_as_of(spark).date() - dt.timedelta(days=1)
-    store = HourlyBalanceStore(
-        spark, f"{new_output_dir(spark, 'hourly_balance_store')}/balances", t.transfers, t.snapshots, t.wallets, first
-    )
+    path = f"{new_output_dir(spark, 'hourly_balance_store')}/balances"
+    store = ingest.HourlyBalanceStore(spark, path, t.transfers, t.snapshots, t.wallets, STORE_FIRST_DAY)
     store.extend(through)
     return store.read()
 
 
-# First day of the transfer history the hourly balance store covers.
-STORE_FIRST_DAY = dt.date(2025, 12, 29)
-
-
 # -- streaming jobs -----------------------------------------------------------
 
-def _stream(spark: SparkSession, root: str, table: str):
-    from accrualkit.sources.tables import SCHEMAS
-    from accrualkit.streaming.sinks import landing_stream
-
+def _stream(spark: SparkSession, root: str, table: str) -> DataFrame:
     return landing_stream(spark, root, SCHEMAS[table], file_glob=f"{table}.parquet")
 
 
 def transfer_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
-    from accrualkit.plans.ingest import read_transfer_table
-    from accrualkit.session import new_output_dir
-    from accrualkit.streaming.jobs import ingest_transfer_stream
-
     ensure_utc(spark)
     out = new_output_dir(spark, "transfer_stream_ingest")
-    ingest_transfer_stream(_stream(spark, root, "token_transfers"), f"{out}/transfers", f"{out}/quarantine", f"{out}/_checkpoints")
-    return read_transfer_table(spark, f"{out}/transfers")
+    stream = _stream(spark, root, "token_transfers")
+    jobs.ingest_transfer_stream(stream, f"{out}/transfers", f"{out}/quarantine", f"{out}/_checkpoints")
+    return ingest.read_transfer_table(spark, f"{out}/transfers")
 
 
 def live_partner_balance_stream(spark: SparkSession, root: str) -> DataFrame:
-    from accrualkit.operators.dims import holders_of, partner_map
-    from accrualkit.operators.ledger import opening_balance
-    from accrualkit.session import new_output_dir
-    from accrualkit.streaming.jobs import partner_balances, track_partner_balances
-
     t = _tables(spark, root)
     out = new_output_dir(spark, "live_partner_balance_stream")
-    pmap = partner_map(t.wallets)
-    track_partner_balances(_stream(spark, root, "token_transfers"), pmap, f"{out}/log", f"{out}/_checkpoint")
-    openings = opening_balance(pmap, holders_of(pmap), t.snapshots, STORE_FIRST_DAY - dt.timedelta(days=1))
-    return partner_balances(spark, f"{out}/log", openings).orderBy("partner")
+    pmap = _partners(t)
+    jobs.track_partner_balances(_stream(spark, root, "token_transfers"), pmap, f"{out}/log", f"{out}/_checkpoint")
+    openings = ledger.opening_balance(pmap, dims.holders_of(pmap), t.snapshots, STORE_FIRST_DAY - dt.timedelta(days=1))
+    return jobs.partner_balances(spark, f"{out}/log", openings).orderBy("partner")
 
 
 def current_week_boost_stream(spark: SparkSession, root: str) -> DataFrame:
-    from accrualkit.operators.dims import holders_of, partner_map
-    from accrualkit.operators.ledger import balance_from_deltas, opening_balance
-    from accrualkit.plans.payout import week_to_date_report
-    from accrualkit.session import new_output_dir
-    from accrualkit.streaming.jobs import partner_hourly_flows, track_partner_hourly_flows
-
     t = _tables(spark, root)
-    as_of = history_as_of(spark)
-    h = PayoutHistory(t, as_of, 1)
+    h = PayoutHistory(t, history_as_of(spark), 1)
     out = new_output_dir(spark, "current_week_boost_stream")
-    pmap = partner_map(t.wallets)
-    track_partner_hourly_flows(_stream(spark, root, "token_transfers"), pmap, h.start, h.end, f"{out}/log", f"{out}/_checkpoint")
-    openings = opening_balance(pmap, holders_of(pmap), t.snapshots, h.opening_day)
-    balances = balance_from_deltas(openings, partner_hourly_flows(spark, f"{out}/log"), h.start, h.hours_count)
+    pmap = _partners(t)
+    stream = _stream(spark, root, "token_transfers")
+    jobs.track_partner_hourly_flows(stream, pmap, h.start, h.end, f"{out}/log", f"{out}/_checkpoint")
+    openings = ledger.opening_balance(pmap, dims.holders_of(pmap), t.snapshots, h.opening_day)
+    deltas = jobs.partner_hourly_flows(spark, f"{out}/log")
+    balances = ledger.balance_from_deltas(openings, deltas, h.start, h.hours_count)
     return week_to_date_report(balances, h.hourly_rate, t.bonuses).orderBy("partner")
 
 
 def large_transfer_alert_stream(spark: SparkSession, root: str) -> DataFrame:
-    from accrualkit.operators.dims import partner_map
-    from accrualkit.session import new_output_dir
-    from accrualkit.streaming.jobs import alert_large_transfers
-
     t = _tables(spark, root)
     out = new_output_dir(spark, "large_transfer_alert_stream")
-    pmap = partner_map(t.wallets)
-    alert_large_transfers(_stream(spark, root, "token_transfers"), pmap, LARGE_TRANSFER, f"{out}/alerts", f"{out}/_checkpoint")
+    stream = _stream(spark, root, "token_transfers")
+    jobs.alert_large_transfers(stream, _partners(t), LARGE_TRANSFER, f"{out}/alerts", f"{out}/_checkpoint")
     return spark.read.parquet(f"{out}/alerts").orderBy("block_time", "tx_id")
 
 
 def hourly_volume_stream(spark: SparkSession, root: str) -> DataFrame:
-    from accrualkit.session import new_output_dir
-    from accrualkit.streaming.jobs import hourly_volume, track_hourly_volume
-
     ensure_utc(spark)
     out = new_output_dir(spark, "hourly_volume_stream")
-    track_hourly_volume(_stream(spark, root, "token_transfers"), f"{out}/log", f"{out}/_checkpoint")
-    return hourly_volume(spark, f"{out}/log").orderBy("hour", "token_symbol")
+    jobs.track_hourly_volume(_stream(spark, root, "token_transfers"), f"{out}/log", f"{out}/_checkpoint")
+    return jobs.hourly_volume(spark, f"{out}/log").orderBy("hour", "token_symbol")
 
 
 def daily_supply_stream(spark: SparkSession, root: str) -> DataFrame:
-    from accrualkit.session import new_output_dir
-    from accrualkit.streaming.jobs import daily_supply_view, track_daily_supply
-
     ensure_utc(spark)
     out = new_output_dir(spark, "daily_supply_stream")
-    track_daily_supply(_stream(spark, root, "balance_snapshots"), f"{out}/supply", f"{out}/holders", f"{out}/_checkpoints")
-    return daily_supply_view(spark, f"{out}/supply", f"{out}/holders").orderBy("day")
+    stream = _stream(spark, root, "balance_snapshots")
+    jobs.track_daily_supply(stream, f"{out}/supply", f"{out}/holders", f"{out}/_checkpoints")
+    return jobs.daily_supply_view(spark, f"{out}/supply", f"{out}/holders").orderBy("day")
 
 
 def rate_change_alert_stream(spark: SparkSession, root: str) -> DataFrame:
-    from accrualkit.session import new_output_dir
-    from accrualkit.streaming.jobs import alert_rate_changes, rate_change_alerts
-
     ensure_utc(spark)
     out = new_output_dir(spark, "rate_change_alert_stream")
-    alert_rate_changes(_stream(spark, root, "contract_calls"), f"{out}/alerts", f"{out}/_checkpoint")
-    return rate_change_alerts(spark, f"{out}/alerts")
-
-
-# Transfers of at least this amount into or out of a tracked wallet raise an alert.
-LARGE_TRANSFER = 250_000.0
-
-
-# -- further audits of the payout --------------------------------------------
-
-def boost_by_rate_step(spark: SparkSession, root: str) -> DataFrame:
-    from accrualkit.operators.payouts import accrual_by_rate_step
-
-    h = _history(spark, root)
-    return accrual_by_rate_step(h.accrual, h.hourly_rate).orderBy("effective_time", "partner")
-
-
-def partner_share_of_supply_daily(spark: SparkSession, root: str) -> DataFrame:
-    from accrualkit.config import RESIDUAL
-    from accrualkit.operators.dims import partner_map
-    from accrualkit.operators.holdings import supply_share_daily
-
-    t = _tables(spark, root)
-    return supply_share_daily(t.snapshots, partner_map(t.wallets), RESIDUAL).orderBy("day", "partner")
-
-
-def current_week_projection(spark: SparkSession, root: str) -> DataFrame:
-    from accrualkit.operators.payouts import week_projection, window_rollup
-
-    r = LiveWeekReport(_tables(spark, root), live_as_of(spark))
-    return week_projection(window_rollup(r.accrual), r.tables.bonuses).orderBy("partner")
+    jobs.alert_rate_changes(_stream(spark, root, "contract_calls"), f"{out}/alerts", f"{out}/_checkpoint")
+    return jobs.rate_change_alerts(spark, f"{out}/alerts")
