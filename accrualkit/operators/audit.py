@@ -127,8 +127,12 @@ def token_account_directory(transfers: DataFrame, snapshots: DataFrame) -> DataF
     last day seen, distinct transfers touching it, snapshot days.
 
     The latest sighting wins (a snapshot counts as 23:59:59 of its day), the
-    smallest value on a tie; ``min_by`` over (-time, value) picks it within
-    a plain hash aggregation.
+    smallest value on a tie.  Sightings are first reduced with a hash
+    aggregation per (account, owner, mint, symbol), which also carries the
+    counts: a distinct transfer touches an account through at most two legs,
+    so the transfer count is legs minus same-account receiving legs, and
+    de-duplicated snapshots give one row per account and day.  Only the few
+    combinations per account reach the final pick by ``min_by``.
     """
     t = distinct_transfers(
         transfers.select(
@@ -136,42 +140,64 @@ def token_account_directory(transfers: DataFrame, snapshots: DataFrame) -> DataF
             "from_owner", "from_token_account", "to_owner", "to_token_account",
         )
     )
-    tkey = F.struct(*[F.col(c) for c in KEY])
+    same = F.coalesce(F.col("from_token_account") == F.col("to_token_account"), F.lit(False))
     sides = t.select(
-        tkey.alias("_tkey"),
         F.unix_seconds("block_time").alias("_ts"),
         F.to_date("block_time").alias("_day"),
         "token_mint_address",
         "token_symbol",
         F.explode(
             F.array(
-                F.struct(F.col("from_token_account").alias("token_account"), F.col("from_owner").alias("owner")),
-                F.struct(F.col("to_token_account").alias("token_account"), F.col("to_owner").alias("owner")),
+                F.struct(
+                    F.col("from_token_account").alias("token_account"),
+                    F.col("from_owner").alias("owner"),
+                    F.lit(0).alias("_dup"),
+                ),
+                F.struct(
+                    F.col("to_token_account").alias("token_account"),
+                    F.col("to_owner").alias("owner"),
+                    F.when(same, F.lit(1)).otherwise(F.lit(0)).alias("_dup"),
+                ),
             )
         ).alias("s"),
-    ).select("_tkey", "_ts", "_day", "token_mint_address", "token_symbol", "s.token_account", "s.owner")
-    snaps = snapshots.select(
-        F.lit(None).cast(sides.schema["_tkey"].dataType).alias("_tkey"),
+    ).select(
+        "_ts", "_day", "token_mint_address", "token_symbol", "s.token_account", "s.owner",
+        F.lit(1).alias("_legs"), F.col("s._dup").alias("_dup"), F.lit(0).alias("_snap"),
+    )
+    snaps = distinct_snapshots(
+        snapshots.select("day", "token_account", "address", "token_mint_address", "token_symbol")
+    ).select(
         (F.unix_seconds(F.col("day").cast("timestamp")) + F.lit(86399)).alias("_ts"),
         F.col("day").alias("_day"),
         "token_mint_address",
         "token_symbol",
         "token_account",
         F.col("address").alias("owner"),
+        F.lit(0).alias("_legs"),
+        F.lit(0).alias("_dup"),
+        F.lit(1).alias("_snap"),
     )
     seen = sides.unionByName(snaps).filter(F.col("token_account").isNotNull())
+    combos = seen.groupBy("token_account", "owner", "token_mint_address", "token_symbol").agg(
+        F.max("_ts").alias("_ts"),
+        F.min("_day").alias("_first"),
+        F.max("_day").alias("_last"),
+        F.sum("_legs").alias("_legs"),
+        F.sum("_dup").alias("_dup"),
+        F.sum("_snap").alias("_snap"),
+    )
 
     def latest(c: str):
         return F.min_by(F.col(c), F.struct(-F.col("_ts"), F.col(c))).alias(c)
 
-    return seen.groupBy("token_account").agg(
+    return combos.groupBy("token_account").agg(
         latest("owner"),
         latest("token_mint_address"),
         latest("token_symbol"),
-        F.min("_day").alias("first_seen"),
-        F.max("_day").alias("last_seen"),
-        F.count_distinct(F.col("_tkey")).alias("transfers"),
-        F.count_distinct(F.when(F.col("_tkey").isNull(), F.col("_day"))).alias("snapshot_days"),
+        F.min("_first").alias("first_seen"),
+        F.max("_last").alias("last_seen"),
+        (F.sum("_legs") - F.sum("_dup")).cast("long").alias("transfers"),
+        F.sum("_snap").cast("long").alias("snapshot_days"),
     )
 
 
