@@ -149,3 +149,37 @@ def week_projection(windowed: DataFrame, bonuses: DataFrame, current: str = "cur
         money(bonus).alias("projected_bonus"),
         money(proj + bonus).alias("projected_total"),
     )
+
+
+def rate_change_impact(accruals: DataFrame, hourly_rate: DataFrame, steps: DataFrame) -> DataFrame:
+    """What each rate change was worth to each holder over the window.
+
+    For the hours a step was in force, the accrual actually earned is set
+    against the accrual at the previous step's APY (the rate before the
+    change).  The previous APY comes from an ordered pass over the step
+    table, which holds at most one step per day.  Hours before the first
+    step are left out; a first step with no predecessor has NULL impact.
+    Columns: effective_time, ssr_apy, prev_apy, partner, hours, boost,
+    boost_at_prev_rate, impact.
+    """
+    from pyspark.sql import Window
+
+    prev = steps.select(
+        "effective_time",
+        F.lag("ssr_apy").over(Window.orderBy("effective_time")).alias("prev_apy"),
+    )
+    r = F.broadcast(
+        hourly_rate.filter(F.col("effective_time").isNotNull()).select("hr", "effective_time").join(prev, "effective_time")
+    )
+    j = accruals.join(r, "hr")
+    g = j.groupBy("effective_time", F.col("holder").alias("partner")).agg(
+        F.max("ssr_apy").alias("ssr_apy"),
+        F.max("prev_apy").alias("prev_apy"),
+        F.count(F.lit(1)).alias("hours"),
+        F.sum("boost_hour").alias("boost"),
+        F.sum(accrual_expr(F.col("balance"), F.col("prev_apy"))).alias("boost_at_prev_rate"),
+    )
+    return g.select(
+        "effective_time", "ssr_apy", "prev_apy", "partner", "hours", "boost", "boost_at_prev_rate",
+        (F.col("boost") - F.col("boost_at_prev_rate")).alias("impact"),
+    )

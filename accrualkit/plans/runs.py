@@ -191,6 +191,11 @@ def boost_by_rate_step(spark: SparkSession, root: str) -> DataFrame:
     return payouts.accrual_by_rate_step(h.accrual, h.hourly_rate).orderBy("effective_time", "partner")
 
 
+def rate_change_payout_impact(spark: SparkSession, root: str) -> DataFrame:
+    h = _history(spark, root)
+    return payouts.rate_change_impact(h.accrual, h.hourly_rate, h.steps).orderBy("effective_time", "partner")
+
+
 def current_week_projection(spark: SparkSession, root: str) -> DataFrame:
     r = LiveWeekReport(_tables(spark, root), live_as_of(spark))
     return payouts.week_projection(payouts.window_rollup(r.accrual), r.tables.bonuses).orderBy("partner")

@@ -76,6 +76,7 @@ KEYS = {
     "boost_by_rate_step": ["effective_time", "partner"],
     "partner_share_of_supply_daily": ["day", "partner"],
     "current_week_projection": ["partner"],
+    "rate_change_payout_impact": ["effective_time", "partner"],
 }
 
 # Reports whose money columns are rounded to cents: a tie may round either way.
