@@ -120,10 +120,20 @@ def upsert_snapshots(batch: DataFrame, table: str, quarantine: str, seq: int | N
     )
 
 
-def read_snapshot_table(spark: SparkSession, table: str) -> DataFrame:
-    """Current snapshot table: the newest version of every (day, token_account)."""
+def read_snapshot_table(
+    spark: SparkSession, table: str, first_day: dt.date | None = None, last_day: dt.date | None = None
+) -> DataFrame:
+    """Current snapshot table: the newest version of every (day, token_account).
+
+    Day bounds prune the day partitions before versions are resolved, so a
+    reader of a few days does not shuffle the whole table.
+    """
     schema = T.StructType(BALANCE_SNAPSHOTS_SCHEMA.fields + [T.StructField(LOAD_COLUMN, T.LongType())])
     df = spark.read.schema(schema).parquet(table)
+    if first_day is not None:
+        df = df.filter(F.col("day") >= F.lit(as_date(first_day)))
+    if last_day is not None:
+        df = df.filter(F.col("day") <= F.lit(as_date(last_day)))
     return newest_version(df, SNAPSHOT_KEY).select(*SNAPSHOT_COLUMNS)
 
 
@@ -178,12 +188,19 @@ class HourlyBalanceStore:
 
     def extend(self, through_day: dt.date, days: int | None = None, from_day: dt.date | None = None) -> int:
         """Append days after the last stored day (or from ``from_day``) through
-        ``through_day``, at most ``days`` of them.  Returns the days written."""
+        ``through_day``, at most ``days`` of them.  Returns the days written.
+
+        A rerun from ``from_day`` always runs through the last stored day as
+        well, since every later day carries balances forward from it.
+        """
         through_day = as_date(through_day)
         last = self.last_day()
         start_day = as_date(from_day) if from_day is not None else (last + DAY if last else self.first_day)
         if start_day < self.first_day:
             start_day = self.first_day
+        if from_day is not None and last is not None and last > through_day:
+            # Later days were built on the balances being replaced: redo them too.
+            through_day = last
         stop_day = through_day if days is None else min(through_day, start_day + dt.timedelta(days=days - 1))
         if stop_day < start_day:
             return 0

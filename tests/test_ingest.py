@@ -75,6 +75,8 @@ def test_snapshot_upsert_replaces_days_loaded_again(spark, scratch_dir):
     got = read_snapshot_table(spark, table)
     want = snaps.dropDuplicates(["day", "token_account"])
     assert same_rows(got, want)
+    few = read_snapshot_table(spark, table, changed, changed)
+    assert same_rows(few, want.filter(F.col("day") == changed))
 
 
 def test_hourly_balance_store_day_by_day_with_restart_equals_one_run(spark, scratch_dir):
@@ -91,7 +93,7 @@ def test_hourly_balance_store_day_by_day_with_restart_equals_one_run(spark, scra
     s2 = HourlyBalanceStore(spark, path, t.transfers, t.snapshots, t.wallets, first)
     assert s2.extend(through) == 10
     assert s2.extend(through) == 0
-    s2.extend(through, from_day=dt.date(2026, 1, 3))
+    assert s2.extend(dt.date(2026, 1, 4), from_day=dt.date(2026, 1, 3)) == 10
     a, b = one.read(), s2.read()
     assert b.count() == 7 * 24 * 15
     joined = a.join(b.withColumnRenamed("balance", "b2"), ["partner", "hr"], "full")
