@@ -236,6 +236,26 @@ def holder_hour_grid(holders: DataFrame, start: dt.datetime, hours: int) -> Data
     )
 
 
+def _single_anchor_balance(openings: DataFrame, deltas: DataFrame, start: dt.datetime, hours: int) -> DataFrame:
+    """Running balance from one opening per holder, in a single ordered pass.
+
+    Openings, per-hour flow sums and the holder-hour sample rows are unioned
+    and summed in (hr, kind) order per holder, deltas before the sample of
+    the same hour; the sample rows carry the balance.  This needs one
+    shuffle by holder instead of a join on (holder, hr) followed by it, and
+    the pass sees at most two rows per holder and hour.
+    """
+    sample = holder_hour_grid(openings.select("holder"), start, hours).select(
+        "holder", "hr", F.lit(2).alias("_kind"), F.lit(0.0).alias("delta")
+    )
+    opening = openings.select("holder", ts_lit(start).alias("hr"), F.lit(0).alias("_kind"), F.col("opening").alias("delta"))
+    flows = deltas.select("holder", "hr", F.lit(1).alias("_kind"), "delta")
+    events = opening.unionByName(flows).unionByName(sample)
+    w = Window.partitionBy("holder").orderBy("hr", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    run = events.withColumn("balance", F.sum(F.coalesce(F.col("delta"), F.lit(0.0))).over(w))
+    return run.filter(F.col("_kind") == 2).select("holder", "hr", "balance")
+
+
 def balance_from_deltas(
     openings: DataFrame,
     deltas: DataFrame,
@@ -246,10 +266,10 @@ def balance_from_deltas(
     """Hourly balances from per-hour flow sums (columns holder, hr, delta).
 
     The holder-by-hour grid is generated per holder with ``sequence`` (no
-    join of the two dimensions), the per-hour flow sums are joined onto it,
-    and a running sum per holder (and segment) yields the balance.  Every
+    join of the two dimensions) and a running sum per holder (and segment)
+    over the grid and the per-hour flow sums yields the balance.  Every
     holder gets every hour, also without any transfer.  The ordered pass
-    sees one row per holder and hour, however busy the holder is.
+    sees at most two rows per holder and hour, however busy the holder is.
     """
     if hours <= 0:
         return openings.select(
@@ -259,8 +279,7 @@ def balance_from_deltas(
     step = F.expr("INTERVAL 1 HOUR")
     d = deltas.filter((F.col("hr") >= ts_lit(start)) & (F.col("hr") <= ts_lit(last)))
     if anchors is None:
-        grid = holder_hour_grid(openings, start, hours)
-        part = ["holder"]
+        return _single_anchor_balance(openings, d, start, hours)
     else:
         # Each segment runs from its anchor to the next anchor (or the window end).
         seg_end = F.lead(anchors).over(Window.partitionBy("holder").orderBy(anchors))
