@@ -9,11 +9,11 @@ Both reports share one pipeline, written once here:
                                                             roll up + bonus = report
 
 Every stage is a lazy DataFrame; a report is one Spark plan.  The fact tables
-are only scanned (with pruned columns and pushed filters), exploded into
-transfer legs, and aggregated per holder and hour before anything is
-ordered, so the work that grows with the data is map-side combined and
-evenly hashed, while the ordered passes run over calendar-sized tables
-(holders x hours, days, rate steps).
+are only scanned (with pruned columns and pushed filters), equi-joined with
+the small wallet map, de-duplicated by hash and aggregated per holder and
+hour before anything is ordered, so the work that grows with the data is
+map-side combined and evenly hashed, while the ordered passes run over
+calendar-sized tables (holders x hours, days, rate steps).
 """
 
 from __future__ import annotations
@@ -87,14 +87,14 @@ class PayoutHistory:
     ) -> None:
         self.tables = tables
         self.spark = tables.transfers.sparkSession
-        self.as_of = as_of_moment = as_utc(as_of)
+        self.as_of = as_utc(as_of)
         self.weeks = int(weeks)
         self.start_date = start_date
         self.token = token
         self.residual_name = residual
         self.every_change = every_change
         self.reanchor = reanchor
-        end_day = monday_of(as_of_moment.date())
+        end_day = monday_of(self.as_of.date())
         self.end = dt.datetime(end_day.year, end_day.month, end_day.day)
         self.start = self.end - self.weeks * WEEK
         self.hours_count = self.weeks * HOURS_PER_WEEK
@@ -118,8 +118,7 @@ class PayoutHistory:
     # -- holders and balances -----------------------------------------------
     @cached_property
     def holder_map(self) -> DataFrame:
-        m = self._holder_map if self._holder_map is not None else partner_map(self.tables.wallets)
-        return m
+        return self._holder_map if self._holder_map is not None else partner_map(self.tables.wallets)
 
     @cached_property
     def holders(self) -> DataFrame:
