@@ -11,8 +11,9 @@ from accrualkit.functions.numeric import pct
 
 
 def payee_name(col):
-    """Payee names as compared with holder names: trimmed and lower-cased."""
-    return F.lower(F.trim(col))
+    """Payee names as compared with holder names: surrounding white space of
+    any kind (spaces, tabs, line breaks) removed, then lower-cased."""
+    return F.lower(F.regexp_replace(col, r"^\s+|\s+$", ""))
 
 
 def distinct_payments(ledger: DataFrame) -> DataFrame:

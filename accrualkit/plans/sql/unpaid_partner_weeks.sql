@@ -85,4 +85,4 @@ report AS (
 )
 SELECT r.week_start, r.partner, r.total_boost AS computed FROM report r
 WHERE r.total_boost > 0 AND NOT EXISTS (
-  SELECT 1 FROM payout_ledger l WHERE l.week_start = r.week_start AND lower(trim(l.partner)) = r.partner)
+  SELECT 1 FROM payout_ledger l WHERE l.week_start = r.week_start AND lower(regexp_replace(l.partner, '^\s+|\s+$', '', 'g')) = r.partner)
