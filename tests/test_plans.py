@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from accrualkit.plans import runs
@@ -39,3 +41,83 @@ def test_transfer_scan_prunes_columns_and_pushes_filters(spark):
         assert "PushedFilters: [" in s and "EqualTo(token_symbol,USDS)" in s
         assert "GreaterThanOrEqual(block_date," in s
         assert "token_mint_address" not in s.split("ReadSchema:")[1]
+
+
+def _tree(plan: str) -> list[tuple[int, str]]:
+    """(depth, operator text) per line of a physical plan tree."""
+    out = []
+    for line in plan.splitlines():
+        m = re.match(r"^((?:[ |]|:(?!- ))*)(?:\+- |:- )?(.*)$", line)
+        text = m.group(2)
+        if text:
+            depth = len(line) - len(text)
+            out.append((depth, re.sub(r"^\*\(\d+\) ", "", text)))
+    return out
+
+
+def _paths_to_scans(nodes: list[tuple[int, str]], i: int) -> list[list[str]]:
+    """Operator paths from node ``i`` down to each fact-table scan beneath it."""
+    depth = nodes[i][0]
+    paths, stack = [], [(depth, [nodes[i][1]])]
+    for d, text in nodes[i + 1:]:
+        if d <= depth:
+            break
+        while stack and stack[-1][0] >= d:
+            stack.pop()
+        path = stack[-1][1] + [text] if stack else [text]
+        stack.append((d, path))
+        if text.startswith("FileScan parquet") and any(t in text for t in ("token_transfers", "balance_snapshots")):
+            paths.append(path)
+    return paths
+
+
+HOT_KEY_EXCHANGES = ("Exchange hashpartitioning(holder#", "Exchange SinglePartition")
+REDUCERS = ("HashAggregate", "ObjectHashAggregate", "SortAggregate", "WindowGroupLimit")
+
+
+@pytest.mark.parametrize("name", REPORTS + ["boost_weekly_history_reanchored", "new_owners_daily", "intra_hour_balance_swing"])
+def test_fact_rows_are_reduced_before_a_hot_key_or_single_task(spark, name):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = plan_of(getattr(runs, name)(spark, data_dir("sf0.01")))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    nodes = _tree(plan)
+    for i, (_, text) in enumerate(nodes):
+        if not text.startswith(HOT_KEY_EXCHANGES):
+            continue
+        if text.startswith("Exchange hashpartitioning("):
+            keys = text.split("(", 1)[1].split(")")[0].rsplit(",", 1)[0]
+            if "," in keys:
+                continue
+        for path in _paths_to_scans(nodes, i):
+            assert any(p.startswith(REDUCERS) for p in path[1:]), " <- ".join(p[:40] for p in path)
+
+
+def _violations(plan: str) -> int:
+    nodes = _tree(plan)
+    bad = 0
+    for i, (_, text) in enumerate(nodes):
+        if text.startswith(HOT_KEY_EXCHANGES):
+            for path in _paths_to_scans(nodes, i):
+                bad += not any(p.startswith(REDUCERS) for p in path[1:])
+    return bad
+
+
+def test_checker_flags_a_running_sum_over_raw_transfers(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from accrualkit.operators.dims import partner_map
+    from accrualkit.sources.tables import load_tables
+
+    t = load_tables(spark, data_dir("sf0.01"))
+    m = partner_map(t.wallets)
+    raw = t.transfers.join(m, t.transfers["to_owner"] == m["address"])
+    w = Window.partitionBy("holder").orderBy("block_time")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = plan_of(raw.select("holder", F.sum("amount").over(w).alias("b")))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert _violations(plan) > 0
