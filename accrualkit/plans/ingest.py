@@ -137,6 +137,19 @@ def read_snapshot_table(
     return newest_version(df, SNAPSHOT_KEY).select(*SNAPSHOT_COLUMNS)
 
 
+def compact_snapshot_table(spark: SparkSession, table: str, new_table: str, seq: int | None = None) -> DataFrame:
+    """Write the current snapshot table, one version per key, to ``new_table``.
+
+    Merge-on-read tables grow with every upsert; compaction resolves them once
+    into a fresh folder (the old one is left as it is, for readers still on
+    it) that later upserts can continue, and returns the compacted table.
+    """
+    current = read_snapshot_table(spark, table)
+    seq = load_sequence() if seq is None else seq
+    current.withColumn(LOAD_COLUMN, F.lit(seq)).write.mode("errorifexists").partitionBy("day").parquet(new_table)
+    return read_snapshot_table(spark, new_table)
+
+
 # -- hourly balance store -----------------------------------------------------
 
 class HourlyBalanceStore:
@@ -168,6 +181,7 @@ class HourlyBalanceStore:
         self.first_day = as_date(first_day)
         self.opening_day = self.first_day - dt.timedelta(days=1)
         self.token = token
+        self.wallets = wallets
         self.holder_map = partner_map(wallets)
 
     def _raw(self) -> DataFrame:
@@ -180,6 +194,21 @@ class HourlyBalanceStore:
         cur = newest_version(self._raw().select("partner", "hr", "balance", LOAD_COLUMN), ["partner", "hr"])
         return cur.select("partner", "hr", "balance")
 
+    def compact(self, new_path: str) -> "HourlyBalanceStore":
+        """Write the current balances, one version per hour, to ``new_path`` and
+        return a store over it (the old folder is left as it is)."""
+        seq = load_sequence()
+        (
+            self.read()
+            .select("partner", "hr", "balance", F.lit(seq).alias(LOAD_COLUMN), F.to_date("hr").alias("day"))
+            .write.mode("errorifexists")
+            .partitionBy("day")
+            .parquet(new_path)
+        )
+        return HourlyBalanceStore(
+            self.spark, new_path, self.transfers, self.snapshots, self.wallets, self.first_day, self.token
+        )
+
     def last_day(self) -> dt.date | None:
         """The last stored day (a one-value aggregate over the partition column)."""
         if not has_data(self.spark, self.path):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from accrualkit.plans.ingest import (
     HourlyBalanceStore,
+    compact_snapshot_table,
     append_new_transfers,
     read_snapshot_table,
     read_transfer_table,
@@ -77,6 +78,9 @@ def test_snapshot_upsert_replaces_days_loaded_again(spark, scratch_dir):
     assert same_rows(got, want)
     few = read_snapshot_table(spark, table, changed, changed)
     assert same_rows(few, want.filter(F.col("day") == changed))
+    compacted = compact_snapshot_table(spark, table, os.path.join(scratch_dir, "compacted"))
+    assert same_rows(compacted, want)
+    assert spark.read.parquet(os.path.join(scratch_dir, "compacted")).select("_load_seq").distinct().count() == 1
 
 
 def test_hourly_balance_store_day_by_day_with_restart_equals_one_run(spark, scratch_dir):
@@ -94,8 +98,11 @@ def test_hourly_balance_store_day_by_day_with_restart_equals_one_run(spark, scra
     assert s2.extend(through) == 10
     assert s2.extend(through) == 0
     assert s2.extend(dt.date(2026, 1, 4), from_day=dt.date(2026, 1, 3)) == 10
+    s3 = s2.compact(os.path.join(scratch_dir, "compacted"))
+    assert s3.extend(dt.date(2026, 1, 13)) == 1
     a, b = one.read(), s2.read()
     assert b.count() == 7 * 24 * 15
+    assert same_rows(s3.read().filter(F.col("hr") < F.lit(dt.datetime(2026, 1, 13, tzinfo=dt.timezone.utc))), b)
     joined = a.join(b.withColumnRenamed("balance", "b2"), ["partner", "hr"], "full")
     bad = joined.filter(F.col("balance").isNull() | F.col("b2").isNull() | (F.abs(F.col("balance") - F.col("b2")) > 1e-6))
     assert bad.count() == 0
