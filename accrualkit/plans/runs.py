@@ -32,7 +32,7 @@ from accrualkit.operators import (
 )
 from accrualkit.plans import ingest
 from accrualkit.plans.payout import LiveWeekReport, PayoutHistory, week_to_date_report
-from accrualkit.session import ensure_utc, new_output_dir
+from accrualkit.session import ensure_utc, new_output_dir, shared_dir
 from accrualkit.sources.scans import transfer_scan
 from accrualkit.sources.tables import SCHEMAS, LedgerTables, load_tables
 from accrualkit.streaming import jobs
@@ -247,9 +247,18 @@ def exact_twap_weekly(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _shared_instants(spark: SparkSession, h: PayoutHistory) -> DataFrame:
+    """Partner flows per instant, computed once and checkpointed to the shared
+    folder: two branches read them, and they are bounded by partners x
+    seconds of the window, far smaller than the transfer table they come
+    from, so a second scan of the transfers costs more than writing them."""
+    shared_dir(spark)
+    return ledger.instant_flows(h.flows).checkpoint(eager=True)
+
+
 def sampling_error_weekly(spark: SparkSession, root: str) -> DataFrame:
     h = _history(spark, root)
-    instants = ledger.instant_flows(h.flows)
+    instants = _shared_instants(spark, h)
     balances = ledger.hourly_balance(h.openings, instants, h.start, h.hours_count)
     sampled = payouts.weekly_rollup(payouts.hourly_accrual(balances, h.hourly_rate))
     exact = timeweighted.exact_weekly(h.openings, instants, h.hourly_rate, h.start, h.weeks)
@@ -267,7 +276,7 @@ def sampling_error_weekly(spark: SparkSession, root: str) -> DataFrame:
 
 def intra_hour_balance_swing(spark: SparkSession, root: str) -> DataFrame:
     h = _history(spark, root)
-    instants = ledger.instant_flows(h.flows)
+    instants = _shared_instants(spark, h)
     balances = ledger.hourly_balance(h.openings, instants, h.start, h.hours_count)
     return timeweighted.intra_hour_swing(balances, instants).orderBy("partner", "hr")
 
