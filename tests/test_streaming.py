@@ -105,3 +105,36 @@ def test_hourly_volume_stream_counts_late_rows_once(spark, scratch_dir):
     g = sorted((tuple(r) for r in got.select(*cols).collect()), key=repr)
     w = sorted((tuple(r) for r in want.select(*cols).collect()), key=repr)
     assert g == w and len(g) > 0
+
+
+def test_large_transfer_alerts_are_raised_once_across_restarts(spark, scratch_dir):
+    landing, files = _landing_waves(scratch_dir, parts=4)
+    t = load_tables(spark, data_dir(FOLDER))
+    pmap = partner_map(t.wallets)
+    out, ckpt = os.path.join(scratch_dir, "alerts"), os.path.join(scratch_dir, "ckpt")
+    for wave in (files[:1], files[1:3], files[3:], []):
+        _arrive(wave, landing)
+        jobs.alert_large_transfers(
+            landing_stream(spark, landing, TOKEN_TRANSFERS_SCHEMA), pmap, runs.LARGE_TRANSFER, out, ckpt
+        )
+    got = spark.read.parquet(out)
+    want = runs.large_transfer_alert_stream(spark, data_dir(FOLDER))
+    assert got.count() == got.select(*TRANSFER_KEY).distinct().count()
+    assert same_rows(got.select(*want.columns), want)
+
+
+def test_rate_change_alerts_are_raised_once_across_restarts(spark, scratch_dir):
+    from accrualkit.sources.tables import CONTRACT_CALLS_SCHEMA
+
+    staged = os.path.join(scratch_dir, "staged")
+    files = _split(os.path.join(data_dir(FOLDER), "contract_calls.parquet"), staged, 3)
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    out, ckpt = os.path.join(scratch_dir, "alerts"), os.path.join(scratch_dir, "ckpt")
+    for wave in (files[:1], files[1:], []):
+        _arrive(wave, landing)
+        jobs.alert_rate_changes(landing_stream(spark, landing, CONTRACT_CALLS_SCHEMA), out, ckpt)
+    got = jobs.rate_change_alerts(spark, out)
+    want = runs.rate_change_alert_stream(spark, data_dir(FOLDER))
+    assert got.count() == got.select("tx_hash", "trace_address").distinct().count() > 0
+    assert same_rows(got, want)
