@@ -138,3 +138,27 @@ def test_rate_change_alerts_are_raised_once_across_restarts(spark, scratch_dir):
     want = runs.rate_change_alert_stream(spark, data_dir(FOLDER))
     assert got.count() == got.select("tx_hash", "trace_address").distinct().count() > 0
     assert same_rows(got, want)
+
+
+def test_daily_supply_stream_updates_days_that_land_late_or_again(spark, scratch_dir):
+    from accrualkit.sources.tables import BALANCE_SNAPSHOTS_SCHEMA
+
+    staged = os.path.join(scratch_dir, "staged")
+    files = _split(os.path.join(data_dir(FOLDER), "balance_snapshots.parquet"), staged, 5)
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    supply_log, holders_log, ckpt = (os.path.join(scratch_dir, n) for n in ("supply", "holders", "ckpt"))
+    # Late parts first, then earlier ones, and one part landing a second time under a new name.
+    waves = [[files[4], files[2]], [files[0]], [files[1], files[3]]]
+    for i, wave in enumerate(waves):
+        _arrive(wave, landing)
+        if i == 2:
+            os.link(files[2], os.path.join(landing, "part-again.parquet"))
+        jobs.track_daily_supply(landing_stream(spark, landing, BALANCE_SNAPSHOTS_SCHEMA), supply_log, holders_log, ckpt)
+    got = jobs.daily_supply_view(spark, supply_log, holders_log)
+    want = runs.daily_supply(spark, data_dir(FOLDER))
+    g = {r["day"]: (r["total_supply"], r["holders"]) for r in got.collect()}
+    w = {r["day"]: (r["total_supply"], r["holders"]) for r in want.collect()}
+    assert set(g) == set(w)
+    for d in w:
+        assert g[d][0] == pytest.approx(w[d][0], rel=1e-9) and g[d][1] == w[d][1], d
