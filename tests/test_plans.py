@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 import re
 
 import pytest
@@ -75,7 +76,26 @@ HOT_KEY_EXCHANGES = ("Exchange hashpartitioning(holder#", "Exchange SinglePartit
 REDUCERS = ("HashAggregate", "ObjectHashAggregate", "SortAggregate", "WindowGroupLimit")
 
 
-@pytest.mark.parametrize("name", REPORTS + ["boost_weekly_history_reanchored", "new_owners_daily", "intra_hour_balance_swing"])
+# Reports that write a table or run a stream before returning are left out:
+# building their plan would run the job.
+WRITERS = {
+    "transfer_ingest", "snapshot_ingest_merge", "payout_ledger_clean", "rate_call_extract",
+    "token_account_directory", "hourly_balance_store", "transfer_stream_ingest",
+    "live_partner_balance_stream", "current_week_boost_stream", "large_transfer_alert_stream",
+    "hourly_volume_stream", "daily_supply_stream", "rate_change_alert_stream",
+}
+BATCH_REPORTS = sorted(
+    name
+    for name, fn in vars(runs).items()
+    if inspect.isfunction(fn)
+    and fn.__module__ == runs.__name__
+    and not name.startswith("_")
+    and list(inspect.signature(fn).parameters) == ["spark", "root"]
+    and name not in WRITERS
+)
+
+
+@pytest.mark.parametrize("name", BATCH_REPORTS)
 def test_fact_rows_are_reduced_before_a_hot_key_or_single_task(spark, name):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
