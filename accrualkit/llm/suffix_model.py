@@ -8,6 +8,9 @@ bounds the tree's size, whatever the input's. Distributions are smoothed with th
 contexts, down to an even one over all code points. Every letter is scored in the state of the
 longest retained suffix before it.
 
+A word's probability is its share of the training texts, smoothed with that of its spelling: the tree
+takes over to the extent that the training texts kept bringing new words.
+
 Letters are counted from the table of distinct words with their frequencies, which is gathered from
 all training texts. The same table gives a plain unigram score to compare with: frequent words, of
 which there can only be ``FREQUENT``, are looked up in the tasks; the others are joined by hash, and
@@ -175,8 +178,8 @@ def suffix_tree_scores(
     training: Column,
     id: str = "doc_id",
     text: str = "text",
-    depth: int = 5,
-    gain: float = 1e-5,
+    depth: int = 8,
+    gain: float = 1e-6,
 ) -> DataFrame:
     """Scores every row with what the rows where ``training`` is true teach.
 
@@ -189,20 +192,23 @@ def suffix_tree_scores(
     letters = stored(letter_counts(words, depth), "letters")
     tree = SuffixTree.build([tuple(r) for r in retained(letters, gain).select("context", "next", "times").collect()], depth)
     logs = {w: math.log10(n + 1) for w, n in frequent.items()}
+    all_words = total + max(distinct, 1)
 
     def make() -> Callable[[list[str]], Sequence[Sequence]]:
         def work(texts: list[str]) -> Sequence[Sequence]:
             out = []
             for t in texts:
                 tokens = Counter([*SPACED_WORD.findall(lower_ascii(t)), END])
-                common = [(logs[w], n) for w, n in tokens.items() if w in logs]
-                rare = [(word_hash(w), n) for w, n in tokens.items() if w not in logs]
-                score = math.fsum(n * tree.word_score(w) for w, n in tokens.items())
+                common = [(w, n) for w, n in tokens.items() if w in logs]
+                rare = [(w, n) for w, n in tokens.items() if w not in logs]
+                score = math.fsum(
+                    n * math.log10((frequent[w] + max(distinct, 1) * 10 ** tree.word_score(w)) / all_words) for w, n in common
+                )
                 out.append((
-                    tokens.total(), sum(n for _, n in common), math.fsum(x * n for x, n in common), score,
-                    [h for h, _ in rare], [n for _, n in rare],
+                    tokens.total(), sum(n for _, n in common), math.fsum(logs[w] * n for w, n in common), score,
+                    [word_hash(w) for w, _ in rare], [n for _, n in rare], [tree.word_score(w) for w, _ in rare],
                 ))
-            return list(zip(*out, strict=True)) or [[]] * 6
+            return list(zip(*out, strict=True)) or [[]] * 7
 
         return work
 
@@ -211,7 +217,8 @@ def suffix_tree_scores(
         ["doc_id"],
         "text",
         make,
-        "n_tokens long, n_common long, common double, score double, rare array<long>, repeats array<int>",
+        "n_tokens long, n_common long, common double, score double, "
+        "rare array<long>, repeats array<int>, spelled array<float>",
     )
     scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "scored")
     hashed = words.where(F.col("times") * FREQUENT < total).mapInArrow(
@@ -221,19 +228,27 @@ def suffix_tree_scores(
         ),
         "hash long, times long",
     )
+    # In logarithms where a word is unknown, as long words have chances too small for a double.
+    smoothed = F.when(
+        F.col("times").isNull(), F.col("spelled") + math.log10(max(distinct, 1) / all_words)
+    ).otherwise(F.log10((F.col("times") + max(distinct, 1) * F.pow(F.lit(10.0), "spelled")) / all_words))
     rare = (
-        scored.select("row", F.explode(F.arrays_zip("rare", "repeats")).alias("r"))
-        .select("row", F.col("r.rare").alias("hash"), F.col("r.repeats").alias("n"))
-        .join(hashed, "hash")
+        scored.select("row", F.explode(F.arrays_zip("rare", "repeats", "spelled")).alias("r"))
+        .select("row", F.col("r.rare").alias("hash"), F.col("r.repeats").alias("n"), F.col("r.spelled").alias("spelled"))
+        .join(hashed, "hash", "left")
         .groupBy("row")
-        .agg(F.sum("n").alias("n_rare"), F.sum(F.col("n") * F.log10(F.col("times") + 1)).alias("sum_rare"))
+        .agg(
+            F.sum(F.when(F.col("times").isNotNull(), F.col("n"))).alias("n_rare"),
+            F.sum(F.col("n") * F.log10(F.col("times") + 1)).alias("sum_rare"),
+            F.sum(F.col("n") * smoothed).alias("score_rare"),
+        )
     )
     none = math.log10(total + distinct + 1)
-    return scored.drop("rare", "repeats").join(rare, "row", "left").select(
+    return scored.drop("rare", "repeats", "spelled").join(rare, "row", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("n_common") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("common") + F.coalesce("sum_rare", F.lit(0.0)) - F.col("n_tokens") * none).alias("base_score"),
-        "score",
+        (F.col("score") + F.coalesce("score_rare", F.lit(0.0))).alias("score"),
     )
