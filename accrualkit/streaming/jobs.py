@@ -18,7 +18,7 @@ from accrualkit.functions.numeric import apy_from_ray
 from accrualkit.functions.timeutil import ceil_hour, ts_lit
 from accrualkit.operators import rates
 from accrualkit.plans.ingest import TRANSFER_COLUMNS, with_reject_reason
-from accrualkit.streaming.sinks import append_rows, distinct_by_key, read_update_log, update_log, use_rocksdb_state
+from accrualkit.streaming.sinks import append_rows, read_update_log, update_log, use_rocksdb_state
 
 KEY = list(TRANSFER_KEY)
 
@@ -26,16 +26,13 @@ KEY = list(TRANSFER_KEY)
 # -- transfer ingest ----------------------------------------------------------
 
 def ingest_transfer_stream(
-    stream: DataFrame, table: str, quarantine: str, checkpoint: str, horizon: str | None = None
+    stream: DataFrame, table: str, quarantine: str, checkpoint: str
 ) -> None:
     """Validate streamed transfers; append each valid transfer once to
-    ``table`` (partitioned by month) and invalid rows to ``quarantine``.
-    ``horizon`` bounds the de-duplication state (see ``distinct_by_key``)."""
+    ``table`` (partitioned by month) and invalid rows to ``quarantine``."""
     use_rocksdb_state(stream.sparkSession)
     checked = with_reject_reason(stream.select(*TRANSFER_COLUMNS))
-    valid = distinct_by_key(
-        checked.filter(F.col("reject_reason").isNull()).select(*TRANSFER_COLUMNS), KEY, "block_time", horizon
-    )
+    valid = checked.filter(F.col("reject_reason").isNull()).select(*TRANSFER_COLUMNS).dropDuplicates(KEY)
     append_rows(valid, table, f"{checkpoint}/valid", ["block_month"])
     bad = checked.filter(F.col("reject_reason").isNotNull())
     append_rows(bad, quarantine, f"{checkpoint}/quarantine")
@@ -56,6 +53,12 @@ def partner_sides(transfers: DataFrame, holder_map: DataFrame) -> DataFrame:
     return j.drop("_from_addr", "_to_addr")
 
 
+def distinct_partner_transfers(transfers: DataFrame, holder_map: DataFrame) -> DataFrame:
+    """Each transfer with a tracked side once; other transfers leave no key in the state."""
+    sided = partner_sides(transfers, holder_map)
+    return sided.filter(F.col("from_partner").isNotNull() | F.col("to_partner").isNotNull()).dropDuplicates(KEY)
+
+
 def partner_entries(sided: DataFrame) -> DataFrame:
     """One row per partner a transfer touches, with the partner's signed delta.
 
@@ -79,12 +82,12 @@ def partner_entries(sided: DataFrame) -> DataFrame:
 
 
 def track_partner_balances(
-    stream: DataFrame, holder_map: DataFrame, log: str, checkpoint: str, token: str = TOKEN, horizon: str | None = None
+    stream: DataFrame, holder_map: DataFrame, log: str, checkpoint: str, token: str = TOKEN
 ) -> None:
     """Maintain per partner: summed deltas, transfers, latest block time."""
     use_rocksdb_state(stream.sparkSession)
     t = stream.filter(F.col("token_symbol") == F.lit(token)).select(*KEY, "block_time", "from_owner", "to_owner", "amount")
-    e = partner_entries(partner_sides(distinct_by_key(t, KEY, "block_time", horizon), holder_map))
+    e = partner_entries(distinct_partner_transfers(t, holder_map))
     agg = e.groupBy("partner").agg(
         F.sum("delta").alias("delta"), F.count(F.lit(1)).alias("transfers"), F.max("block_time").alias("last_block_time")
     )
@@ -111,7 +114,6 @@ def track_partner_hourly_flows(
     log: str,
     checkpoint: str,
     token: str = TOKEN,
-    horizon: str | None = None,
 ) -> None:
     """Maintain per partner and hour start the summed deltas of the flows that
     first appear in that hour's sample, for transfers in ``[start, end)``."""
@@ -121,7 +123,7 @@ def track_partner_hourly_flows(
         & (F.col("block_time") >= ts_lit(start))
         & (F.col("block_time") < ts_lit(end))
     ).select(*KEY, "block_time", "from_owner", "to_owner", "amount")
-    e = partner_entries(partner_sides(distinct_by_key(t, KEY, "block_time", horizon), holder_map))
+    e = partner_entries(distinct_partner_transfers(t, holder_map))
     agg = e.groupBy("partner", ceil_hour(F.col("block_time")).alias("hr")).agg(F.sum("delta").alias("delta"))
     update_log(agg, log, checkpoint)
 
@@ -141,7 +143,6 @@ def alert_large_transfers(
     path: str,
     checkpoint: str,
     token: str = TOKEN,
-    horizon: str | None = None,
 ) -> None:
     """Emit each distinct transfer of at least ``threshold`` into or out of a
     tracked wallet once."""
@@ -149,12 +150,18 @@ def alert_large_transfers(
     t = stream.filter((F.col("token_symbol") == F.lit(token)) & (F.col("amount") >= F.lit(float(threshold)))).select(
         *KEY, "block_time", "amount", "from_owner", "to_owner"
     )
-    sided = partner_sides(distinct_by_key(t, KEY, "block_time", horizon), holder_map).filter(
-        F.col("from_partner").isNotNull() | F.col("to_partner").isNotNull()
-    )
+    sided = distinct_partner_transfers(t, holder_map)
     append_rows(sided.select(*KEY, "block_time", "amount", "from_partner", "to_partner"), path, checkpoint)
 
 
+def large_transfer_alerts(spark: SparkSession, path: str) -> DataFrame:
+    """All alerts so far; none gives an empty table."""
+    return spark.read.schema(
+        "tx_id string, outer_instruction_index int, inner_instruction_index int, block_time timestamp, amount double, "
+        "from_partner string, to_partner string"
+    ).parquet(path)
+
+
 def alert_rate_changes(stream: DataFrame, path: str, checkpoint: str, start_date: dt.date = RATE_START_DATE) -> None:
     """Emit every valid rate-setting call once, with its APY."""
     use_rocksdb_state(stream.sparkSession)
@@ -172,7 +179,9 @@ def rate_change_alerts(spark: SparkSession, path: str) -> DataFrame:
     order, so a call that arrives late still lands in its place.  Rate
     changes are a few per month, so this ordered pass is small.
     """
-    a = spark.read.parquet(path)
+    a = spark.read.schema(
+        "tx_hash string, trace_address string, block_time timestamp, rate_per_second_ray double, ssr_apy double"
+    ).parquet(path)
     w = Window.orderBy("block_time", "rate_per_second_ray", "tx_hash", "trace_address")
     prev = F.lag("ssr_apy").over(w)
     return a.select(
@@ -182,12 +191,10 @@ def rate_change_alerts(spark: SparkSession, path: str) -> DataFrame:
 
 # -- volumes and supply -------------------------------------------------------
 
-def track_hourly_volume(stream: DataFrame, log: str, checkpoint: str, horizon: str | None = None) -> None:
+def track_hourly_volume(stream: DataFrame, log: str, checkpoint: str) -> None:
     """Maintain per token and UTC hour: transfers, volume, mints, burns."""
     use_rocksdb_state(stream.sparkSession)
-    t = distinct_by_key(
-        stream.select(*KEY, "block_time", "token_symbol", "from_owner", "to_owner", "amount"), KEY, "block_time", horizon
-    )
+    t = stream.select(*KEY, "block_time", "token_symbol", "from_owner", "to_owner", "amount").dropDuplicates(KEY)
     agg = t.groupBy("token_symbol", F.date_trunc("hour", "block_time").alias("hour")).agg(
         F.count(F.lit(1)).alias("transfers"),
         F.sum("amount").alias("volume"),

@@ -91,20 +91,3 @@ def read_update_log(spark: SparkSession, path: str, key: list[str], schema: str
     df = spark.read.parquet(path)
     w = Window.partitionBy(*key).orderBy(F.desc(BATCH_COLUMN))
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn", BATCH_COLUMN)
-
-
-def distinct_by_key(stream: DataFrame, key: list[str], event_time: str | None = None, horizon: str | None = None) -> DataFrame:
-    """Each key once across the whole stream.
-
-    Without ``horizon`` every key ever seen stays in the state store, so a
-    row is never dropped however late it lands.  With a ``horizon`` such as
-    ``"7 days"`` the state only keeps keys whose ``event_time`` is within
-    that distance of the latest event time seen (a watermark): the state is
-    bounded, and rows later than the horizon are dropped as late.  Choose it
-    from the lateness the data actually shows (see the late-arrival report).
-    """
-    if horizon is None:
-        return stream.dropDuplicates(key)
-    if event_time is None:
-        raise ValueError("a horizon needs the event-time column")
-    return stream.withWatermark(event_time, horizon).dropDuplicatesWithinWatermark(key)
