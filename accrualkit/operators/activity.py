@@ -170,8 +170,10 @@ def duplicate_transfer_report(transfers: DataFrame) -> DataFrame:
     # up to a hash collision.  Numeric aggregates keep this a hash
     # aggregation with a map-side combine, so even a transfer repeated in a
     # third of all rows is reduced on every executor before the shuffle.
-    fp64 = F.xxhash64(*[F.col(c) for c in cols])
-    fp32 = F.hash(*[F.col(c) for c in cols])
+    # Hashes skip NULL, so which columns are NULL is hashed as well.
+    values = [F.col(c) for c in cols] + [F.col(c).isNull() for c in cols]
+    fp64 = F.xxhash64(*values)
+    fp32 = F.hash(*values)
     g = transfers.groupBy(*KEY).agg(
         F.count(F.lit(1)).alias("copies"),
         F.min(fp64).alias("_lo64"),
@@ -182,8 +184,3 @@ def duplicate_transfer_report(transfers: DataFrame) -> DataFrame:
     )
     same = (F.col("_lo64") == F.col("_hi64")) & (F.col("_lo32") == F.col("_hi32"))
     return g.filter(F.col("copies") > 1).select(*KEY, "copies", same.alias("identical"), "block_time")
-
-
-def legs_of_distinct(transfers: DataFrame, token: str = TOKEN) -> DataFrame:
-    """Legs (address, side, amount, ...) of the token's distinct transfers."""
-    return transfer_legs(distinct_transfers(transfer_scan(transfers, token)))

@@ -204,8 +204,8 @@ def token_account_directory(transfers: DataFrame, snapshots: DataFrame) -> DataF
 def late_arrival_report(transfers: DataFrame, chunk_rows: int = 1_000_000) -> DataFrame:
     """How late rows land relative to their block time, per block day.
 
-    Arrival order is the order of rows in the landed files (file name, then
-    row position).  A row's lateness is how far its block_time lies behind
+    Arrival order is the order of rows in the landed files (time of writing,
+    file name, then row position).  A row's lateness is how far its block_time lies behind
     the latest block_time of any row that landed before it.  The running
     maximum is a parallel prefix scan: a maximum per chunk of ``chunk_rows``
     consecutive rows, a prefix over the (few) chunk maxima, and a running
@@ -217,7 +217,7 @@ def late_arrival_report(transfers: DataFrame, chunk_rows: int = 1_000_000) -> Da
     rows = transfers.select(
         "block_time",
         "block_date",
-        F.col("_metadata.file_path").alias("_file"),
+        F.struct("_metadata.file_modification_time", "_metadata.file_path").alias("_file"),
         F.col("_metadata.row_index").alias("_row"),
     ).withColumn("_chunk", F.floor(F.col("_row") / F.lit(chunk_rows)))
     ts = F.unix_seconds("block_time")

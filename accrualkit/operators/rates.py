@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from accrualkit.config import (
+    RATE_START_DATE,
     CALL_MIN_BYTES,
     KEY_OFFSET,
     RATE_CONTRACT_HEX,
@@ -164,7 +165,7 @@ def rate_annualize(changes: DataFrame) -> DataFrame:
     )
 
 
-def rate_history(changes: DataFrame, start_date: dt.date) -> DataFrame:
+def rate_history(changes: DataFrame, start_date: dt.date = RATE_START_DATE) -> DataFrame:
     """One row per UTC day with a rate change: the day's final rate and its APY.
 
     Columns: effective_date, rate_per_second_ray, ssr_apy.  Days without a

@@ -25,13 +25,10 @@ def owner_daily_balance(
 
     Columns: day, address, balance, accounts.
     """
-    # One shuffle by (day, address) serves both the removal of copies and the
-    # sum per owner: a hash partitioning on those two columns satisfies the
-    # grouping by (day, address, token_account, balance) as well.  Copies are
-    # rare and an owner has few accounts, so a map-side combine would save
-    # little and a second shuffle would move the whole table again.
+    # Copies are removed under the whole row as key and sums are combined before
+    # their shuffle, so an owner with very many accounts is no hot key.
     scan = snapshot_scan(snapshots, token, first_day, last_day).select("day", "address", "token_account", "balance")
-    snaps = distinct_snapshots(scan.repartition("day", "address"))
+    snaps = distinct_snapshots(scan)
     return snaps.groupBy("day", "address").agg(
         F.sum("balance").alias("balance"), F.count(F.lit(1)).alias("accounts")
     )

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from accrualkit.config import HOURS_PER_WEEK, HOURS_PER_YEAR, SECONDS_PER_WEEK, SECONDS_PER_YEAR, TRANSFER_KEY
-from accrualkit.functions.timeutil import WEEK, ceil_hour, ts_lit, week_start
+from accrualkit.functions.timeutil import HOUR, WEEK, ceil_hour, ts_lit, week_start
 
 KEY = list(TRANSFER_KEY)
 
@@ -97,7 +97,9 @@ def sampled_weekly(
     end = start + weeks * WEEK
     rate = hourly_rate_suffix(hourly_rate)
     c = ceil_hour(F.col("block_time"))
-    bucketed = flows.select("holder", "delta", c.alias("hr")).filter(F.col("hr") < ts_lit(end))
+    # A flow after the last sample changes none, but its holder has rows all the same.
+    last = ts_lit(end - HOUR)
+    bucketed = flows.select("holder", F.when(c <= last, F.col("delta")).otherwise(0.0).alias("delta"), F.least(c, last).alias("hr"))
     j = bucketed.join(F.broadcast(rate.select("hr", "week_start", "s_from")), "hr")
     week_end_s = F.unix_seconds(F.col("week_start").cast("timestamp")) + F.lit(SECONDS_PER_WEEK)
     hours_from = (week_end_s - F.unix_seconds("hr")) / F.lit(3600.0)

@@ -65,8 +65,8 @@ def append_new_transfers(batch: DataFrame, table: str, quarantine: str) -> None:
     """Validate ``batch`` and append the transfers ``table`` does not hold yet.
 
     Valid rows are reduced to one per transfer key and anti-joined against
-    the table on the key plus ``block_month`` (so only the months in the
-    batch are read); invalid rows go to ``quarantine`` with their reason.
+    the table on the key plus ``block_month``, of which only the months in
+    the batch are read; invalid rows go to ``quarantine`` with their reason.
     Replaying a batch that was already appended adds nothing, which makes
     the load idempotent and safe to rerun after a failure.
     """
@@ -77,12 +77,15 @@ def append_new_transfers(batch: DataFrame, table: str, quarantine: str) -> None:
     valid = checked.filter(F.col("reject_reason").isNull()).select(*TRANSFER_COLUMNS).distinct()
     bad = checked.filter(F.col("reject_reason").isNotNull()).distinct()
     if has_data(spark, table):
+        # A valid row's month follows from its time, so there are few of them.
+        months = [r[0] for r in valid.select("block_month").distinct().collect()]
         existing = spark.read.schema(TOKEN_TRANSFERS_SCHEMA).parquet(table).select("block_month", *KEY)
+        existing = existing.filter(F.col("block_month").isin(months))
         valid = valid.join(existing, _key_match(valid, existing), "left_anti")
     if has_data(spark, quarantine):
         q_old = spark.read.parquet(quarantine).select("block_month", *KEY)
         bad = bad.join(q_old, _key_match(bad, q_old), "left_anti")
-    valid.write.mode("append").partitionBy("block_month").parquet(table)
+    valid.hint("rebalance", "block_month").write.mode("append").partitionBy("block_month").parquet(table)
     bad.write.mode("append").parquet(quarantine)
 
 
@@ -114,6 +117,7 @@ def upsert_snapshots(batch: DataFrame, table: str, quarantine: str, seq: int | N
         rows.filter(ok)
         .distinct()
         .withColumn(LOAD_COLUMN, F.lit(seq))
+        .hint("rebalance", "day")
         .write.mode("append")
         .partitionBy("day")
         .parquet(table)
@@ -159,7 +163,9 @@ class HourlyBalanceStore:
     ``opening_day`` and adds the signed flows of distinct transfers at or
     before each hour start.  Each call to :meth:`extend` appends whole days
     in one job, continuing from the last stored hour's balances, so a stop
-    between calls loses nothing and a restart resumes at the next day.  A
+    between calls loses nothing and a restart resumes at the next day.  If
+    transfers of stored days have landed since, it restarts at the first of
+    these days, so the table never depends on when rows landed.  A
     rerun from a day appends newer versions of that day and the days after
     it, which replace the older ones on read.
     """
@@ -215,6 +221,21 @@ class HourlyBalanceStore:
             return None
         return self._raw().agg(F.max("day")).first()[0]
 
+    def _flows_by_day(self, first: dt.date, last: dt.date) -> DataFrame:
+        """Number of partner flows of each day."""
+        start, end = (dt.datetime(d.year, d.month, d.day) for d in (first, last + DAY))
+        flows = ledger.signed_flows(self.holder_map, self.transfers, start, end, self.token)
+        return flows.groupBy(F.to_date("block_time").alias("day")).agg(F.count(F.lit(1)).alias("flows"))
+
+    def first_changed_day(self, last: dt.date) -> dt.date | None:
+        """The first stored day with other partner flows than when it was stored."""
+        if not has_data(self.spark, f"{self.path}_flows"):
+            return None
+        counted = newest_version(self.spark.read.parquet(f"{self.path}_flows"), ["day"])
+        now = self._flows_by_day(self.first_day, last).select("day", F.col("flows").alias("now"))
+        both = now.join(counted, "day", "left").filter(F.col("now") != F.coalesce("flows", F.lit(0)))
+        return both.agg(F.min("day")).first()[0]
+
     def extend(self, through_day: dt.date, days: int | None = None, from_day: dt.date | None = None) -> int:
         """Append days after the last stored day (or from ``from_day``) through
         ``through_day``, at most ``days`` of them.  Returns the days written.
@@ -224,6 +245,8 @@ class HourlyBalanceStore:
         """
         through_day = as_date(through_day)
         last = self.last_day()
+        if from_day is None and last is not None:
+            from_day = self.first_changed_day(last)
         start_day = as_date(from_day) if from_day is not None else (last + DAY if last else self.first_day)
         if start_day < self.first_day:
             start_day = self.first_day
@@ -231,6 +254,8 @@ class HourlyBalanceStore:
             # Later days were built on the balances being replaced: redo them too.
             through_day = last
         stop_day = through_day if days is None else min(through_day, start_day + dt.timedelta(days=days - 1))
+        if from_day is not None and last is not None:
+            stop_day = max(stop_day, last)
         if stop_day < start_day:
             return 0
         start = dt.datetime(start_day.year, start_day.month, start_day.day)
@@ -261,10 +286,14 @@ class HourlyBalanceStore:
                 F.lit(seq).alias(LOAD_COLUMN),
                 F.to_date("hr").alias("day"),
             )
+            .hint("rebalance", "day")
             .write.mode("append")
             .partitionBy("day")
             .parquet(self.path)
         )
+        # Written last: a stop before it makes the next run repeat these days.
+        counted = self._flows_by_day(start_day, stop_day).withColumn(LOAD_COLUMN, F.lit(seq))
+        counted.write.mode("append").parquet(f"{self.path}_flows")
         return (stop_day - start_day).days + 1
 
 

@@ -36,6 +36,7 @@ from accrualkit.session import ensure_utc, new_output_dir, shared_dir
 from accrualkit.sources.scans import transfer_scan
 from accrualkit.sources.tables import SCHEMAS, LedgerTables, load_tables
 from accrualkit.streaming import jobs
+from accrualkit.plans.tables_io import is_folder
 from accrualkit.streaming.sinks import landing_stream
 
 # Audit moments of the back-test: the Monday after its last complete week,
@@ -360,7 +361,7 @@ def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
 # -- holdings -----------------------------------------------------------------
 
 def owner_daily_balance(spark: SparkSession, root: str) -> DataFrame:
-    return supply.owner_daily_balance(_tables(spark, root).snapshots).orderBy("day", "address")
+    return supply.owner_daily_balance(_tables(spark, root).snapshots)
 
 
 def top_holders_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -446,6 +447,10 @@ def hourly_balance_store(spark: SparkSession, root: str) -> DataFrame:
 # -- streaming jobs -----------------------------------------------------------
 
 def _stream(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """The table's files as a stream, whether it is a folder of files or a single one."""
+    path = f"{root}/{table}.parquet"
+    if is_folder(spark, path):
+        return landing_stream(spark, path, SCHEMAS[table])
     return landing_stream(spark, root, SCHEMAS[table], file_glob=f"{table}.parquet")
 
 
@@ -484,7 +489,7 @@ def large_transfer_alert_stream(spark: SparkSession, root: str) -> DataFrame:
     out = new_output_dir(spark, "large_transfer_alert_stream")
     stream = _stream(spark, root, "token_transfers")
     jobs.alert_large_transfers(stream, _partners(t), LARGE_TRANSFER, f"{out}/alerts", f"{out}/_checkpoint")
-    return spark.read.parquet(f"{out}/alerts").orderBy("block_time", "tx_id")
+    return jobs.large_transfer_alerts(spark, f"{out}/alerts").orderBy("block_time", "tx_id")
 
 
 def hourly_volume_stream(spark: SparkSession, root: str) -> DataFrame:

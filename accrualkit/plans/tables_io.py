@@ -26,8 +26,26 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def has_data(spark: SparkSession, path: str) -> bool:
-    """Whether a committed Parquet table exists at ``path``."""
-    return path_exists(spark, path) and path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+    """Whether ``path`` holds any committed Parquet file.
+
+    Files of unfinished writes lie in folders that start with an underscore.  No
+    marker file is needed, as clusters can be set up to write none.
+    """
+    if not path_exists(spark, path):
+        return False
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(p, True)
+    while files.hasNext():
+        found = files.next().getPath().toString()
+        if found.endswith(".parquet") and "/_temporary/" not in found:
+            return True
+    return False
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder on its file system."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory())
 
 
 def load_sequence() -> int:

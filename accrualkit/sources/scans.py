@@ -81,7 +81,8 @@ def snapshot_scan(
     last_day: dt.date | None = None,
 ) -> DataFrame:
     """Snapshot rows of one token on days ``first_day..last_day`` (inclusive)."""
-    cond: Column = F.lit(True)
+    # Stated here, so that scans with and without a later join on the day are one.
+    cond: Column = F.col("day").isNotNull()
     if token is not None:
         cond = cond & (F.col("token_symbol") == F.lit(token))
     if first_day is not None:
