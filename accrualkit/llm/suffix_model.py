@@ -29,7 +29,7 @@ from dataclasses import dataclass, field
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from accrualkit.llm.texts import SPACED_WORD, lower_ascii, map_texts, stored
@@ -72,8 +72,11 @@ def vocabulary(docs: DataFrame, text: str = "text") -> DataFrame:
     return parts.groupBy("word").agg(F.sum("times").alias("times"))
 
 
-def letter_counts(words: DataFrame, depth: int) -> DataFrame:
-    """(context, next, times) for contexts of 0 to ``depth`` letters; a space starts and ends a word."""
+def letter_counts(words: DataFrame, depth: int, least: float) -> DataFrame:
+    """(context, next, times, total) for contexts of 0 to ``depth`` letters that occur ``least`` times.
+
+    A space starts and ends a word. ``total`` is how often the context occurs.
+    """
 
     def letters(batch: pa.RecordBatch) -> Iterator[dict]:
         for word, times in zip(*(batch.column(i).to_pylist() for i in range(2)), strict=True):
@@ -94,23 +97,20 @@ def letter_counts(words: DataFrame, depth: int) -> DataFrame:
         .select(F.expr("substring(context, `from`)").alias("context"), "next", "times")
         .groupBy("context", "next")
         .agg(F.sum("times").alias("times"))
+        .withColumn("total", F.sum("times").over(Window.partitionBy("context")))
+        .where(F.col("total") >= least)
     )
 
 
-def retained(letters: DataFrame, gain: float) -> DataFrame:
+def retained(letters: DataFrame, everything: int, gain: float) -> DataFrame:
     """Rows of the contexts that differ enough from the next shorter one; the empty one stays."""
-    sums = stored(letters.groupBy("context").agg(F.sum("times").alias("total")), "contexts")
-    everything = sums.where("context = ''").select(F.col("total").alias("all"))
-    likely = sums.crossJoin(F.broadcast(everything)).where(F.col("total") >= gain / math.log(CODE_POINTS) * F.col("all"))
-    rows = letters.join(likely, "context").withColumn("shorter", F.expr("substring(context, 2)"))
-    above = letters.join(sums, "context").select(
-        F.col("context").alias("shorter"), "next", (F.col("times") / F.col("total")).alias("expected")
-    )
-    seen = F.col("times") / F.col("total")
+    share = F.col("times") / F.col("total")
+    rows = letters.select("context", F.expr("substring(context, 2)").alias("shorter"), "next", "times", share.alias("seen"))
+    above = letters.select(F.col("context").alias("shorter"), "next", share.alias("expected"))
     kept = (
         rows.join(above, ["shorter", "next"])
         .groupBy("context")
-        .agg((F.sum(F.col("times") * F.log(seen / F.col("expected"))) / F.first("all")).alias("gained"))
+        .agg((F.sum(F.col("times") * F.log(F.col("seen") / F.col("expected"))) / everything).alias("gained"))
         .where((F.col("gained") >= gain) | (F.col("context") == ""))
     )
     return letters.join(kept.select("context"), "context")
@@ -178,8 +178,8 @@ def suffix_tree_scores(
     training: Column,
     id: str = "doc_id",
     text: str = "text",
-    depth: int = 8,
-    gain: float = 1e-6,
+    depth: int = 5,
+    gain: float = 1e-5,
 ) -> DataFrame:
     """Scores every row with what the rows where ``training`` is true teach.
 
@@ -187,10 +187,13 @@ def suffix_tree_scores(
     base_score (log10 by add-one unigrams) and score (log10 by the suffix tree).
     """
     words = stored(vocabulary(docs.where(training), text), "vocabulary")
-    total, distinct = words.agg(F.coalesce(F.sum("times"), F.lit(0)), F.count("*")).first()
+    spelled = F.col("times") * F.when(F.col("word") == END, 1).otherwise(F.length("word") + 1)
+    sums = words.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("times", spelled)), F.count("*")).first()
+    total, letters_read, distinct = sums
     frequent = {r.word: r.times for r in words.where(F.col("times") * FREQUENT >= total).collect()}
-    letters = stored(letter_counts(words, depth), "letters")
-    tree = SuffixTree.build([tuple(r) for r in retained(letters, gain).select("context", "next", "times").collect()], depth)
+    # The divergence of two distributions over code points is at most the logarithm of their number.
+    letters = stored(letter_counts(words, depth, gain / math.log(CODE_POINTS) * letters_read), "letters")
+    tree = SuffixTree.build([tuple(r) for r in retained(letters, max(letters_read, 1), gain).select("context", "next", "times").collect()], depth)
     logs = {w: math.log10(n + 1) for w, n in frequent.items()}
     all_words = total + max(distinct, 1)
 
