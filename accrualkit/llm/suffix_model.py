@@ -1,23 +1,20 @@
 """Language-model scores of texts by a probabilistic suffix tree.
 
-A text is a sequence of words and an end. The tree predicts the next letter of a word, or its end,
-from the letters before it, up to ``depth`` of them. A longer context is retained only if its
-letters are distributed differently from those of the next shorter one: its share of all letters
-times the divergence of both must reach ``gain``. As shares of one depth add up to 1, that also
-bounds the tree's size, whatever the input's. Distributions are smoothed with those of the shorter
-contexts, down to an even one over all code points. Every letter is scored in the state of the
-longest retained suffix before it.
-
-A word's probability is its share of the training texts, smoothed with that of its spelling: the tree
-takes over to the extent that the training texts kept bringing new words.
-
-Letters are counted from the table of distinct words with their frequencies, which is gathered from
-all training texts. The same table gives a plain unigram score to compare with: frequent words, of
-which there can only be ``FREQUENT``, are looked up in the tasks; the others are joined by hash, and
-as none of them is frequent, no join key is hot.
+A text is a sequence of words and an end. The tree predicts the next word from up to ``depth`` words
+before it. A context is retained only if the words after it are distributed differently from those
+after the next shorter context: the divergence of both, over all times that the context occurs, must
+reach ``gain``. Distributions are smoothed with those of the shorter contexts, down to the shares of
+single words, in which all words that the training texts lack count as one. Every word is scored in
+the state of the longest retained context before it.
+
+1. The vocabulary, with every word of the training texts and its frequency, is written as a table.
+2. One pass for each length counts the word runs whose parts are frequent. Those with at least the
+   FREQUENT-th part of all words, of which there can only be FREQUENT, make the tree's next level.
+3. Texts are scored in tasks that hold the tree and the frequent words. The other words are joined
+   with the vocabulary by hash; as none of them is frequent, no join key is hot.
 
 Defined results: null and empty texts are just an end; repeated rows are scored alike; without
-training texts the scores are those of even distributions.
+training texts nothing is known and every score is 0.
 """
 
 from __future__ import annotations
@@ -25,149 +22,149 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from itertools import repeat
 
+import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from accrualkit.llm.texts import SPACED_WORD, lower_ascii, map_texts, stored
+from accrualkit.llm.texts import map_texts, stored
 
 #: The end of a text as a word; words hold no white space.
-END = "\n"
-#: Words with at least the FREQUENT-th part of all tokens are looked up in the tasks.
-FREQUENT = 1 << 17
-CODE_POINTS = 0x110000
-#: Distinct entries that a task counts before it passes them on.
+END = b"\n"
+BITS = 20
+FREQUENT = 1 << BITS
+#: Taken off each count and given to the shorter context.
+DISCOUNT = 0.75
+#: Entries that a task counts before it passes them on.
 HELD = 1 << 19
 
 
-def counted(batches: Iterator[pa.RecordBatch], entries: Callable[[pa.RecordBatch], Iterator], names: list[str]) -> Iterator:
-    """Sums of (keys..., count) entries, passed on whenever many are held."""
-    held: Counter = Counter()
-
-    def out() -> Iterator[pa.RecordBatch]:
-        if held:
-            keys = list(zip(*held, strict=True)) if len(names) > 2 else [list(held)]
-            yield pa.RecordBatch.from_arrays([*(pa.array(k, pa.string()) for k in keys), pa.array(held.values(), pa.int64())], names)
-            held.clear()
-
-    for batch in batches:
-        for part in entries(batch):
-            held.update(part)
-            if len(held) > HELD:
-                yield from out()
-    yield from out()
+def words_of(text: str | None) -> list[bytes]:
+    """The text's words in UTF-8, A-Z in lower case, and its end. Bytes are only split at ASCII white space."""
+    return [*(text or "").encode().lower().split(), END]
 
 
 def vocabulary(docs: DataFrame, text: str = "text") -> DataFrame:
     """(word, times) over all texts; the end of a text counts as a word."""
 
-    def words(batch: pa.RecordBatch) -> Iterator[list[str]]:
-        for t in batch.column(0).to_pylist():
-            yield [*SPACED_WORD.findall(lower_ascii(t or "")), END]
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: Counter = Counter()
 
-    parts = docs.select(text).mapInArrow(lambda b: counted(b, words, ["word", "times"]), "word string, times long")
-    return parts.groupBy("word").agg(F.sum("times").alias("times"))
+        def out() -> pa.RecordBatch:
+            made = pa.RecordBatch.from_arrays([pa.array(held, pa.binary()), pa.array(held.values(), pa.int64())], ["word", "times"])
+            held.clear()
+            return made
 
+        for batch in batches:
+            for t in batch.column(0):
+                held.update(words_of(t.as_py()))
+                if len(held) > HELD:
+                    yield out()
+        yield out()
 
-def letter_counts(words: DataFrame, depth: int, least: float) -> DataFrame:
-    """(context, next, times, total) for contexts of 0 to ``depth`` letters that occur ``least`` times.
+    return docs.select(text).mapInArrow(count, "word binary, times long").groupBy("word").agg(F.sum("times").alias("times"))
 
-    A space starts and ends a word. ``total`` is how often the context occurs.
-    """
 
-    def letters(batch: pa.RecordBatch) -> Iterator[dict]:
-        for word, times in zip(*(batch.column(i).to_pylist() for i in range(2)), strict=True):
-            whole = f" {word} " if word != END else f" {END}"
-            found: dict[tuple[str, str], int] = {}
-            for i in range(1, len(whole)):
-                key = (whole[max(0, i - depth) : i], whole[i])
-                found[key] = found.get(key, 0) + times
-            yield found
-
-    longest = words.select("word", "times").mapInArrow(
-        lambda b: counted(b, letters, ["context", "next", "times"]), "context string, next string, times long"
-    )
-    longest = longest.groupBy("context", "next").agg(F.sum("times").alias("times"))
-    cut = F.sequence(F.lit(1), F.length("context") + 1)
-    return (
-        longest.withColumn("from", F.explode(cut))
-        .select(F.expr("substring(context, `from`)").alias("context"), "next", "times")
-        .groupBy("context", "next")
-        .agg(F.sum("times").alias("times"))
-        .withColumn("total", F.sum("times").over(Window.partitionBy("context")))
-        .where(F.col("total") >= least)
-    )
+@dataclass
+class Level:
+    """Frequent word runs of one length. Place 0 stands for all others.
+
+    A run's key is the place of the run without its last word, one level up, and the last word's place.
+    """
 
+    keys: np.ndarray
+    times: np.ndarray
+    shorter: np.ndarray  # place of the run without its first word, one level up
+    score: np.ndarray  # log10 of the last word's probability after the others
+    more: np.ndarray  # by how much that exceeds what the shorter context and ``left`` give
+    left: np.ndarray  # log10 of what a context leaves to the shorter one
 
-def retained(letters: DataFrame, everything: int, gain: float) -> DataFrame:
-    """Rows of the contexts that differ enough from the next shorter one; the empty one stays."""
-    share = F.col("times") / F.col("total")
-    rows = letters.select("context", F.expr("substring(context, 2)").alias("shorter"), "next", "times", share.alias("seen"))
-    above = letters.select(F.col("context").alias("shorter"), "next", share.alias("expected"))
-    kept = (
-        rows.join(above, ["shorter", "next"])
-        .groupBy("context")
-        .agg((F.sum(F.col("times") * F.log(F.col("seen") / F.col("expected"))) / everything).alias("gained"))
-        .where((F.col("gained") >= gain) | (F.col("context") == ""))
-    )
-    return letters.join(kept.select("context"), "context")
+    def place(self, keys: np.ndarray) -> np.ndarray:
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[at] == keys, at, 0)
 
 
-@dataclass
 class SuffixTree:
-    """Smoothed distributions of the retained contexts; words are remembered with their scores."""
-
-    depth: int
-    states: dict[str, tuple[dict[str, float], float, str | None]] = field(default_factory=dict)
-    known: dict[str, float] = field(default_factory=dict)
-
-    @classmethod
-    def build(cls, rows: Sequence[tuple[str, str, int]], depth: int) -> SuffixTree:
-        """From (context, next, times) of the retained contexts."""
-        tree = cls(depth)
-        times: dict[str, dict[str, int]] = {}
-        for context, letter, n in rows:
-            times.setdefault(context, {})[letter] = n
-        for context in sorted(times, key=len):
-            own = times[context]
-            shorter = next((context[i:] for i in range(1, len(context) + 1) if context[i:] in times), None)
-            whole = sum(own.values()) + len(own)
-            rest = len(own) / whole
-            chances = {x: n / whole + rest * tree.chance(shorter, x) for x, n in own.items()}
-            tree.states[context] = (chances, rest, shorter)
-        return tree
-
-    def chance(self, context: str | None, letter: str) -> float:
-        """The smoothed probability of a letter in a retained context."""
-        scale = 1.0
-        while context is not None and context in self.states:
-            chances, rest, shorter = self.states[context]
-            if letter in chances:
-                return scale * chances[letter]
-            scale *= rest
-            context = shorter
-        return scale / CODE_POINTS
-
-    def word_score(self, word: str) -> float:
-        """log10 of a word's probability, its end included."""
-        known = self.known.get(word)
-        if known is None:
-            whole, known = (f" {word} " if word != END else f" {END}"), 0.0
-            for i in range(1, len(whole)):
-                start = max(0, i - self.depth)
-                while start < i and whole[start:i] not in self.states:
-                    start += 1
-                known += math.log10(self.chance(whole[start:i], whole[i]))
-            if len(self.known) > HELD:
-                self.known.clear()
-            self.known[word] = known
-        return known
-
-
-def word_hash(word: str) -> int:
+    """Starts as single words; each call of ``grow`` adds contexts that are a word longer."""
+
+    def __init__(self, frequent: dict[bytes, int], total: int, distinct: int) -> None:
+        self.words = {w: i for i, w in enumerate(frequent, 1)}
+        times = np.array([0, *frequent.values()], np.int64)
+        none = np.zeros(len(times))
+        chances = np.log10((times + 1) / (total + distinct + 1))
+        self.levels = [Level(np.arange(len(times)), times, none.astype(np.int64), chances, none, none)]
+
+    def places(self, words: list[bytes]) -> list[np.ndarray]:
+        """For each level, the places of the runs that end at each word; an end comes before the first."""
+        found = [np.fromiter(map(self.words.get, [END, *words], repeat(0)), np.int64, len(words) + 1)]
+        for level in self.levels[1:]:
+            found.append(np.r_[0, level.place(self.longer(found))])
+        return found
+
+    @staticmethod
+    def longer(found: list[np.ndarray]) -> np.ndarray:
+        """Keys of the runs a word longer than the longest found; 0 if a part of one isn't frequent."""
+        before, after = found[-1][:-1], found[-1][1:]
+        return np.where((before > 0) & (after > 0), before << BITS | found[0][1:], 0)
+
+    def grow(self, keys: np.ndarray, times: np.ndarray, gain: float) -> None:
+        """Add a level from the counts of its frequent runs, retaining contexts that differ by ``gain``."""
+        above = self.levels[-1]
+        order = np.argsort(keys)
+        keys, times = keys[order], times[order]
+        context, word = keys >> BITS, keys & (FREQUENT - 1)
+        shorter = word if len(self.levels) == 1 else above.place(above.shorter[context] << BITS | word)
+        per_context = lambda values: np.bincount(context, values, len(above.times))
+        seen = (times - DISCOUNT) / above.times[context]
+        left = np.log10(1 - per_context(seen))
+        expected = above.score[shorter]
+        score = np.log10(seen + 10 ** (left[context] + expected))
+        gained = per_context(times * (score - expected)) + (above.times - per_context(times)) * left
+        retained = gained >= gain
+        above.left = np.where(retained, left, 0.0)
+        score = np.where(retained[context], score, expected)
+        start = lambda values: np.concatenate([np.zeros(1, values.dtype), values])
+        more = score - expected - above.left[context]
+        self.levels.append(Level(start(keys), start(times), start(shorter), start(score), start(more), np.zeros(len(keys) + 1)))
+
+    def context_score(self, found: list[np.ndarray]) -> float:
+        """What the contexts of a text's words add to the log10 probability of the single words."""
+        return float(sum(
+            above.left[before[:-1]].sum() + level.more[at[1:]].sum()
+            for above, level, before, at in zip(self.levels, self.levels[1:], found, found[1:])
+        ))
+
+
+def longer_runs(docs: DataFrame, text: str, tree: SuffixTree) -> DataFrame:
+    """(run, times) of the word runs a word longer than the tree's longest, by their keys."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
+
+        def out() -> pa.RecordBatch:
+            keys, times = np.unique(np.concatenate([np.zeros(0, np.int64), *held]), return_counts=True)
+            held.clear()
+            return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(times.astype(np.int64))], ["run", "times"])
+
+        size = 0
+        for batch in batches:
+            for t in batch.column(0):
+                keys = tree.longer(tree.places(words_of(t.as_py())))
+                held.append(keys[keys > 0])
+                size += len(held[-1])
+                if size > 4 * HELD:
+                    yield out()
+                    size = 0
+        yield out()
+
+    return docs.select(text).mapInArrow(count, "run long, times long").groupBy("run").agg(F.sum("times").alias("times"))
+
+
+def word_hash(word: bytes) -> int:
     """A word's signed 64-bit hash."""
     value = xxhash.xxh3_64_intdigest(word)
     return value - (1 << 64) if value >> 63 else value
@@ -178,40 +175,37 @@ def suffix_tree_scores(
     training: Column,
     id: str = "doc_id",
     text: str = "text",
-    depth: int = 5,
-    gain: float = 1e-5,
+    depth: int = 2,
+    gain: float = 3.0,
 ) -> DataFrame:
     """Scores every row with what the rows where ``training`` is true teach.
 
     Columns: doc_id, n_tokens, n_known (tokens that occur in training texts), train_tokens,
     base_score (log10 by add-one unigrams) and score (log10 by the suffix tree).
     """
-    words = stored(vocabulary(docs.where(training), text), "vocabulary")
-    spelled = F.col("times") * F.when(F.col("word") == END, 1).otherwise(F.length("word") + 1)
-    sums = words.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("times", spelled)), F.count("*")).first()
-    total, letters_read, distinct = sums
-    frequent = {r.word: r.times for r in words.where(F.col("times") * FREQUENT >= total).collect()}
-    # The divergence of two distributions over code points is at most the logarithm of their number.
-    letters = stored(letter_counts(words, depth, gain / math.log(CODE_POINTS) * letters_read), "letters")
-    tree = SuffixTree.build([tuple(r) for r in retained(letters, max(letters_read, 1), gain).select("context", "next", "times").collect()], depth)
-    logs = {w: math.log10(n + 1) for w, n in frequent.items()}
-    all_words = total + max(distinct, 1)
+    taught = docs.where(training)
+    words = stored(vocabulary(taught, text), "vocabulary")
+    total, distinct = words.agg(F.coalesce(F.sum("times"), F.lit(0)), F.count("*")).first()
+    often = F.col("times") * FREQUENT > total
+    tree = SuffixTree({bytes(r.word): r.times for r in words.where(often).toLocalIterator()}, total, distinct)
+    for _ in range(depth):
+        runs = longer_runs(taught, text, tree).where(often).toArrow()
+        tree.grow(runs["run"].to_numpy(), runs["times"].to_numpy(), gain)
 
     def make() -> Callable[[list[str]], Sequence[Sequence]]:
+        logs = np.log10(tree.levels[0].times + 1)
+
         def work(texts: list[str]) -> Sequence[Sequence]:
             out = []
             for t in texts:
-                tokens = Counter([*SPACED_WORD.findall(lower_ascii(t)), END])
-                common = [(w, n) for w, n in tokens.items() if w in logs]
-                rare = [(w, n) for w, n in tokens.items() if w not in logs]
-                score = math.fsum(
-                    n * math.log10((frequent[w] + max(distinct, 1) * 10 ** tree.word_score(w)) / all_words) for w, n in common
-                )
+                tokens = words_of(t)
+                found = tree.places(tokens)
+                own = found[0][1:]
+                rare = Counter(word_hash(tokens[i]) for i in np.flatnonzero(own == 0))
                 out.append((
-                    tokens.total(), sum(n for _, n in common), math.fsum(logs[w] * n for w, n in common), score,
-                    [word_hash(w) for w, _ in rare], [n for _, n in rare], [tree.word_score(w) for w, _ in rare],
+                    len(tokens), np.count_nonzero(own), logs[own].sum(), tree.context_score(found), list(rare), list(rare.values()),
                 ))
-            return list(zip(*out, strict=True)) or [[]] * 7
+            return list(zip(*out, strict=True)) or [[]] * 6
 
         return work
 
@@ -220,38 +214,29 @@ def suffix_tree_scores(
         ["doc_id"],
         "text",
         make,
-        "n_tokens long, n_common long, common double, score double, "
-        "rare array<long>, repeats array<int>, spelled array<float>",
+        "n_tokens long, n_common long, common double, context double, rare array<long>, repeats array<int>",
     )
     scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "scored")
-    hashed = words.where(F.col("times") * FREQUENT < total).mapInArrow(
+    hashed = words.where(~often).mapInArrow(
         lambda batches: (
             pa.RecordBatch.from_arrays([pa.array(map(word_hash, b.column(0).to_pylist()), pa.int64()), b.column(1)], ["hash", "times"])
             for b in batches
         ),
         "hash long, times long",
     )
-    # In logarithms where a word is unknown, as long words have chances too small for a double.
-    smoothed = F.when(
-        F.col("times").isNull(), F.col("spelled") + math.log10(max(distinct, 1) / all_words)
-    ).otherwise(F.log10((F.col("times") + max(distinct, 1) * F.pow(F.lit(10.0), "spelled")) / all_words))
     rare = (
-        scored.select("row", F.explode(F.arrays_zip("rare", "repeats", "spelled")).alias("r"))
-        .select("row", F.col("r.rare").alias("hash"), F.col("r.repeats").alias("n"), F.col("r.spelled").alias("spelled"))
-        .join(hashed, "hash", "left")
+        scored.select("row", F.explode(F.arrays_zip("rare", "repeats")).alias("r"))
+        .select("row", F.col("r.rare").alias("hash"), F.col("r.repeats").alias("n"))
+        .join(hashed, "hash")
         .groupBy("row")
-        .agg(
-            F.sum(F.when(F.col("times").isNotNull(), F.col("n"))).alias("n_rare"),
-            F.sum(F.col("n") * F.log10(F.col("times") + 1)).alias("sum_rare"),
-            F.sum(F.col("n") * smoothed).alias("score_rare"),
-        )
+        .agg(F.sum("n").alias("n_rare"), F.sum(F.col("n") * F.log10(F.col("times") + 1)).alias("rare"))
     )
-    none = math.log10(total + distinct + 1)
-    return scored.drop("rare", "repeats", "spelled").join(rare, "row", "left").select(
+    base = F.col("common") + F.coalesce(rare["rare"], F.lit(0.0)) - F.col("n_tokens") * math.log10(total + distinct + 1)
+    return scored.drop("rare", "repeats").join(rare, "row", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("n_common") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("common") + F.coalesce("sum_rare", F.lit(0.0)) - F.col("n_tokens") * none).alias("base_score"),
-        (F.col("score") + F.coalesce("score_rare", F.lit(0.0))).alias("score"),
+        base.alias("base_score"),
+        (base + F.col("context")).alias("score"),
     )

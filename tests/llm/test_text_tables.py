@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import pytest
+import numpy as np
 from pyspark.sql import functions as F
 
 from accrualkit.llm.decontamination import contamination
@@ -15,7 +16,7 @@ from accrualkit.llm.language import learn, page_languages
 from accrualkit.llm.near_duplicates import near_duplicates, one_of_each_group
 from accrualkit.llm.personal_data import personal_data
 from accrualkit.llm.quality import quality
-from accrualkit.llm.suffix_model import suffix_tree_scores
+from accrualkit.llm.suffix_model import SuffixTree, suffix_tree_scores, words_of
 
 SCHEMA = "doc_id long, text string, score string, text_hash string, words string, row string"
 
@@ -87,6 +88,35 @@ def test_suffix_tree_base_scores_are_exact(docs):
     assert all(r.score < 0 and r.train_tokens == total for r in found)
 
 
+def test_suffix_tree_contexts_help_on_held_out_texts(spark):
+    follows = {i: [(7 * i + k) % 50 for k in (1, 5)] for i in range(50)}
+
+    def chain(rng):
+        word, words = rng.randrange(50), []
+        for _ in range(40):
+            words.append(f"w{word}")
+            word = rng.choice(follows[word])
+        return " ".join(words)
+
+    rng = random.Random(4)
+    texts = spark.createDataFrame([(i, chain(rng)) for i in range(400)], "doc_id long, text string")
+    found = suffix_tree_scores(texts, F.col("doc_id") < 300).where("doc_id >= 300").agg(F.sum("score"), F.sum("base_score")).first()
+    assert found[0] / found[1] < 0.4  # two equally likely words follow each of fifty
+
+
+def test_suffix_tree_chances_add_up_to_one():
+    texts = [words_of(t) for t in ("a b a b c", "a b c", "b a b c d", "", "a b d")]
+    counts = Counter(w for t in texts for w in t)
+    tree = SuffixTree(dict(counts), counts.total(), len(counts))
+    for _ in range(2):
+        runs = Counter(k for t in texts for k in tree.longer(tree.places(t)).tolist() if k)
+        tree.grow(np.array(list(runs)), np.array(list(runs.values())), gain=0.0)
+    score = lambda words: tree.levels[0].score[(at := tree.places(words))[0][1:]].sum() + tree.context_score(at)
+    for before in ([], [b"a"], [b"a", b"b"], [b"b", b"a", b"b"], [b"new"]):
+        after = [10 ** (score([*before, w]) - score(before)) for w in [*counts, b"unknown"]]
+        assert math.isclose(sum(after), 1)
+
+
 def test_empty_tables_give_empty_results(docs):
     none = docs.limit(0)
     assert near_duplicates(none).count() == quality(none).count() == personal_data(none).count() == 0
