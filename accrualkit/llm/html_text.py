@@ -39,6 +39,9 @@ GROUPS = (
     "nav menu", "header", "footer", "aside", "form fieldset", "table tbody tr td th", "figure figcaption", "html body",
 )
 GROUP = {tag: i for i, tags in enumerate(GROUPS) for tag in tags.split()}
+#: Elements that stand for main text and for what is beside it.
+MAIN = frozenset("article main".split())
+BESIDE = frozenset("aside footer form header menu nav".split())
 #: Words in class, id and role that speak for and against main text.
 GOOD = frozenset("article body content entry main post story text".split())
 BAD = frozenset(
@@ -177,7 +180,7 @@ def features(page: Page) -> np.ndarray:
     for n in page.nodes:
         above = page.nodes[max(n.parent, 0)]
         good, bad = signs[n.parent + 1]
-        signs.append((good + (n.tag in ("article", "main")) + len(n.tokens & GOOD), bad + len(n.tokens & BAD)))
+        signs.append((good + (n.tag in MAIN) + len(n.tokens & GOOD), bad + (n.tag in BESIDE) + len(n.tokens & BAD)))
         rows.append((
             GROUP.get(n.tag, -1), n.depth, np.log1p(n.letters), n.letters / (n.inner + 1), n.linked / max(1, n.letters),
             n.stops / max(1, n.letters), len(n.tokens & GOOD), len(n.tokens & BAD), n.children, above.children,
@@ -249,8 +252,9 @@ def compose(rng: np.random.Generator) -> tuple[str, set[str]]:
 
     def aside() -> str:
         name = pick(sorted(BAD))
-        tag = pick(["div", "div", "aside", "section", "p"])
         inner = pick([lambda: words(3, 30) + ".", lambda: f"<a href=#>{words(1, 4)}</a> " * 3, lambda: f"<p>{words(5, 40)}.</p>"])()
+        # A paragraph would end where the inner one starts, which would then lie outside.
+        tag = pick(["div", "div", "aside", "section", "div" if inner.startswith("<p>") else "p"])
         return f'<{tag} class="{name}">{inner}</{tag}>'
 
     def menu() -> str:
