@@ -7,11 +7,15 @@ reach ``gain``. Distributions are smoothed with those of the shorter contexts, d
 single words, in which all words that the training texts lack count as one. Every word is scored in
 the state of the longest retained context before it.
 
+A text's score is a sum over its word runs: each run adds by how much it is likelier than the shorter
+context says, and what it leaves to the shorter one as the context of the next word. So the tree is
+a table of such weights by run, as large as the training texts make it.
+
 1. The vocabulary, with every word of the training texts and its frequency, is written as a table.
-2. One pass for each length counts the word runs whose parts are frequent. Those with at least the
-   FREQUENT-th part of all words, of which there can only be FREQUENT, make the tree's next level.
-3. Texts are scored in tasks that hold the tree and the frequent words. The other words are joined
-   with the vocabulary by hash; as none of them is frequent, no join key is hot.
+2. For each length, all word runs are counted, compared with the runs a word shorter, and written.
+3. Texts are scored in tasks that hold the weights of frequent runs, those with at least a
+   FREQUENT-th part of all words. All other runs of the texts are joined with the tree by hash; as
+   none of them is frequent, no join key is hot. Where a run is looked up doesn't change its weight.
 
 Defined results: null and empty texts are just an end; repeated rows are scored alike; without
 training texts nothing is known and every score is 0.
@@ -22,8 +26,6 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -35,8 +37,7 @@ from accrualkit.llm.texts import map_texts, stored
 
 #: The end of a text as a word; words hold no white space.
 END = b"\n"
-BITS = 20
-FREQUENT = 1 << BITS
+FREQUENT = 1 << 20
 #: Taken off each count and given to the shorter context.
 DISCOUNT = 0.75
 #: Entries that a task counts before it passes them on.
@@ -69,105 +70,115 @@ def vocabulary(docs: DataFrame, text: str = "text") -> DataFrame:
     return docs.select(text).mapInArrow(count, "word binary, times long").groupBy("word").agg(F.sum("times").alias("times"))
 
 
-@dataclass
-class Level:
-    """Frequent word runs of one length. Place 0 stands for all others.
+def word_codes(words: Sequence[bytes]) -> np.ndarray:
+    """Signed 64-bit hashes of words."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)).view(np.int64)
 
-    A run's key is the place of the run without its last word, one level up, and the last word's place.
-    """
 
-    keys: np.ndarray
-    times: np.ndarray
-    shorter: np.ndarray  # place of the run without its first word, one level up
-    score: np.ndarray  # log10 of the last word's probability after the others
-    more: np.ndarray  # by how much that exceeds what the shorter context and ``left`` give
-    left: np.ndarray  # log10 of what a context leaves to the shorter one
-
-    def place(self, keys: np.ndarray) -> np.ndarray:
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        return np.where(self.keys[at] == keys, at, 0)
-
-
-class SuffixTree:
-    """Starts as single words; each call of ``grow`` adds contexts that are a word longer."""
-
-    def __init__(self, frequent: dict[bytes, int], total: int, distinct: int) -> None:
-        self.words = {w: i for i, w in enumerate(frequent, 1)}
-        times = np.array([0, *frequent.values()], np.int64)
-        none = np.zeros(len(times))
-        chances = np.log10((times + 1) / (total + distinct + 1))
-        self.levels = [Level(np.arange(len(times)), times, none.astype(np.int64), chances, none, none)]
-
-    def places(self, words: list[bytes]) -> list[np.ndarray]:
-        """For each level, the places of the runs that end at each word; an end comes before the first."""
-        found = [np.fromiter(map(self.words.get, [END, *words], repeat(0)), np.int64, len(words) + 1)]
-        for level in self.levels[1:]:
-            found.append(np.r_[0, level.place(self.longer(found))])
-        return found
-
-    @staticmethod
-    def longer(found: list[np.ndarray]) -> np.ndarray:
-        """Keys of the runs a word longer than the longest found; 0 if a part of one isn't frequent."""
-        before, after = found[-1][:-1], found[-1][1:]
-        return np.where((before > 0) & (after > 0), before << BITS | found[0][1:], 0)
-
-    def grow(self, keys: np.ndarray, times: np.ndarray, gain: float) -> None:
-        """Add a level from the counts of its frequent runs, retaining contexts that differ by ``gain``."""
-        above = self.levels[-1]
-        order = np.argsort(keys)
-        keys, times = keys[order], times[order]
-        context, word = keys >> BITS, keys & (FREQUENT - 1)
-        shorter = word if len(self.levels) == 1 else above.place(above.shorter[context] << BITS | word)
-        per_context = lambda values: np.bincount(context, values, len(above.times))
-        seen = (times - DISCOUNT) / above.times[context]
-        left = np.log10(1 - per_context(seen))
-        expected = above.score[shorter]
-        score = np.log10(seen + 10 ** (left[context] + expected))
-        gained = per_context(times * (score - expected)) + (above.times - per_context(times)) * left
-        retained = gained >= gain
-        above.left = np.where(retained, left, 0.0)
-        score = np.where(retained[context], score, expected)
-        start = lambda values: np.concatenate([np.zeros(1, values.dtype), values])
-        more = score - expected - above.left[context]
-        self.levels.append(Level(start(keys), start(times), start(shorter), start(score), start(more), np.zeros(len(keys) + 1)))
-
-    def context_score(self, found: list[np.ndarray]) -> float:
-        """What the contexts of a text's words add to the log10 probability of the single words."""
-        return float(sum(
-            above.left[before[:-1]].sum() + level.more[at[1:]].sum()
-            for above, level, before, at in zip(self.levels, self.levels[1:], found, found[1:])
-        ))
-
-
-def longer_runs(docs: DataFrame, text: str, tree: SuffixTree) -> DataFrame:
-    """(run, times) of the word runs a word longer than the tree's longest, by their keys."""
+def joined(context: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """Codes of runs, from those without their last and without their first word; equals Spark's xxhash64 of both."""
+    p1, p2, p3, p4, p5 = map(np.uint64, (
+        0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5,
+    ))
+    turn = lambda x, n: x << np.uint64(n) | x >> np.uint64(64 - n)
+    code = np.full(len(context), 42, np.uint64)
+    for part in (context, shorter):
+        code = code + p5 + np.uint64(8) ^ turn(part.view(np.uint64) * p2, 31) * p1
+        code = turn(code, 27) * p1 + p4
+        code = (code ^ code >> np.uint64(33)) * p2
+        code = (code ^ code >> np.uint64(29)) * p3
+        code ^= code >> np.uint64(32)
+    return code.view(np.int64)
+
+
+def run_codes(words: Sequence[bytes], depth: int) -> list[np.ndarray]:
+    """Codes of a text's runs of 1 to ``depth`` + 1 words, by length. An end comes before the first word."""
+    codes = [word_codes([END, *words])]
+    for _ in range(depth):
+        codes.append(joined(codes[-1][:-1], codes[-1][1:]))
+    return codes
+
+
+def counted_runs(docs: DataFrame, text: str, before: int) -> DataFrame:
+    """(context, shorter, times) of all runs of a word and ``before`` words before it.
+
+    ``context`` is the code of the run without its last word, ``shorter`` that without its first.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[np.ndarray] = []
+        held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
 
         def out() -> pa.RecordBatch:
-            keys, times = np.unique(np.concatenate([np.zeros(0, np.int64), *held]), return_counts=True)
+            codes, context, shorter = map(np.concatenate, zip(*held, strict=True))
             held.clear()
-            return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(times.astype(np.int64))], ["run", "times"])
+            _, first, times = np.unique(codes, return_index=True, return_counts=True)
+            columns = [context[first], shorter[first], times.astype(np.int64)]
+            return pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["context", "shorter", "times"])
 
         size = 0
         for batch in batches:
             for t in batch.column(0):
-                keys = tree.longer(tree.places(words_of(t.as_py())))
-                held.append(keys[keys > 0])
-                size += len(held[-1])
+                *_, parts, codes = run_codes(words_of(t.as_py()), before)
+                held.append((codes, parts[:-1], parts[1:]))
+                size += len(codes)
                 if size > 4 * HELD:
                     yield out()
                     size = 0
-        yield out()
+        if held:
+            yield out()
+
+    made = docs.select(text).mapInArrow(count, "context long, shorter long, times long")
+    return made.groupBy("context", "shorter").agg(F.sum("times").alias("times"))
+
 
-    return docs.select(text).mapInArrow(count, "run long, times long").groupBy("run").agg(F.sum("times").alias("times"))
+def longer_level(runs: DataFrame, above: DataFrame, gain: float) -> tuple[DataFrame, DataFrame]:
+    """The level of runs a word longer than those ``above``, and the retained contexts of its words.
 
+    The level has (code, times, score, more): the log10 probability of the last word after the
+    others, and by how much it exceeds what the shorter context and ``left`` give. The contexts have
+    (code, times, left): the log10 of what each leaves to the shorter one.
+    """
+    contexts = runs.groupBy("context").agg(
+        F.sum("times").alias("all"), F.log10(DISCOUNT * F.count("*") / F.sum("times")).alias("left")
+    )
+    expected = above.select(F.col("code").alias("shorter"), F.col("score").alias("expected"))
+    own = F.log10((F.col("times") - DISCOUNT) / F.col("all") + F.pow(F.lit(10.0), F.col("left") + F.col("expected")))
+    scored = runs.join(expected, "shorter").join(contexts, "context").select(
+        "context", F.xxhash64("context", "shorter").alias("code"), "times", "all", "left", "expected", own.alias("own")
+    )
+    scored = stored(scored, "runs-scored")
+    gained = F.sum(F.col("times") * (F.col("own") - F.col("expected")))
+    retained = scored.groupBy("context").agg(F.first("all").alias("times"), F.first("left").alias("left"), gained.alias("gained"))
+    retained = stored(retained.where(F.col("gained") >= gain).select(F.col("context").alias("code"), "times", "left"), "contexts")
+    kept = retained.select(F.col("code").alias("context"), F.lit(True).alias("kept"))
+    level = scored.join(kept, "context", "left").select(
+        "code",
+        "times",
+        F.when(F.col("kept"), F.col("own")).otherwise(F.col("expected")).alias("score"),
+        F.when(F.col("kept"), F.col("own") - F.col("expected") - F.col("left")).otherwise(0.0).alias("more"),
+    )
+    return stored(level, "runs"), retained
+
+
+def suffix_tree(taught: DataFrame, words: DataFrame, total: int, distinct: int, text: str, depth: int, gain: float) -> DataFrame:
+    """The tree as (code, times, known, base, more, left), in which the rows of a run add up.
 
-def word_hash(word: bytes) -> int:
-    """A word's signed 64-bit hash."""
-    value = xxhash.xxh3_64_intdigest(word)
-    return value - (1 << 64) if value >> 63 else value
+    ``known`` is 1 for single words, whose ``base`` is the log10 of their frequency plus one.
+    """
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(word_codes(b.column(0).to_pylist())), b.column(1)], ["code", "times"])
+
+    zero = F.lit(0.0)
+    level = words.mapInArrow(hashed, "code long, times long").withColumn("base", F.log10(F.col("times") + 1))
+    tree = level.select("code", "times", F.lit(1).alias("known"), "base", zero.alias("more"), zero.alias("left"))
+    level = level.withColumn("score", F.col("base") - math.log10(total + distinct + 1))
+    for before in range(1, depth + 1):
+        level, contexts = longer_level(stored(counted_runs(taught, text, before), "runs-counted"), level, gain)
+        tree = tree.unionAll(level.select("code", "times", F.lit(0), zero, "more", zero))
+        tree = tree.unionAll(contexts.select("code", "times", F.lit(0), zero, zero, "left"))
+    return tree
 
 
 def suffix_tree_scores(
@@ -177,34 +188,33 @@ def suffix_tree_scores(
     text: str = "text",
     depth: int = 2,
     gain: float = 3.0,
+    frequent: int = FREQUENT,
 ) -> DataFrame:
     """Scores every row with what the rows where ``training`` is true teach.
 
     Columns: doc_id, n_tokens, n_known (tokens that occur in training texts), train_tokens,
-    base_score (log10 by add-one unigrams) and score (log10 by the suffix tree).
+    base_score (log10 by add-one unigrams) and score (log10 by the suffix tree). Runs with more than
+    a ``frequent``-th part of all words are looked up within the tasks, which changes no result.
     """
     taught = docs.where(training)
     words = stored(vocabulary(taught, text), "vocabulary")
     total, distinct = words.agg(F.coalesce(F.sum("times"), F.lit(0)), F.count("*")).first()
-    often = F.col("times") * FREQUENT > total
-    tree = SuffixTree({bytes(r.word): r.times for r in words.where(often).toLocalIterator()}, total, distinct)
-    for _ in range(depth):
-        runs = longer_runs(taught, text, tree).where(often).toArrow()
-        tree.grow(runs["run"].to_numpy(), runs["times"].to_numpy(), gain)
+    tree = suffix_tree(taught, words, total, distinct, text, depth, gain)
+    often = F.col("times") * frequent > total
+    sums = [F.sum("known").alias("known"), F.sum("base").alias("base"), F.sum(F.col("more") + F.col("left")).alias("context")]
+    held = tree.where(often).groupBy("code").agg(*sums).orderBy("code").toArrow()
+    codes, *weights = (held[name].to_numpy() for name in ("code", "known", "base", "context"))
 
     def make() -> Callable[[list[str]], Sequence[Sequence]]:
-        logs = np.log10(tree.levels[0].times + 1)
-
         def work(texts: list[str]) -> Sequence[Sequence]:
             out = []
             for t in texts:
-                tokens = words_of(t)
-                found = tree.places(tokens)
-                own = found[0][1:]
-                rare = Counter(word_hash(tokens[i]) for i in np.flatnonzero(own == 0))
-                out.append((
-                    len(tokens), np.count_nonzero(own), logs[own].sum(), tree.context_score(found), list(rare), list(rare.values()),
-                ))
+                first, *longer = run_codes(words_of(t), depth)
+                own = np.concatenate([first[1:], *longer])
+                at = np.searchsorted(codes, own)
+                found = codes.take(at, mode="clip") == own if len(codes) else np.zeros(len(own), bool)
+                rare, repeats = np.unique(own[~found], return_counts=True)
+                out.append((len(first) - 1, *(w[at[found]].sum() for w in weights), rare, repeats))
             return list(zip(*out, strict=True)) or [[]] * 6
 
         return work
@@ -214,29 +224,25 @@ def suffix_tree_scores(
         ["doc_id"],
         "text",
         make,
-        "n_tokens long, n_common long, common double, context double, rare array<long>, repeats array<int>",
+        "n_tokens long, n_common long, common double, context double, rare array<long>, repeats array<long>",
     )
     scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "scored")
-    hashed = words.where(~often).mapInArrow(
-        lambda batches: (
-            pa.RecordBatch.from_arrays([pa.array(map(word_hash, b.column(0).to_pylist()), pa.int64()), b.column(1)], ["hash", "times"])
-            for b in batches
-        ),
-        "hash long, times long",
-    )
+    weight = F.col("more") + F.col("left")
+    others = tree.where(~often & ((F.col("known") == 1) | (weight != 0))).select("code", "known", "base", weight.alias("weight"))
     rare = (
         scored.select("row", F.explode(F.arrays_zip("rare", "repeats")).alias("r"))
-        .select("row", F.col("r.rare").alias("hash"), F.col("r.repeats").alias("n"))
-        .join(hashed, "hash")
+        .select("row", F.col("r.rare").alias("code"), F.col("r.repeats").alias("n"))
+        .join(others, "code")
         .groupBy("row")
-        .agg(F.sum("n").alias("n_rare"), F.sum(F.col("n") * F.log10(F.col("times") + 1)).alias("rare"))
+        .agg(*(F.sum(F.col("n") * F.col(c)).alias(f"rare_{c}") for c in ("known", "base", "weight")))
     )
-    base = F.col("common") + F.coalesce(rare["rare"], F.lit(0.0)) - F.col("n_tokens") * math.log10(total + distinct + 1)
+    also = lambda name: F.coalesce(name, F.lit(0))
+    base = F.col("common") + also("rare_base") - F.col("n_tokens") * math.log10(total + distinct + 1)
     return scored.drop("rare", "repeats").join(rare, "row", "left").select(
         "doc_id",
         "n_tokens",
-        (F.col("n_common") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
+        (F.col("n_common") + also("rare_known")).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         base.alias("base_score"),
-        (base + F.col("context")).alias("score"),
+        (base + F.col("context") + also("rare_weight")).alias("score"),
     )

@@ -8,7 +8,6 @@ import re
 from collections import Counter
 
 import pytest
-import numpy as np
 from pyspark.sql import functions as F
 
 from accrualkit.llm.decontamination import contamination
@@ -16,7 +15,7 @@ from accrualkit.llm.language import learn, page_languages
 from accrualkit.llm.near_duplicates import near_duplicates, one_of_each_group
 from accrualkit.llm.personal_data import personal_data
 from accrualkit.llm.quality import quality
-from accrualkit.llm.suffix_model import SuffixTree, suffix_tree_scores, words_of
+from accrualkit.llm.suffix_model import run_codes, suffix_tree, suffix_tree_scores, vocabulary, words_of
 
 SCHEMA = "doc_id long, text string, score string, text_hash string, words string, row string"
 
@@ -104,17 +103,32 @@ def test_suffix_tree_contexts_help_on_held_out_texts(spark):
     assert found[0] / found[1] < 0.4  # two equally likely words follow each of fifty
 
 
-def test_suffix_tree_chances_add_up_to_one():
-    texts = [words_of(t) for t in ("a b a b c", "a b c", "b a b c d", "", "a b d")]
-    counts = Counter(w for t in texts for w in t)
-    tree = SuffixTree(dict(counts), counts.total(), len(counts))
-    for _ in range(2):
-        runs = Counter(k for t in texts for k in tree.longer(tree.places(t)).tolist() if k)
-        tree.grow(np.array(list(runs)), np.array(list(runs.values())), gain=0.0)
-    score = lambda words: tree.levels[0].score[(at := tree.places(words))[0][1:]].sum() + tree.context_score(at)
+def test_suffix_tree_chances_add_up_to_one(spark):
+    texts = ["a b a b c", "a b c", "b a b c d", "", "a b d"]
+    counts = Counter(w for t in texts for w in words_of(t))
+    taught = spark.createDataFrame([(t,) for t in texts], "text string")
+    total, distinct = counts.total(), len(counts)
+    tree = suffix_tree(taught, vocabulary(taught), total, distinct, "text", depth=2, gain=0.0)
+    base, more, left = Counter(), Counter(), Counter()
+    for r in tree.collect():
+        base[r.code] += r.base
+        more[r.code] += r.more
+        left[r.code] += r.left
+
+    def score(before, word):
+        codes = [level.tolist() for level in run_codes([*before, word], 2)]
+        runs = [level[-1] for level in codes[1:] if level]
+        contexts = [level[-2] for level in codes[:-1] if len(level) > 1]
+        return base[codes[0][-1]] - math.log10(total + distinct + 1) + sum(more[r] for r in runs) + sum(left[c] for c in contexts)
+
     for before in ([], [b"a"], [b"a", b"b"], [b"b", b"a", b"b"], [b"new"]):
-        after = [10 ** (score([*before, w]) - score(before)) for w in [*counts, b"unknown"]]
-        assert math.isclose(sum(after), 1)
+        assert math.isclose(sum(10 ** score(before, w) for w in [*counts, b"unknown"]), 1)
+
+
+def test_suffix_tree_keeps_rare_contexts(docs):
+    training = F.coalesce(F.col("doc_id") % 3 != 0, F.lit(False))
+    scores = lambda **how: sorted((r.n_tokens, r.n_known, round(r.base_score, 6), round(r.score, 6)) for r in suffix_tree_scores(docs, training, **how).collect())
+    assert scores(frequent=20) == scores()
 
 
 def test_empty_tables_give_empty_results(docs):
