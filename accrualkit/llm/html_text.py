@@ -9,7 +9,7 @@ The trees are trained in numpy on pages composed from random words and markup of
 
 The text has one line for each block, white space within a block is one space, and character
 references are decoded. Defined results: null, empty and text-free pages give an empty text; broken
-markup is closed as browsers do for paragraphs and list items; repeated rows give equal texts.
+markup is closed as browsers do for heads, paragraphs and list items; repeated rows give equal texts.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ INLINE = frozenset(
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is never shown as text of the page.
 UNSEEN = frozenset("head script style noscript template iframe object svg canvas button select textarea title".split())
+#: Elements that can stand in a page's head; any other one ends it, as does text.
+IN_HEAD = frozenset("base basefont bgsound head link meta noframes noscript script style template title".split())
 #: Which open elements a new one of the same group closes.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 GROUPS = (
@@ -92,6 +94,8 @@ class PageParser(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag == "html":
             return
+        if tag not in IN_HEAD:
+            self.end_head(tag == "body")
         if tag == "br":
             self.text.append(" ")
         if tag in EMPTY and tag != "hr":
@@ -113,6 +117,13 @@ class PageParser(HTMLParser):
         self.unseen += tag in UNSEEN
         self.links += tag == "a"
 
+    def end_head(self, inner: bool = False) -> None:
+        """Ends an open head, whose end tag can be left out; with ``inner`` also if elements in it are open."""
+        for at in range(1, len(self.open)) if inner else [len(self.open) - 1]:
+            if self.open[at][0] == "head":
+                self.cut(at)
+                return
+
     def close_before(self, tag: str) -> None:
         """Ends what a new block ends by itself: a paragraph, or an item of the same list."""
         ends = CLOSES.get(tag, set()) | {"p"}
@@ -146,6 +157,8 @@ class PageParser(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self.end_head()
         if self.unseen:
             return
         self.text.append(data)
