@@ -2,10 +2,10 @@
 
 Patterns find assignments to names such as "password", access key ids and long hexadecimal strings.
 Beside them, a linear-chain conditional random field tags tokens as the beginning of a secret, its
-inside, or outside. Its features are a token's shape and length, the words before it, and whether
-the file looks like code. The best tags are decoded by Viterbi. Only tokens of some length with a
-digit can be secrets; as every other token is fixed as outside, the chain falls apart there, and
-decoding the stretches around possible secrets gives the same tags as decoding the whole text.
+inside, or outside, so a secret can have several words. Its features are a token's shape and length,
+the words on both sides, how far back a cue word such as "key" is, and whether the file looks like
+code. It judges every token near a cue word or near a token of unusual shape; the best tags of such
+a stretch are decoded by Viterbi.
 
 The field is trained in numpy on lines composed from templates with random values.
 
@@ -34,28 +34,37 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-# Runs start where no such letter stands before them, so a long run is read once.
-POSSIBLE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z+/_=-]*+[0-9][A-Za-z0-9+/_=-]*+")
-TOKEN = re.compile(r"[A-Za-z0-9+/_=-]+|[^\sA-Za-z0-9+/_=-]")
-LEAST = 12
+LONG = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{12,}+")
+CUES = "access auth authorization bearer code credential credentials key login pass passcode passphrase password pin private pwd secret token"
+CUE = re.compile(rf"(?<![a-z])(?:{CUES.replace(' ', '|')})(?![a-z])", re.IGNORECASE | re.ASCII)
+# Combining accents are part of a word. An equals sign belongs to a token only at its end, as padding.
+TOKEN = re.compile(r"[\w\u0300-\u036F+/-]+(?:==?(?![\w+/=-]))?|[^\s\w+/-]")
 OUTSIDE, BEGIN, INSIDE = range(3)
-BUCKETS = 1 << 12
-#: How far before a possible secret its neighbouring words are read.
-BEFORE = 40
+BUCKETS = 1 << 14
+#: How many characters before and after a cue or an unusual token are judged with it.
+BEFORE, AFTER = 40, 60
 
 Span = tuple[str, int, int]
 
-#: Composed lines: {s} is a secret, {n} is harmless. All values are random.
+#: Composed lines: {s} is a secret, {n} is harmless, {w} are common words. All values are random.
 TEMPLATES = {
     "code": [
         'auth = "{s}"', "Authorization: Bearer {s}", "export KEY={s}", "private_key: {s}", "credentials {s}", "pwd={s}",
-        "access key {s}", 'client_id = "{n}"', "commit {n}", "version = {n}", "build {n}", "request id {n}", "sha {n}",
+        "access key {s}", "passphrase: {s}", "login: admin pass: {s}", 'client_id = "{n}"', "commit {n}", "version = {n}",
+        "build {n}", "request id {n}", "sha {n}", "key = {w}", "def {n}(key, code):", "import {n}", "auth = {n}()",
     ],
     "text": [
-        "my key is {s}", "log in with {s} today", "the code {s} opens it", "order {n} was sent", "call {n} now",
-        "see page {n} for more", "invoice {n} of may", "on {n} we met", "file {n} is new",
+        "my key is {s}", "log in with {s} today", "the code {s} opens it", "{s} is my passphrase", "the passphrase is {s}",
+        "the pass is {s}, {w}", "order {n} was sent", "call {n} now", "see page {n} for more", "invoice {n} of may", "on {n} we met",
+        "file {n} is new", "{w} {n} {w}", "{w} key {w}", "{w} the code {w}", "{w} access to {w}", "the key is {w}", "{w} private {w}",
+        "the secret {w}", "{w} pass {w}", "{w} login {w}", "{w} password {w}", "{w} token {w}", "the code is {w}",
     ],
 }
+COMMON = (
+    "the of and to in is for on that with as it was are be this by from at have or not you we they can will one all more when "
+    "about their which time people other some new first work also after years over most many find need used use made very where "
+    "system important public school between water through being number company family business government different without"
+).split()
 
 
 @dataclass
@@ -92,18 +101,27 @@ def shape(token: str) -> str:
 
 
 def features_of(tokens: Sequence[str], code: bool) -> list[list[int]]:
-    """Feature buckets of each token: shape, length, the two words before, and the file's look."""
-    out = []
+    """Feature buckets of each token: shape, length, the words on both sides, cues, and the file's look."""
+    out, cue = [], 9
+    low = [t.lower() for t in tokens]
     for i, token in enumerate(tokens):
         form, size = shape(token), min(len(token) // 4, 12)
-        words = [t.lower() for t in tokens[:i] if t.isalpha()][-2:]
-        names = ["any", f"form {form}", f"size {size}", f"both {form} {size}", f"code {code} {form}"]
-        names += [f"near {w}" for w in words] + [f"after {tokens[i - 1] if i else ''}"[:20]]
-        names.append(f"varied {min(len(set(token)) // 4, 6)}")
+        before, after = low[max(i - 4, 0) : i], low[i + 1 : i + 4]
+        names = ["any", f"form {form}", f"size {size}", f"both {form} {size}", f"code {code} {form}", f"cue {cue} {form}"]
+        names += [f"near {w}" for w in [w for w in before if w.isalpha()][-2:]] + [f"after {low[i - 1] if i else ''}"[:20]]
+        names += [f"ahead {w}" for w in [w for w in after if w.isalpha()][:2]] + [f"before {low[i + 1] if i + 1 < len(low) else ''}"[:20]]
+        names += [f"varied {min(len(set(token)) // 4, 6)}", f"hard {min(max(map(len, re.split('[aeiouy]', low[i]))), 7)} {size}"]
+        names += [f"word {low[i]}"] * (len(token) < 12)
         out.append([zlib.crc32(n.encode()) % BUCKETS for n in names])
+        cue = 0 if CUE.search(token) else min(cue + 1, 9)
     return out
 
 
+def possible_secrets(tokens: Sequence[str]) -> list[bool]:
+    """All tokens but single marks can be secrets."""
+    return [t[0].isalnum() or len(t) > 1 for t in tokens]
+
+
 def composed(rng: np.random.Generator, lines: int) -> list[tuple[list[list[int]], list[int], list[bool]]]:
     """Training lines as features, tags and which tokens can be secrets."""
     letters = np.array(list("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"))
@@ -113,8 +131,18 @@ def composed(rng: np.random.Generator, lines: int) -> list[tuple[list[list[int]]
         lambda: pick(letters[36:], rng.integers(20, 50)) + "7",
         lambda: pick(letters[:4], 3) + "_" + pick(letters, 36),
         lambda: pick(letters, 20) + "-" + pick(letters, 20),
+        lambda: pick(letters[:52], rng.integers(12, 40)),
+        lambda: pick(letters[26:52], rng.integers(12, 32)),
+        lambda: pick(letters, rng.integers(7, 12)),
+        lambda: " ".join(pick(letters, 5) for _ in range(rng.integers(3, 6))),
+        lambda: " ".join(pick(letters[26:], 4) for _ in range(rng.integers(3, 6))),
     ]
+    words = lambda least, most: " ".join(rng.choice(COMMON, rng.integers(least, most)))
     harmless = [
+        lambda: words(2, 4).title().replace(" ", ""),
+        lambda: words(2, 5).replace(" ", "-"),
+        lambda: words(2, 5).replace(" ", "_"),
+        lambda: words(2, 5).replace(" ", "/"),
         lambda: pick(letters[52:], rng.integers(6, 20)),
         lambda: f"20{rng.integers(10, 30)}-{rng.integers(10, 13)}-{rng.integers(10, 29)}",
         lambda: pick(letters[26:52], rng.integers(4, 14)) + pick(letters[52:], rng.integers(1, 4)),
@@ -126,18 +154,24 @@ def composed(rng: np.random.Generator, lines: int) -> list[tuple[list[list[int]]
         look = ("code", "text")[rng.integers(2)]
         line = TEMPLATES[look][rng.integers(len(TEMPLATES[look]))]
         true = "{s}" in line
-        value = (secret if true else harmless)[rng.integers(4 + (not true))]()
-        tokens = TOKEN.findall(line.replace("{s}", value).replace("{n}", value))
-        possible = [len(t) >= LEAST and any(c.isdigit() for c in t) for t in tokens]
-        tags = [BEGIN if true and p else OUTSIDE for p in possible]
-        out.append((features_of(tokens, look == "code"), tags, possible))
+        kinds = secret if true else harmless
+        value = kinds[rng.integers(len(kinds))]()
+        head, _, tail = re.sub("{w}", lambda _: words(1, 9), line.replace("{n}", value)).partition("{s}")
+        if look == "text":
+            head, tail = f"{words(0, 6)} {head}", f"{tail} {words(0, 6)}"
+        start, end = len(head), len(head) + len(value) * true
+        found = [*TOKEN.finditer(head + value * true + tail)]
+        tags = [OUTSIDE if not start <= m.start() < end else BEGIN if m.start() == start else INSIDE for m in found]
+        tokens = [m[0] for m in found]
+        out.append((features_of(tokens, look == "code"), tags, possible_secrets(tokens)))
     return out
 
 
-def train(lines: int = 1500, epochs: int = 4, seed: int = 3) -> Field:
+def train(lines: int = 4000, epochs: int = 4, seed: int = 3) -> Field:
     """Fit the field by stochastic gradient ascent on the tags' conditional likelihood."""
     rng = np.random.default_rng(seed)
     field = Field(np.zeros((BUCKETS, 3)), np.zeros((3, 3)))
+    field.steps[OUTSIDE, INSIDE] = -1e9
     made = composed(rng, lines)
     for epoch in range(epochs):
         for k in rng.permutation(len(made)):
@@ -162,27 +196,50 @@ def train(lines: int = 1500, epochs: int = 4, seed: int = 3) -> Field:
     return field
 
 
+def stretches(text: str) -> Iterator[list[re.Match]]:
+    """The tokens around cue words and unusual tokens, within their lines."""
+    unusual = (m.span() for m in LONG.finditer(text) if not (m[0].islower() or m[0].istitle()) or len(m[0]) > 20)
+    places = sorted([*unusual, *(m.span() for m in CUE.finditer(text))])
+    at = 0
+    while at < len(places):
+        start, end = places[at]
+        first = max(start - BEFORE, 0)
+        begin = max(text.rfind("\n", first, start) + 1, first)
+        while at < len(places) and places[at][0] <= end + AFTER + BEFORE and text.find("\n", end, places[at][0]) < 0:
+            end = max(end, places[at][1])
+            at += 1
+        stop = text.find("\n", end, end + AFTER)
+        tokens = []
+        for m in TOKEN.finditer(text, begin):
+            if m.start() >= (end + AFTER if stop < 0 else stop):
+                break
+            tokens.append(m)
+        cut = begin > 0 and TOKEN.fullmatch(text[begin - 1] + text[begin]) is not None
+        yield tokens[cut:]
+
+
 def find(text: str, field: Field) -> list[Span]:
     """All spans of a text by start, then in the order of KINDS."""
     spans = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[1]) >= 6]
     spans += [("access", *m.span()) for m in ACCESS.finditer(text)]
     spans += [("hex", *m.span()) for m in HEX.finditer(text)]
     known = sorted((s[1], s[2]) for s in spans)
-    places = [m.span() for m in POSSIBLE.finditer(text) if m.end() - m.start() >= LEAST]
-    if places:
-        code = sum(map(text.count, "{}=;")) * 100 > len(text)
-        covered, floor = 0, 0
-        for start, end in places:
-            while covered < len(known) and known[covered][1] <= start:
+    code = sum(map(text.count, "{}=;")) * 100 > len(text)
+    covered = 0
+    for tokens in stretches(text):
+        words = [m[0] for m in tokens]
+        tags = field.tags(features_of(words, code), possible_secrets(words)) if words else []
+        begun = False
+        for m, tag in zip(tokens, tags, strict=True):
+            while covered < len(known) and known[covered][1] <= m.start():
                 covered += 1
-            if start < floor or covered < len(known) and known[covered][0] < end:
-                continue
-            before = [*TOKEN.finditer(text, max(text.rfind("\n", 0, start) + 1, start - BEFORE), start)]
-            tokens = [m[0] for m in before[-6:]] + [text[start:end]]
-            possible = [len(t) >= LEAST and any(c.isdigit() for c in t) for t in tokens]
-            if field.tags(features_of(tokens, code), possible)[-1] != OUTSIDE:
-                spans.append(("field", start, end))
-                floor = end
+            if tag == OUTSIDE or covered < len(known) and known[covered][0] < m.end():
+                begun = False
+            elif tag == INSIDE and begun:
+                spans[-1] = ("field", spans[-1][1], m.end())
+            else:
+                spans.append(("field", *m.span()))
+                begun = True
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
