@@ -63,7 +63,8 @@ def sized(rows: DataFrame) -> DataFrame:
 def anchored(windows: DataFrame, docs: DataFrame, text: str) -> DataFrame:
     """(term, phrases): for each window's rarest word, the windows with that word's offset.
 
-    Words are counted without regard to case, which is cheaper and only decides which is rarest.
+    Words are counted without regard to case, which is cheaper and only decides which is rarest. A
+    count of 0 doesn't prove a word absent: a letter's lower case can depend on its neighbours.
     """
     terms = windows.select(F.explode("words").alias("word")).select(F.lower("word").alias("lower")).distinct()
     found = (
@@ -79,8 +80,7 @@ def anchored(windows: DataFrame, docs: DataFrame, text: str) -> DataFrame:
         .agg(F.first("items").alias("items"), F.min(F.struct(F.coalesce("times", F.lit(0)).alias("times"), "offset", "term")).alias("rare"))
     )
     return (
-        rarest.where("rare.times > 0")
-        .groupBy(F.col("rare.term").alias("term"))
+        rarest.groupBy(F.col("rare.term").alias("term"))
         .agg(F.collect_list(F.struct(F.col("rare.offset").alias("offset"), "words", "items")).alias("phrases"))
     )
 

@@ -73,6 +73,12 @@ def test_contamination_equals_brute_force(spark, docs):
     assert contamination(near, item, slack=1).first()["items"] == ["7"]
 
 
+def test_contamination_finds_letters_whose_lower_case_varies(spark):
+    text = "\u0394.\u03a3. alpha"  # a final capital sigma has a lower case of its own
+    doc = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert contamination(doc, doc, item_id="doc_id").first().n_hit == 3
+
+
 def test_suffix_tree_base_scores_are_exact(docs):
     rows = made()
     training = [t for i, t in rows if i is not None and i % 3]
