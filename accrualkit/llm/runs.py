@@ -13,6 +13,7 @@ from accrualkit.llm import near_duplicates as near
 from accrualkit.llm import toxicity as toxic
 from accrualkit.llm.byte_pairs import round_trip
 from accrualkit.llm.decontamination import contamination
+from accrualkit.llm.exact_duplicates import exact_duplicates, without_white
 from accrualkit.llm.html_text import page_texts
 from accrualkit.llm.personal_data import personal_data
 from accrualkit.llm.quality import quality
@@ -55,6 +56,12 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "group_id", "n_links", "n_copies")
 
 
+def document_exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Which document stays of those with the same text, and a hash of every document's text."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return exact_duplicates(docs.withColumn("text_sha256", F.sha2(without_white("text"), 256)), keep=["text_sha256"])
+
+
 def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Which benchmark items each document holds passages of, and how many of its words they cover."""
     found = contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
