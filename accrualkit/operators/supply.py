@@ -146,3 +146,17 @@ def with_residual(
         F.greatest(F.lit(0.0), F.col("_supply") - F.coalesce(F.col("_tracked"), F.lit(0.0)))
     )
     return j.select("holder", "hr", F.when(is_res, resid).otherwise(F.col("balance")).alias("balance"))
+
+
+def former_balances(hourly: DataFrame, periods: DataFrame) -> DataFrame:
+    """Balance per hour of wallets that were still tracked at that time.
+
+    ``hourly`` holds each wallet's balance as holder, hr, balance. ``periods``
+    (lookup_address, tracked_from, tracked_until) says on which UTC days a
+    wallet counts; the last one is excluded.  Hours without any such wallet
+    have no row.  Columns: hr, former_total.
+    """
+    day = F.to_date("hr")
+    own = hourly.join(periods, F.col("holder") == F.col("lookup_address"))
+    tracked = own.filter((day >= F.col("tracked_from")) & (day < F.col("tracked_until")))
+    return tracked.groupBy("hr").agg(F.sum("balance").alias("former_total"))

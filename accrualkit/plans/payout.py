@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accrualkit.config import HOURS_PER_WEEK, RATE_START_DATE, RESIDUAL, TOKEN
+from accrualkit.functions.numeric import money
 from accrualkit.functions.timeutil import (
     DAY,
     WEEK,
@@ -38,7 +39,7 @@ from accrualkit.functions.timeutil import (
     week_start,
 )
 from accrualkit.operators import ledger, payouts, rates, supply
-from accrualkit.operators.dims import holders_of, partner_map
+from accrualkit.operators.dims import holders_of, partner_map, wallet_map
 from accrualkit.sources.tables import LedgerTables
 
 
@@ -312,11 +313,45 @@ class LiveWeekReport:
         )
 
 
+def residual_without_former(history: PayoutHistory, former: DataFrame) -> DataFrame:
+    """The residual's weekly payout with and without wallets of former partners.
+
+    While a partner was tracked, its wallets were paid separately, but the
+    history knows today's partners only and leaves those balances in the
+    residual.  ``former`` (lookup_address, tracked_from, tracked_until) says on
+    which days each wallet is taken out; wallets tracked today are ignored.
+
+    Columns: week_start, avg_balance, adjusted_avg_balance, boost,
+    adjusted_boost, overcount (boost - adjusted_boost, all in cents).
+    """
+    periods = former.join(history.tables.wallets, "lookup_address", "left_anti").select(
+        "lookup_address", "tracked_from", "tracked_until"
+    )
+    wallets = PayoutHistory(
+        history.tables, history.as_of, history.weeks, history.start_date, history.token, None, wallet_map(periods)
+    )
+    taken = supply.former_balances(wallets.holder_hourly, periods)
+    with_former = history.tracked.unionAll(taken).groupBy("hr").agg(F.sum("tracked_total").alias("tracked_total"))
+    balances = supply.residual_balance(history.supply_hourly, history.tracked, "residual").unionByName(
+        supply.residual_balance(history.supply_hourly, with_former, "adjusted")
+    )
+    weekly = payouts.weekly_rollup(payouts.hourly_accrual(balances, history.hourly_rate))
+
+    def of(holder: str, column: str):
+        return money(F.max(F.when(F.col("holder") == holder, F.col(column))))
+
+    return weekly.groupBy("week_start").agg(
+        of("residual", "avg_balance").alias("avg_balance"),
+        of("adjusted", "avg_balance").alias("adjusted_avg_balance"),
+        of("residual", "boost").alias("boost"),
+        of("adjusted", "boost").alias("adjusted_boost"),
+        money(of("residual", "boost") - of("adjusted", "boost")).alias("overcount"),
+    )
+
+
 def week_to_date_report(holder_hourly: DataFrame, hourly_rate: DataFrame, bonuses: DataFrame) -> DataFrame:
     """Per holder over the given hours: hours, mean balance, accrual, prorated
     bonus and total, money rounded to cents (the total after adding)."""
-    from accrualkit.functions.numeric import money
-
     acc = payouts.hourly_accrual(holder_hourly, hourly_rate).withColumn("window_label", F.lit("week"))
     w = payouts.with_prorated_bonus(payouts.window_rollup(acc), bonuses)
     return w.select(

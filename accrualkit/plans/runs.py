@@ -22,19 +22,22 @@ from accrualkit.operators import (
     activity,
     audit,
     dims,
+    funding,
+    gaps,
     holdings,
     ledger,
     payments,
     payouts,
     rates,
     supply,
+    timeline,
     timeweighted,
 )
 from accrualkit.plans import ingest
-from accrualkit.plans.payout import LiveWeekReport, PayoutHistory, week_to_date_report
+from accrualkit.plans.payout import LiveWeekReport, PayoutHistory, residual_without_former, week_to_date_report
 from accrualkit.session import ensure_utc, new_output_dir, shared_dir
 from accrualkit.sources.scans import transfer_scan
-from accrualkit.sources.tables import SCHEMAS, LedgerTables, load_tables
+from accrualkit.sources.tables import SCHEMAS, LedgerTables, load_tables, read_table
 from accrualkit.streaming import jobs
 from accrualkit.plans.tables_io import is_folder
 from accrualkit.streaming.sinks import landing_stream
@@ -197,6 +200,11 @@ def rate_change_payout_impact(spark: SparkSession, root: str) -> DataFrame:
     return payouts.rate_change_impact(h.accrual, h.hourly_rate, h.steps).orderBy("effective_time", "partner")
 
 
+def residual_dropped_partner_adjustment(spark: SparkSession, root: str) -> DataFrame:
+    former = read_table(spark, root, "former_partner_wallets")
+    return residual_without_former(_history(spark, root), former).orderBy("week_start")
+
+
 def current_week_projection(spark: SparkSession, root: str) -> DataFrame:
     r = LiveWeekReport(_tables(spark, root), live_as_of(spark))
     return payouts.week_projection(payouts.window_rollup(r.accrual), r.tables.bonuses).orderBy("partner")
@@ -403,8 +411,33 @@ def supply_flow_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return audit.supply_flow_reconciliation(t.snapshots, t.transfers).orderBy("day")
 
 
+# -- wallets over the whole history ------------------------------------------
+
+def wallet_funding_origin(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    shared_dir(spark)
+    partners = t.wallets.select(F.col("lookup_address").alias("origin"), F.col("partner").alias("origin_partner"))
+    origins = funding.funding_origins(funding.first_fundings(t.transfers)).join(partners, "origin", "left")
+    return origins.select("address", "first_funder", "first_funded_at", "origin", "steps", "origin_partner")
+
+
 # -- jobs that maintain tables ------------------------------------------------
 
+def snapshot_gap_backfill(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    last = history_as_of(spark).date() - dt.timedelta(days=1)
+    missing = gaps.snapshot_gaps(t.snapshots, STORE_FIRST_DAY - dt.timedelta(days=1), last)
+    rebuilt = gaps.rebuilt_snapshots(t.snapshots, t.transfers, missing)
+    return ingest.write_table(rebuilt, f"{new_output_dir(spark, 'snapshot_gap_backfill')}/rebuilt", ["day"])
+
+
+def owner_balance_timeline(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    start = as_utc(STORE_FIRST_DAY)
+    periods = timeline.balance_periods(timeline.balance_changes(t.snapshots, t.transfers, start))
+    return ingest.write_table(periods, f"{new_output_dir(spark, 'owner_balance_timeline')}/periods")
+
+
 def transfer_ingest(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     out = new_output_dir(spark, "transfer_ingest")

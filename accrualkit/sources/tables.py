@@ -1,4 +1,4 @@
-"""Schemas of the six source tables and a loader that reads them with them.
+"""Schemas of the source tables and a loader that reads them with them.
 
 Every table is read with its declared schema instead of an inferred one, so a
 file with a drifted column type fails at the scan rather than deep inside a
@@ -72,6 +72,15 @@ PARTNER_WALLETS_SCHEMA = T.StructType(
     ]
 )
 
+FORMER_PARTNER_WALLETS_SCHEMA = T.StructType(
+    [
+        T.StructField("lookup_address", T.StringType()),
+        T.StructField("partner", T.StringType()),
+        T.StructField("tracked_from", T.DateType()),
+        T.StructField("tracked_until", T.DateType()),
+    ]
+)
+
 PARTNER_BONUSES_SCHEMA = T.StructType(
     [
         T.StructField("partner", T.StringType()),
@@ -96,6 +105,7 @@ SCHEMAS = {
     "balance_snapshots": BALANCE_SNAPSHOTS_SCHEMA,
     "contract_calls": CONTRACT_CALLS_SCHEMA,
     "partner_wallets": PARTNER_WALLETS_SCHEMA,
+    "former_partner_wallets": FORMER_PARTNER_WALLETS_SCHEMA,
     "partner_bonuses": PARTNER_BONUSES_SCHEMA,
     "payout_ledger": PAYOUT_LEDGER_SCHEMA,
 }

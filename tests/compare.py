@@ -9,7 +9,7 @@ from decimal import Decimal
 import duckdb
 import pandas as pd
 
-TABLES = ["token_transfers", "balance_snapshots", "contract_calls", "partner_wallets", "partner_bonuses", "payout_ledger"]
+TABLES = ["token_transfers", "balance_snapshots", "contract_calls", "partner_wallets", "former_partner_wallets", "partner_bonuses", "payout_ledger"]
 
 # Key columns of each report: rows are matched on them before values are compared.
 KEYS = {
@@ -77,6 +77,9 @@ KEYS = {
     "partner_share_of_supply_daily": ["day", "partner"],
     "current_week_projection": ["partner"],
     "rate_change_payout_impact": ["effective_time", "partner"],
+    "snapshot_gap_backfill": ["day", "token_account"],
+    "owner_balance_timeline": ["address", "valid_from"],
+    "wallet_funding_origin": ["address"],
 }
 
 # Reports whose money columns are rounded to cents: a tie may round either way.
