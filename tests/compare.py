@@ -80,6 +80,7 @@ KEYS = {
     "snapshot_gap_backfill": ["day", "token_account"],
     "owner_balance_timeline": ["address", "valid_from"],
     "wallet_funding_origin": ["address"],
+    "residual_dropped_partner_adjustment": ["week_start"],
 }
 
 # Reports whose money columns are rounded to cents: a tie may round either way.
