@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from accrualkit.functions.numeric import pct
+from accrualkit.functions.numeric import money, pct
 
 
 def payee_name(col):
@@ -66,6 +66,24 @@ def payout_backtest(
     )
 
 
+def method_comparison(backtest: DataFrame, methods: dict[str, DataFrame]) -> DataFrame:
+    """Payouts by several methods against the amounts paid, and which is closest.
+
+    ``methods`` maps each method's name to its payouts (week_start, partner,
+    payout); a holder that a method doesn't cover has no row there.  Holder-weeks
+    that were both computed and paid are compared.  Payouts and differences are
+    rounded to cents; on a tie the method named first is the closest.
+
+    Columns: week_start, partner, paid, one per method, closest.
+    """
+    out = backtest.filter(F.col("computed").isNotNull() & F.col("paid").isNotNull()).select("week_start", "partner", "paid")
+    for name, payouts in methods.items():
+        own = payouts.select("week_start", "partner", money(F.col("payout")).alias(name))
+        out = out.join(own, ["week_start", "partner"], "left")
+    off = F.array(*(F.struct(money(F.abs(F.col(m) - F.col("paid"))).alias("off"), F.lit(i), F.lit(m).alias("name")) for i, m in enumerate(methods)))
+    return out.withColumn("closest", F.array_min(F.filter(off, lambda m: m["off"].isNotNull()))["name"])
+
+
 def weekly_total_vs_paid(history: DataFrame, ledger: DataFrame) -> DataFrame:
     """Computed total of all holders per week against all payments that week.
 

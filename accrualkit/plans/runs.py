@@ -11,6 +11,7 @@ end of the back-test period of the loaded history; the settings
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -232,6 +233,47 @@ def backtest_accuracy_summary(spark: SparkSession, root: str) -> DataFrame:
     return payments.accuracy_summary(_backtest(spark, root)).orderBy("partner")
 
 
+def backtest_method_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """The back-test of every payout method; two of them change the residual only.
+
+    ``hourly`` is the method in use, ``exact_balance`` weighs balances by time
+    instead of sampling them, ``all_rate_changes`` and ``reanchored`` are the two
+    variants of the history, ``rebuilt_days`` takes the supply of days without a
+    snapshot from the transfers, ``without_former`` takes out former partners.
+    """
+    t = _tables(spark, root)
+    h = _history(spark, root)
+    history = h.report()
+    exact = timeweighted.exact_weekly(h.openings, h.flows, h.hourly_rate, h.start, h.weeks)
+    bonus = history.select("week_start", "partner", "bonus")
+
+    missing = gaps.snapshot_gaps(t.snapshots, h.start.date(), h.end.date() - dt.timedelta(days=1))
+    columns = ["day", "address", "token_account", "token_symbol", "balance"]
+    rebuilt = gaps.rebuilt_snapshots(t.snapshots, t.transfers, missing).select(columns)
+    complete = replace(t, snapshots=t.snapshots.select(columns).unionByName(rebuilt))
+    is_residual = F.col("partner") == F.lit(RESIDUAL)
+
+    former = residual_without_former(h, read_table(spark, root, "former_partner_wallets"))
+    former = former.select("week_start", F.lit(RESIDUAL).alias("partner"), "adjusted_boost").join(bonus, ["week_start", "partner"])
+
+    def total(report: DataFrame) -> DataFrame:
+        return report.withColumnRenamed("total_boost", "payout")
+
+    return payments.method_comparison(
+        payments.payout_backtest(history, t.ledger, h.start.date(), (h.end - dt.timedelta(days=7)).date()),
+        {
+            "hourly": total(history),
+            "exact_balance": exact.withColumnRenamed("holder", "partner")
+            .join(bonus, ["week_start", "partner"])
+            .withColumn("payout", F.col("exact_boost") + F.col("bonus")),
+            "all_rate_changes": total(_history(spark, root, every_change=True).report()),
+            "reanchored": total(_history(spark, root, reanchor=True).report()),
+            "rebuilt_days": total(PayoutHistory(complete, h.as_of, h.weeks).report().filter(is_residual)),
+            "without_former": former.withColumn("payout", F.col("adjusted_boost") + F.col("bonus")),
+        },
+    ).orderBy("week_start", "partner")
+
+
 def partner_payout_statement(spark: SparkSession, root: str) -> DataFrame:
     return payments.payout_statement(_backtest(spark, root)).orderBy("partner")
 

@@ -37,6 +37,7 @@ KEYS = {
     "partner_balance_volatility_weekly": ["partner", "week_start"],
     "boost_current_and_past_week": ["partner"],
     "payout_ledger_clean": ["week_start", "partner"],
+    "backtest_method_comparison": ["week_start", "partner"],
     "boost_payout_backtest": ["week_start", "partner"],
     "backtest_accuracy_summary": ["partner"],
     "partner_payout_statement": ["partner"],

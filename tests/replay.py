@@ -1,7 +1,8 @@
 """The payout method replayed in plain Python, hour by hour, for comparison with the reports.
 
-Every balance is summed up from the start for each holder and hour; nothing
-is shared with the library.
+Every balance is summed up from the start for each holder and hour; only the
+supply of days without a snapshot comes from the statement that the tests
+compare the rebuilt snapshots with.
 """
 
 from __future__ import annotations
@@ -14,6 +15,9 @@ from functools import cached_property
 
 import duckdb
 
+from accrualkit.plans.plain_sql import plain_sql
+from tests.compare import duck_tables
+
 HOUR, DAY, WEEK = dt.timedelta(hours=1), dt.timedelta(days=1), dt.timedelta(days=7)
 START, END = dt.datetime(2026, 1, 19), dt.datetime(2026, 4, 13)
 HOURS = [START + i * HOUR for i in range(int((END - START) / HOUR))]
@@ -60,6 +64,7 @@ class Replay:
     """Reports over one folder of tables, each a list of rows as dictionaries."""
 
     def __init__(self, folder: str) -> None:
+        self.folder = folder
         con = duckdb.connect()
         con.execute("SET TimeZone = 'UTC'")
         read = lambda columns, table, where="true": con.execute(
@@ -246,6 +251,30 @@ class Replay:
             rows.append(dict(week_start=week, partner=name, computed=c, paid=p, delta=minus(c, p), delta_pct=percent(minus(c, p), p)))
         return rows
 
+    def backtest_method_comparison(self):
+        rebuilt = duck_tables(self.folder).sql(f"SELECT day, sum(balance) FROM ({plain_sql('snapshot_gap_backfill')}) WHERE token_symbol = 'USDS' GROUP BY day")
+        supply = self.supply | dict(rebuilt.fetchall())
+        before, self.supply = self.supply, supply
+        rebuilt = self.history(self.with_residual(self.partners))
+        self.supply = before
+        bonus = lambda name: self.bonuses.get(name, 0.0)
+        payouts = {name: {(r["week_start"], r["partner"]): r["total_boost"] for r in rows} for name, rows in {
+            "hourly": self.boost_weekly_history, "exact_balance": [], "all_rate_changes": self.boost_weekly_history_all_changes(),
+            "reanchored": self.boost_weekly_history_reanchored(), "rebuilt_days": [r for r in rebuilt if r["partner"] == "residual"],
+        }.items()}
+        for r in self.sampling_error_weekly():
+            exact = r["exact_boost"]
+            payouts["exact_balance"][r["week_start"], r["partner"]] = None if exact is None else cents(exact + bonus(r["partner"]))
+        adjusted = ((r["week_start"], r["adjusted_boost"]) for r in self.residual_dropped_partner_adjustment())
+        payouts["without_former"] = {(w, "residual"): None if x is None else cents(x + bonus("residual")) for w, x in adjusted}
+        rows = []
+        for r in self.boost_payout_backtest:
+            if r["computed"] is not None and r["paid"] is not None:
+                own = {name: found.get((r["week_start"], r["partner"])) for name, found in payouts.items()}
+                off = {name: cents(abs(x - r["paid"])) for name, x in own.items() if x is not None}
+                rows.append(dict(week_start=r["week_start"], partner=r["partner"], paid=r["paid"], **own, closest=min(off, key=off.get)))
+        return rows
+
     def boost_weekly_total_vs_paid(self):
         rows = []
         for (week,), own in by(self.boost_weekly_history, "week_start").items():

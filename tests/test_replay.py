@@ -18,6 +18,7 @@ REPORTS = [
     "boost_week_over_week",
     "boost_by_rate_step",
     "boost_payout_backtest",
+    "backtest_method_comparison",
     "boost_weekly_total_vs_paid",
     "backtest_accuracy_summary",
     "partner_payout_statement",
