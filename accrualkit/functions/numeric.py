@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from accrualkit.config import HOURS_PER_YEAR, RAY, SECONDS_PER_YEAR
@@ -22,6 +22,18 @@ def hourly_accrual(balance: Column, apy: Column) -> Column:
     return balance * apy / F.lit(float(HOURS_PER_YEAR))
 
 
+def exact_sum(amounts: Column, over: WindowSpec | None = None) -> Column:
+    """Sum of token amounts, equal whatever order the rows come in.
+
+    Amounts have six decimal places. They are added up as whole base units and
+    turned into a double once, so partial sums of other tasks, a rerun or a
+    late row can't move the result.  A sum above 9.2 * 10^12 tokens raises an
+    error instead of losing units.
+    """
+    units = F.sum(F.rint(amounts * F.lit(1e6)).cast("long"))
+    return (units if over is None else units.over(over)) / F.lit(1e6)
+
+
 def money(col: Column) -> Column:
     """Round to cents, half away from zero."""
     return F.round(col, 2)

@@ -54,7 +54,8 @@ def funding_origins(fundings: DataFrame) -> DataFrame:
         F.coalesce(F.col("_before") < F.col("first_funded_at"), F.lit(False)).alias("_open"),
     )
     while True:
-        chains = chains.checkpoint()
+        # Unions add up partitions, so the rows are dealt anew each time.
+        chains = chains.repartition("address").checkpoint()
         unfinished = chains.filter("_open")
         if unfinished.isEmpty():
             return chains.drop("_open")

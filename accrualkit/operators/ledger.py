@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from accrualkit.config import TOKEN, TRANSFER_KEY
+from accrualkit.functions.numeric import exact_sum
 from accrualkit.functions.timeutil import HOUR, ceil_hour, ts_lit
 from accrualkit.sources.scans import distinct_snapshots, snapshot_scan, transfer_scan
 
@@ -40,7 +41,7 @@ def opening_balance(
     per = (
         distinct_snapshots(mine.select("holder", "day", "token_account", "balance"))
         .groupBy("holder")
-        .agg(F.sum("balance").alias("opening"))
+        .agg(exact_sum(F.col("balance")).alias("opening"))
     )
     return holders.join(per, "holder", "left").select(
         "holder", F.coalesce(F.col("opening"), F.lit(0.0)).alias("opening")
@@ -65,7 +66,7 @@ def weekly_openings(
         "day", "address", "token_account", "balance"
     )
     mine = distinct_snapshots(snaps.join(holder_map, "address").select("holder", "day", "token_account", "balance"))
-    per = mine.groupBy("holder", "day").agg(F.sum("balance").alias("opening"))
+    per = mine.groupBy("holder", "day").agg(exact_sum(F.col("balance")).alias("opening"))
     anchors = holders.select(
         "holder", F.explode(F.array(*[F.lit(d) for d in days])).alias("day")
     )
@@ -186,7 +187,7 @@ def instant_flows(flows: DataFrame) -> DataFrame:
     derive from this one map-side combined aggregation, so the transfers
     are scanned and shuffled once.
     """
-    return flows.groupBy("holder", "block_time").agg(F.sum("delta").alias("delta"), F.count(F.lit(1)).alias("n"))
+    return flows.groupBy("holder", "block_time").agg(exact_sum(F.col("delta")).alias("delta"), F.count(F.lit(1)).alias("n"))
 
 
 def hourly_deltas(flows: DataFrame) -> DataFrame:
@@ -199,7 +200,7 @@ def hourly_deltas(flows: DataFrame) -> DataFrame:
     Columns: holder, hr, delta.
     """
     return flows.groupBy("holder", ceil_hour(F.col("block_time")).alias("hr")).agg(
-        F.sum("delta").alias("delta")
+        exact_sum(F.col("delta")).alias("delta")
     )
 
 
@@ -252,7 +253,7 @@ def _single_anchor_balance(openings: DataFrame, deltas: DataFrame, start: dt.dat
     flows = deltas.select("holder", "hr", F.lit(1).alias("_kind"), "delta")
     events = opening.unionByName(flows).unionByName(sample)
     w = Window.partitionBy("holder").orderBy("hr", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    run = events.withColumn("balance", F.sum(F.coalesce(F.col("delta"), F.lit(0.0))).over(w))
+    run = events.withColumn("balance", exact_sum(F.coalesce(F.col("delta"), F.lit(0.0)), w))
     return run.filter(F.col("_kind") == 2).select("holder", "hr", "balance")
 
 
@@ -293,5 +294,5 @@ def balance_from_deltas(
     return joined.select(
         "holder",
         "hr",
-        (F.col("opening") + F.sum(F.coalesce(F.col("delta"), F.lit(0.0))).over(w)).alias("balance"),
+        (F.col("opening") + exact_sum(F.coalesce(F.col("delta"), F.lit(0.0)), w)).alias("balance"),
     )

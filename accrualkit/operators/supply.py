@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accrualkit.config import RESIDUAL, TOKEN
+from accrualkit.functions.numeric import exact_sum
 from accrualkit.functions.timeutil import HOUR, ts_lit
 from accrualkit.sources.scans import distinct_snapshots, snapshot_scan
 
@@ -30,7 +31,7 @@ def owner_daily_balance(
     scan = snapshot_scan(snapshots, token, first_day, last_day).select("day", "address", "token_account", "balance")
     snaps = distinct_snapshots(scan)
     return snaps.groupBy("day", "address").agg(
-        F.sum("balance").alias("balance"), F.count(F.lit(1)).alias("accounts")
+        exact_sum(F.col("balance")).alias("balance"), F.count(F.lit(1)).alias("accounts")
     )
 
 
@@ -46,7 +47,7 @@ def daily_supply(
     """
     owners = owner_daily_balance(snapshots, token, first_day, last_day)
     return owners.groupBy("day").agg(
-        F.sum("balance").alias("total_supply"),
+        exact_sum(F.col("balance")).alias("total_supply"),
         F.count(F.when(F.col("balance") > 0, F.lit(1))).alias("holders"),
     )
 
@@ -96,7 +97,7 @@ def hourly_supply_filled(hours: DataFrame, daily: DataFrame, start: dt.datetime,
 
 def tracked_total(holder_hourly: DataFrame) -> DataFrame:
     """Sum of the tracked holders' balances per hour.  Columns: hr, tracked_total."""
-    return holder_hourly.groupBy("hr").agg(F.sum("balance").alias("tracked_total"))
+    return holder_hourly.groupBy("hr").agg(exact_sum(F.col("balance")).alias("tracked_total"))
 
 
 def residual_balance(
@@ -139,7 +140,7 @@ def with_residual(
     from pyspark.sql import Window
 
     is_res = F.col("holder") == F.lit(name)
-    tracked = F.sum(F.when(~is_res, F.col("balance"))).over(Window.partitionBy("hr"))
+    tracked = exact_sum(F.when(~is_res, F.col("balance")), Window.partitionBy("hr"))
     sup = F.broadcast(supply_hourly.select(F.col("hr").alias("_hr"), F.col("total_supply").alias("_supply")))
     j = holder_hourly.withColumn("_tracked", tracked).join(sup, F.col("hr") == F.col("_hr"), "left")
     resid = F.when(F.col("_supply").isNull(), F.lit(None).cast("double")).otherwise(
@@ -159,4 +160,4 @@ def former_balances(hourly: DataFrame, periods: DataFrame) -> DataFrame:
     day = F.to_date("hr")
     own = hourly.join(periods, F.col("holder") == F.col("lookup_address"))
     tracked = own.filter((day >= F.col("tracked_from")) & (day < F.col("tracked_until")))
-    return tracked.groupBy("hr").agg(F.sum("balance").alias("former_total"))
+    return tracked.groupBy("hr").agg(exact_sum(F.col("balance")).alias("former_total"))
