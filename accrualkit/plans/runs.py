@@ -35,6 +35,7 @@ from accrualkit.operators import (
     timeweighted,
 )
 from accrualkit.plans import ingest
+from accrualkit.plans.history_store import PayoutHistoryStore
 from accrualkit.plans.payout import LiveWeekReport, PayoutHistory, residual_without_former, week_to_date_report
 from accrualkit.session import ensure_utc, new_output_dir, shared_dir
 from accrualkit.sources.scans import transfer_scan
@@ -519,6 +520,14 @@ def hourly_balance_store(spark: SparkSession, root: str) -> DataFrame:
     return store.read()
 
 
+def boost_history_store(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    path = new_output_dir(spark, "boost_history_store")
+    store = PayoutHistoryStore(spark, path, t.snapshots, t.calls, t.wallets, t.bonuses, STORE_FIRST_DAY)
+    store.load(t.transfers, history_as_of(spark))
+    return store.read().orderBy("week_start", "partner")
+
+
 # -- streaming jobs -----------------------------------------------------------
 
 def _stream(spark: SparkSession, root: str, table: str) -> DataFrame:
