@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from accrualkit.functions.numeric import money, pct
+from accrualkit.functions.timeutil import week_start
 
 
 def payee_name(col):
@@ -161,3 +162,51 @@ def week_over_week(history: DataFrame) -> DataFrame:
         "avg_balance",
         (F.col("avg_balance") - F.col("_prev_bal")).alias("balance_change"),
     )
+
+
+def payout_release(
+    history: DataFrame, ledger: DataFrame, accruals: DataFrame, sampling: DataFrame, drift: DataFrame,
+    sampling_limit: float = 2.0, drift_amount: float = 0.05, drift_share: float = 0.02,
+) -> DataFrame:
+    """What each holder is still owed per week, and why a payout is held back.
+
+    A payout is held for the first reason that applies:
+
+    * ``missing hours``: an hour of the week has no balance or no rate;
+    * ``drift``: on a day of the week the replayed balance was off its snapshot by
+      more than ``drift_amount`` and more than ``drift_share`` of it;
+    * ``volatile``: sampling at hour starts moved the accrual by more than
+      ``sampling_limit`` percent.
+
+    ``accruals`` are the hourly rows (holder, hr, boost_hour), ``sampling`` has
+    week_start, partner, boost_diff_pct, and ``drift`` partner, day, snapshot,
+    diff.  What is unknown in the last two holds nothing back.
+
+    Columns: week_start, partner, computed, paid, due (below 0 if overpaid),
+    hours_missing, sampling_diff_pct, held_for (NULL if released).
+    """
+    key = ["week_start", "partner"]
+    missing = accruals.groupBy(week_start(F.col("hr")).alias("week_start"), F.col("holder").alias("partner")).agg(
+        F.count_if(F.col("boost_hour").isNull()).alias("hours_missing")
+    )
+    off = F.abs(F.col("diff"))
+    drifted = drift.filter((off > drift_amount) & (off > drift_share * F.abs(F.col("snapshot")))).select(
+        week_start(F.col("day")).alias("week_start"), "partner", F.lit(True).alias("drifted")
+    )
+    joined = (
+        history.select(*key, F.col("total_boost").alias("computed"))
+        .join(clean_ledger(ledger).select(*key, "paid"), key, "left")
+        .join(missing, key, "left")
+        .join(sampling.select(*key, F.round("boost_diff_pct", 4).alias("sampling_diff_pct")), key, "left")
+        .join(drifted.distinct(), key, "left")
+    )
+    paid = F.coalesce("paid", F.lit(0.0))
+    reason = (
+        F.when(F.col("hours_missing") > 0, "missing hours")
+        .when(F.col("drifted"), "drift")
+        .when(F.abs(F.col("sampling_diff_pct")) > sampling_limit, "volatile")
+    )
+    return joined.select(
+        *key, "computed", paid.alias("paid"), money(F.col("computed") - paid).alias("due"),
+        F.coalesce("hours_missing", F.lit(0)).alias("hours_missing"), "sampling_diff_pct", reason.alias("held_for"),
+    )

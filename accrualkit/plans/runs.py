@@ -27,6 +27,7 @@ from accrualkit.operators import (
     gaps,
     holdings,
     ledger,
+    parking,
     payments,
     payouts,
     rates,
@@ -464,8 +465,32 @@ def wallet_funding_origin(spark: SparkSession, root: str) -> DataFrame:
     return origins.select("address", "first_funder", "first_funded_at", "origin", "steps", "origin_partner")
 
 
+def transfer_balance_context(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return timeline.transfers_in_context(t.snapshots, t.transfers, as_utc(STORE_FIRST_DAY))
+
+
+def hour_start_parking(spark: SparkSession, root: str) -> DataFrame:
+    h = _history(spark, root)
+    found = parking.parked_over_hour_starts(h.holder_map, h.tables.transfers, h.hourly_rate, h.start, h.end)
+    return found.orderBy("partner", "hr", "wallet")
+
+
 # -- jobs that maintain tables ------------------------------------------------
 
+def payout_release(spark: SparkSession, root: str) -> DataFrame:
+    """Released payouts are written as one table, held ones with their reason as another."""
+    h = _history(spark, root)
+    checked = payments.payout_release(
+        h.report(), h.tables.ledger, h.accrual, sampling_error_weekly(spark, root), partner_eod_balance_vs_snapshot(spark, root)
+    )
+    out = new_output_dir(spark, "payout_release")
+    all_rows = ingest.write_table(checked, f"{out}/checked")
+    released = ingest.write_table(all_rows.filter(F.col("held_for").isNull()), f"{out}/released")
+    held = ingest.write_table(all_rows.filter(F.col("held_for").isNotNull()), f"{out}/held")
+    return released.unionByName(held).orderBy("week_start", "partner")
+
+
 def snapshot_gap_backfill(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     last = history_as_of(spark).date() - dt.timedelta(days=1)
@@ -477,7 +502,7 @@ def snapshot_gap_backfill(spark: SparkSession, root: str) -> DataFrame:
 def owner_balance_timeline(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     start = as_utc(STORE_FIRST_DAY)
-    periods = timeline.balance_periods(timeline.balance_changes(t.snapshots, t.transfers, start))
+    periods = timeline.balance_periods(timeline.balance_changes(t.snapshots, t.transfers, start), start)
     return ingest.write_table(periods, f"{new_output_dir(spark, 'owner_balance_timeline')}/periods")
 
 

@@ -81,6 +81,9 @@ KEYS = {
     "snapshot_gap_backfill": ["day", "token_account"],
     "owner_balance_timeline": ["address", "valid_from"],
     "wallet_funding_origin": ["address"],
+    "transfer_balance_context": ["tx_id", "outer_instruction_index", "inner_instruction_index"],
+    "hour_start_parking": ["partner", "hr", "wallet"],
+    "payout_release": ["week_start", "partner"],
     "residual_dropped_partner_adjustment": ["week_start"],
 }
 

@@ -200,6 +200,23 @@ class Replay:
             rows.append(dict(week_start=w, avg_balance=cents(balance), adjusted_avg_balance=cents(after[w][0]), boost=cents(boost), adjusted_boost=cents(after[w][1]), overcount=cents(over)))
         return rows
 
+    def hour_start_parking(self):
+        half, sent, returned = dt.timedelta(minutes=30), defaultdict(float), defaultdict(float)
+        for _, _, _, t, source, target, amount in self.transfers:
+            a, b, hour = self.wallets.get(source), self.wallets.get(target), t.replace(minute=0, second=0)
+            if b and not a and source is not None:
+                for h in (hour, hour + HOUR):
+                    if h - half < t <= h:
+                        sent[b, h, source] += amount
+            if a and not b and target is not None and hour < t <= hour + half:
+                returned[a, hour, target] += amount
+        rows = []
+        for (name, h, wallet), amount in sent.items():
+            parked = round(min(amount, returned[name, h, wallet]) * 1e6)
+            if parked > 0 and START <= h < END:
+                rows.append(dict(partner=name, hr=h, wallet=wallet, parked_raw=parked, boost=self.accrued(parked / 1e6, self.hourly_rate[h][1])))
+        return rows
+
     def tracked_hourly_total(self):
         return [dict(hr=h, tracked_total=sum(b[h] for b in self.partners.values())) for h in HOURS]
 
@@ -299,6 +316,36 @@ class Replay:
             rows.append(dict(partner=name, weeks=len(own), computed_total=c, paid_total=p, outstanding=c - p))
         return rows
 
+    def payout_release(self):
+        paid = defaultdict(list)
+        for week, name, amount in self.payments:
+            paid[week, name.strip().lower()].append(amount)
+        sampled = {(r["week_start"], r["partner"]): r["boost_diff_pct"] for r in self.sampling_error_weekly()}
+        snapshot = defaultdict(float)
+        for day, address, _, balance in self.snapshots:
+            snapshot[day, self.wallets.get(address)] += balance
+        steps = self.partner_steps()
+
+        def drifted(week, name):
+            for day in (week + dt.timedelta(days=i) for i in range(7)):
+                midnight = dt.datetime(day.year, day.month, day.day) + DAY
+                off = abs([b for t, b, _ in steps[name] if t < midnight][-1] - snapshot[day, name])
+                if day in self.supply and off > 0.05 and off > 0.02 * abs(snapshot[day, name]):
+                    return True
+            return False
+
+        rows = []
+        for r in self.boost_weekly_history:
+            week, name = r["week_start"], r["partner"]
+            own = [h for h in HOURS if monday(h) == week]
+            missing = sum(self.accrued(self.holders[name][h], self.hourly_rate[h][1]) is None for h in own)
+            off = sampled.get((week, name))
+            held = "missing hours" if missing else "drift" if name in steps and drifted(week, name) else "volatile" if abs(off or 0) > 2 else None
+            already = total(paid.get((week, name), [])) or 0.0
+            rows.append(dict(week_start=week, partner=name, computed=r["total_boost"], paid=already, due=cents(minus(r["total_boost"], already)),
+                             hours_missing=missing, sampling_diff_pct=None if off is None else round(off, 4), held_for=held))
+        return rows
+
     def unpaid_partner_weeks(self):
         paid = {(week, name.strip().lower()) for _, _, week, name, _ in self.ledger}
         rows = [dict(week_start=r["week_start"], partner=r["partner"], computed=r["total_boost"]) for r in self.boost_weekly_history]

@@ -30,6 +30,8 @@ REPORTS = [
     "sampling_error_weekly",
     "intra_hour_balance_swing",
     "current_week_boost_stream",
+    "hour_start_parking",
+    "payout_release",
 ]
 
 

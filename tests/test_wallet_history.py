@@ -55,7 +55,8 @@ def test_no_gap_and_no_day_before_it(ledger, spark):
 
 def test_periods_follow_each_other_and_differ(ledger):
     transfers, rows, table = ledger
-    periods = balance_periods(balance_changes(table(rows), transfers, dt.datetime(2024, 1, 2), sc.TOKEN))
+    first = dt.datetime(2024, 1, 2)
+    periods = balance_periods(balance_changes(table(rows), transfers, first, sc.TOKEN), first)
     found: dict[str, list] = {}
     for r in periods.orderBy("address", "valid_from").collect():
         found.setdefault(r.address, []).append((r.valid_from, r.valid_to, int(r.balance_raw) / 1e6))
