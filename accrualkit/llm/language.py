@@ -8,7 +8,8 @@ few pages lean on what is known above them. Counts are summed before they are sh
 with a third of all pages is one row per task.
 
 Defined results: a null or empty page is judged by the other evidence; a null address has the host
-and suffix ""; repeated rows are judged alike; an empty table gives an empty result.
+and suffix ""; repeated rows are judged alike; an empty table gives an empty result. A model that was
+taught nothing knows no language: all languages are null.
 """
 
 from __future__ import annotations
@@ -24,7 +25,14 @@ from pyspark.sql import functions as F
 
 from accrualkit.llm.texts import map_texts, stored
 
-HIDDEN = re.compile(r"<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>", re.DOTALL | re.IGNORECASE)
+OPENING = re.compile(r"<(?:(script|style)\b|(!--))?", re.IGNORECASE)
+#: What ends the hidden stretch after each opening; any other tag ends at the next bracket.
+CLOSING = {
+    "script": re.compile(r"</script\s*>", re.IGNORECASE),
+    "style": re.compile(r"</style\s*>", re.IGNORECASE),
+    "!--": re.compile("-->"),
+    "": re.compile(">"),
+}
 CELLS = 1 << 16
 
 
@@ -48,6 +56,30 @@ class TextModel:
         return (mean - mean.max()) * min(len(cells), most)
 
 
+def visible_text(page: str) -> str:
+    """The page with a space for each tag, comment, script and style.
+
+    What is never closed hides only its own tag. The next end of each kind is remembered, so a page is
+    read in time linear in its length, however many openings it has.
+    """
+    ahead: dict[str, re.Match | None] = {}
+
+    def end_of(kind: str, start: int) -> int | None:
+        if kind not in ahead or (ahead[kind] and ahead[kind].start() < start):
+            ahead[kind] = CLOSING[kind].search(page, start)
+        return ahead[kind].end() if ahead[kind] else None
+
+    parts, at = [], 0
+    while opening := OPENING.search(page, at):
+        kind = (opening[1] or opening[2] or "").lower()
+        end = end_of(kind, opening.end()) or end_of("", opening.start())
+        if end is None:
+            break
+        parts += page[at : opening.start()], " "
+        at = end
+    return "".join(parts) + page[at:]
+
+
 def triples(text: str) -> np.ndarray:
     """Cells of a text's letter triples."""
     plain = " ".join(re.findall(r"[^\W\d_]+", text.lower()))
@@ -69,7 +101,8 @@ def labelled_sample(docs: DataFrame, per_language: int = 300) -> tuple[list[str]
     nth = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
     picked = docs.where("lang is not null and text is not null").select("doc_id", "lang").withColumn("nth", nth)
     picked = picked.where(F.col("nth") <= per_language).select("doc_id", "lang").distinct()
-    rows = docs.select("doc_id", "lang", "text").join(F.broadcast(picked), ["doc_id", "lang"]).collect()
+    rows = docs.select("doc_id", "lang", "text").join(F.broadcast(picked), ["doc_id", "lang"])
+    rows = rows.dropDuplicates(["doc_id", "lang"]).collect()
     return [r.text or "" for r in rows], [r.lang for r in rows]
 
 
@@ -110,7 +143,7 @@ def page_languages(
 
     def make() -> Callable[[list[str]], Sequence[Sequence]]:
         def work(texts: list[str]) -> Sequence[Sequence]:
-            logs = [model.likelihoods(HIDDEN.sub(" ", t)) for t in texts]
+            logs = [model.likelihoods(visible_text(t)) for t in texts]
             return [logs, [np.exp(x) / np.exp(x).sum() for x in logs]]
 
         return work
@@ -126,6 +159,9 @@ def page_languages(
         declared.alias("declared"),
         F.col(html).alias("html"),
     )
+    if not model.languages:
+        nothing = {"language": "string", "confidence": "double", "text_language": "string"}
+        return source.select("page_id", "url", *(F.lit(None).cast(t).alias(c) for c, t in nothing.items()), "declared")
     keep = source.columns[:-1]
     read = stored(map_texts(source, keep, "html", make, "text_logs array<double>, text_odds array<double>"), "pages")
     joined = read

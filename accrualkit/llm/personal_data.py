@@ -30,7 +30,8 @@ IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9]){11,}")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 ADDRESS = re.compile(r"[^\s<>\"'`]+")
-ACCOUNT = re.compile(r"(?i:\s*(?:no|nr|number|id)\b\.?)?\s*[:=#]?\s*([A-Za-z0-9](?:[ -]?[A-Za-z0-9]){5,33})")
+# White space is never given back, so a long stretch of it is read once.
+ACCOUNT = re.compile(r"(?i:\s*+(?:no|nr|number|id)\b\.?)?\s*+[:=#]?\s*+([A-Za-z0-9](?:[ -]?[A-Za-z0-9]){5,33})")
 SCHEMES = ("http://", "https://", "ftp://")
 #: Words that announce an account or identity number.
 CUES = ("iban", "account", "acct", "passport", "ssn", "konto", "compte", "cuenta")
