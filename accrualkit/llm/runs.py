@@ -125,7 +125,14 @@ def digest(found: DataFrame, counted: tuple[str, ...], base: tuple[str, ...]) ->
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every document."""
     kinds = ("assign", "access", "hex")
-    return digest(secrets(table(spark, folder, "documents"), secret_scan.train()), kinds, kinds)
+    docs = table(spark, folder, "documents")
+    return digest(secrets(docs, secret_field(docs)), kinds, kinds)
+
+
+def secret_field(docs: DataFrame, sample: int = 1000) -> secret_scan.Field:
+    """The random field that finds secrets, fitted with up to ``sample`` of the texts, chosen by hash."""
+    texts = docs.where("text is not null").select("text").orderBy(F.xxhash64("text"), "text").limit(sample)
+    return secret_scan.train([r.text for r in texts.collect()])
 
 
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,9 @@ the words on both sides, how far back a cue word such as "key" is, and whether t
 code. It judges every token near a cue word or near a token of unusual shape; the best tags of such
 a stretch are decoded by Viterbi.
 
-The field is trained in numpy on lines composed from templates with random values.
+The field is trained in numpy on lines composed from templates with random values, and on a bounded
+sample of real texts, where only what the patterns find counts as secret. So words that are merely rare
+are learned as harmless.
 
 Kinds: ``assign``, ``access``, ``hex`` and ``field``. Spans are in code points, their end is
 exclusive. A stretch that a pattern covers gets no ``field`` span.
@@ -112,6 +114,8 @@ def features_of(tokens: Sequence[str], code: bool) -> list[list[int]]:
         names += [f"ahead {w}" for w in [w for w in after if w.isalpha()][:2]] + [f"before {low[i + 1] if i + 1 < len(low) else ''}"[:20]]
         names += [f"varied {min(len(set(token)) // 4, 6)}", f"hard {min(max(map(len, re.split('[aeiouy]', low[i]))), 7)} {size}"]
         names += [f"word {low[i]}"] * (len(token) < 12)
+        loud = [t.isalpha() and t.isupper() for t in tokens[max(i - 2, 0) : i + 3]]
+        names += [f"loud {min(sum(loud), 3)} {form}"]
         out.append([zlib.crc32(n.encode()) % BUCKETS for n in names])
         cue = 0 if CUE.search(token) else min(cue + 1, 9)
     return out
@@ -159,6 +163,8 @@ def composed(rng: np.random.Generator, lines: int) -> list[tuple[list[list[int]]
         head, _, tail = re.sub("{w}", lambda _: words(1, 9), line.replace("{n}", value)).partition("{s}")
         if look == "text":
             head, tail = f"{words(0, 6)} {head}", f"{tail} {words(0, 6)}"
+            if not true and rng.random() < 0.2:  # headings in capitals, also with accents
+                head = head.upper().translate(str.maketrans("EAO", rng.choice(["EAO", "ÈAÔ", "ÉÄÖ"])))
         start, end = len(head), len(head) + len(value) * true
         found = [*TOKEN.finditer(head + value * true + tail)]
         tags = [OUTSIDE if not start <= m.start() < end else BEGIN if m.start() == start else INSIDE for m in found]
@@ -167,12 +173,27 @@ def composed(rng: np.random.Generator, lines: int) -> list[tuple[list[list[int]]
     return out
 
 
-def train(lines: int = 4000, epochs: int = 4, seed: int = 3) -> Field:
-    """Fit the field by stochastic gradient ascent on the tags' conditional likelihood."""
+def from_patterns(texts: Sequence[str]) -> Iterator[tuple[list[list[int]], list[int], list[bool]]]:
+    """What the field judges in real texts, as in ``composed``: only what the patterns find counts as secret."""
+    for text in texts:
+        spans, code = pattern_spans(text), looks_like_code(text)
+        for tokens in stretches(text):
+            words = [m[0] for m in tokens]
+            inside = [next((s for _, s, e in spans if s < m.end() and m.start() < e), None) for m in tokens]
+            tags = [OUTSIDE if s is None else INSIDE if i and inside[i - 1] == s else BEGIN for i, s in enumerate(inside)]
+            if words:
+                yield features_of(words, code), tags, [p or t != OUTSIDE for p, t in zip(possible_secrets(words), tags, strict=True)]
+
+
+def train(texts: Sequence[str] = (), lines: int = 4000, epochs: int = 4, seed: int = 3) -> Field:
+    """Fit the field by stochastic gradient ascent on the tags' conditional likelihood.
+
+    It learns from composed lines and from real ``texts``, which show it what ordinary words look like.
+    """
     rng = np.random.default_rng(seed)
     field = Field(np.zeros((BUCKETS, 3)), np.zeros((3, 3)))
     field.steps[OUTSIDE, INSIDE] = -1e9
-    made = composed(rng, lines)
+    made = [*composed(rng, lines), *from_patterns(texts)]
     for epoch in range(epochs):
         for k in rng.permutation(len(made)):
             features, tags, possible = made[k]
@@ -218,13 +239,22 @@ def stretches(text: str) -> Iterator[list[re.Match]]:
         yield tokens[cut:]
 
 
-def find(text: str, field: Field) -> list[Span]:
-    """All spans of a text by start, then in the order of KINDS."""
+def pattern_spans(text: str) -> list[Span]:
+    """Secrets of known forms."""
     spans = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[1]) >= 6]
     spans += [("access", *m.span()) for m in ACCESS.finditer(text)]
-    spans += [("hex", *m.span()) for m in HEX.finditer(text)]
+    return spans + [("hex", *m.span()) for m in HEX.finditer(text)]
+
+
+def looks_like_code(text: str) -> bool:
+    return sum(map(text.count, "{}=;")) * 100 > len(text)
+
+
+def find(text: str, field: Field) -> list[Span]:
+    """All spans of a text by start, then in the order of KINDS."""
+    spans = pattern_spans(text)
     known = sorted((s[1], s[2]) for s in spans)
-    code = sum(map(text.count, "{}=;")) * 100 > len(text)
+    code = looks_like_code(text)
     covered = 0
     for tokens in stretches(text):
         words = [m[0] for m in tokens]
