@@ -8,6 +8,10 @@ the documents that its predecessor kept and the folder holds the source tables.
 3. Documents that hold benchmark passages go.
 4. Secrets are masked in the text.
 5. Texts are encoded as token ids.
+
+In every stage, a null text counts as empty and stays null, and empty texts are kept, repeated ones
+too. Of repeated rows with words one stays. The first four stages keep all columns; ``n_chars``, where
+there is one, follows the masked text. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -15,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accrualkit.llm import runs, secret_scan
+from accrualkit.llm import runs
 from accrualkit.llm.byte_pairs import token_ids
 from accrualkit.llm.decontamination import contamination
 from accrualkit.llm.near_duplicates import one_of_each_group
@@ -44,7 +48,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with secrets in their texts masked."""
-    return mask_secrets(docs, secret_scan.train()).withColumn("n_chars", F.length("text").cast("long"))
+    masked = mask_secrets(docs, runs.secret_field(docs))
+    return masked.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else masked
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
