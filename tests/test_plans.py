@@ -83,6 +83,7 @@ WRITERS = {
     "token_account_directory", "hourly_balance_store", "transfer_stream_ingest",
     "live_partner_balance_stream", "current_week_boost_stream", "large_transfer_alert_stream",
     "hourly_volume_stream", "daily_supply_stream", "rate_change_alert_stream",
+    "snapshot_gap_backfill", "owner_balance_timeline", "boost_history_store", "payout_release",
 }
 BATCH_REPORTS = sorted(
     name
