@@ -131,7 +131,11 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 def secret_field(docs: DataFrame, sample: int = 1000) -> secret_scan.Field:
     """The random field that finds secrets, fitted with up to ``sample`` of the texts, chosen by hash."""
-    texts = docs.where("text is not null").select("text").orderBy(F.xxhash64("text"), "text").limit(sample)
+    own = F.xxhash64("text")
+    texts = docs.where("text is not null").select("text")
+    # Hashes are compared first, so the driver gets no more than the texts that are picked.
+    last = texts.select(own.alias("hash")).distinct().orderBy("hash").limit(sample).agg(F.max("hash")).first()[0]
+    texts = texts.where(own <= F.lit(last)).dropDuplicates(["text"]).orderBy(own, "text")
     return secret_scan.train([r.text for r in texts.collect()])
 
 
