@@ -22,11 +22,13 @@ from accrualkit.functions.timeutil import as_utc, day_spine
 from accrualkit.operators import (
     activity,
     audit,
+    depositors,
     dims,
     funding,
     gaps,
     holdings,
     ledger,
+    migration,
     parking,
     payments,
     payouts,
@@ -476,6 +478,20 @@ def hour_start_parking(spark: SparkSession, root: str) -> DataFrame:
     return found.orderBy("partner", "hr", "wallet")
 
 
+def partner_depositor_payouts(spark: SparkSession, root: str) -> DataFrame:
+    h = _history(spark, root, residual=None)
+    deposited = depositors.deposits(h.holder_map, h.tables.transfers, h.end)
+    split = depositors.depositor_payouts(deposited, h.accrual, h.start, h.hours_count)
+    return split.withColumnRenamed("holder", "partner")
+
+
+def partner_migration_weekly(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    opening_day = STORE_FIRST_DAY - dt.timedelta(days=1)
+    weekly = migration.migration_weekly(_partners(t), t.transfers, t.snapshots, opening_day)
+    return weekly.orderBy("week_start", "to_partner", "from_partner")
+
+
 # -- jobs that maintain tables ------------------------------------------------
 
 def payout_release(spark: SparkSession, root: str) -> DataFrame:

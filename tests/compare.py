@@ -84,6 +84,8 @@ KEYS = {
     "transfer_balance_context": ["tx_id", "outer_instruction_index", "inner_instruction_index"],
     "hour_start_parking": ["partner", "hr", "wallet"],
     "payout_release": ["week_start", "partner"],
+    "partner_depositor_payouts": ["week_start", "partner", "depositor"],
+    "partner_migration_weekly": ["week_start", "from_partner", "to_partner"],
     "residual_dropped_partner_adjustment": ["week_start"],
 }
 

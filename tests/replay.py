@@ -217,6 +217,32 @@ class Replay:
                 rows.append(dict(partner=name, hr=h, wallet=wallet, parked_raw=parked, boost=self.accrued(parked / 1e6, self.hourly_rate[h][1])))
         return rows
 
+    def partner_depositor_payouts(self):
+        moves = defaultdict(list)
+        for _, _, _, t, source, target, amount in self.transfers:
+            a, b = self.wallets.get(source), self.wallets.get(target)
+            if b and not a and source is not None:
+                moves[b].append((t, source, round(amount * 1e6)))
+            if a and not b and target is not None:
+                moves[a].append((t, target, -round(amount * 1e6)))
+        rows = []
+        for name, b in self.partners.items():
+            own, at, held = sorted(moves[name]), 0, defaultdict(int)
+            parts, positions = defaultdict(list), defaultdict(list)
+            for h in HOURS:
+                while at < len(own) and own[at][0] <= h:
+                    held[own[at][1]] += own[at][2]
+                    at += 1
+                accrued, inside = self.accrued(b[h], self.hourly_rate[h][1]), {w: x for w, x in held.items() if x > 0}
+                for w, x in inside.items() or [(None, None)]:
+                    share = 1 if x is None else x / sum(inside.values())
+                    parts[monday(h), w].append(None if accrued is None else accrued * share)
+                    positions[monday(h), w].append(x)
+            for (week, w), boosts in parts.items():
+                average = None if w is None else sum(positions[week, w]) / 168 / 1e6
+                rows.append(dict(week_start=week, partner=name, depositor=w, avg_position=average, boost=total(boosts)))
+        return rows
+
     def tracked_hourly_total(self):
         return [dict(hr=h, tracked_total=sum(b[h] for b in self.partners.values())) for h in HOURS]
 

@@ -32,6 +32,7 @@ REPORTS = [
     "current_week_boost_stream",
     "hour_start_parking",
     "payout_release",
+    "partner_depositor_payouts",
 ]
 
 
