@@ -120,13 +120,20 @@ def hashed_sets(docs: DataFrame, id: str, text: str, words: int, bands: int, row
 
 
 def candidate_groups(sets: DataFrame) -> DataFrame:
-    """(set_id, leaders) of each set that shares a band value with another set."""
+    """(set_id, leaders, blocks) of each set that shares a band value with another set.
+
+    ``blocks`` says, for each leader, into how many blocks its group is split.
+    """
     banded = sets.select("set_id", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("set_id").alias("leader"), F.max("set_id").alias("last"))
+    joined = stored(banded.join(shared.where("leader != last"), "band").select("set_id", "leader").distinct(), "joined")
+    sizes = joined.groupBy("leader").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    own = F.array_sort(F.collect_list(F.struct("leader", "blocks")))
     return (
-        banded.join(shared.where("leader != last"), "band")
+        joined.join(sizes, "leader")
         .groupBy("set_id")
-        .agg(F.array_sort(F.collect_set("leader")).alias("leaders"))
+        .agg(own.alias("own"))
+        .select("set_id", F.col("own.leader").alias("leaders"), F.col("own.blocks").alias("blocks"))
     )
 
 
@@ -194,20 +201,21 @@ def share_any(lists: list[list[int]], a: np.ndarray, b: np.ndarray) -> np.ndarra
 def verified_links(members: DataFrame, similarity: float, words: int) -> DataFrame:
     """(set_id, root, links): what each set is linked to within each pair of blocks.
 
-    ``members`` has set_id, copies, leaders and a text. A pair that meets in several groups is
-    counted in the group of its smallest common leader only.
+    ``members`` has set_id, copies, leaders, blocks and a text. A pair that meets in several groups
+    is counted in the group of its smallest common leader only. Rows are dealt by pair of blocks, so
+    a large group is spread over tasks.
     """
 
     def make() -> Callable[[list[str]], Sequence[Sequence]]:
         shingler = Shingler(words, 1, 1)
         return lambda texts: [[shingler.shingles(t).tobytes() for t in texts]]
 
-    sets = map_texts(members, ["set_id", "copies", "leaders"], "text", make, "shingles binary")
-    sizes = members.select(F.explode("leaders").alias("leader")).groupBy("leader").agg(F.count("*").alias("size"))
-    grouped = sets.withColumn("leader", F.explode("leaders")).join(sizes, "leader")
-    blocks = F.ceil(F.col("size") / BLOCK)
-    grouped = grouped.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks"))
-    tasks = grouped.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+    sets = map_texts(members, ["set_id", "copies", "leaders", "blocks"], "text", make, "shingles binary")
+    grouped = sets.withColumn("group", F.explode(F.arrays_zip("leaders", "blocks"))).select(
+        "set_id", "copies", "leaders", "shingles", F.col("group.leaders").alias("leader"), F.col("group.blocks").alias("count")
+    )
+    block = F.pmod(F.xxhash64("set_id"), "count")
+    tasks = grouped.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("count") - 1))).select(
         "leader",
         F.least("block", "other").alias("first"),
         F.greatest("block", "other").alias("second"),
@@ -278,7 +286,7 @@ def near_duplicates(
     wanted = candidate_groups(sets).join(sets.drop("bands"), "set_id")
     texts = docs.select(F.col(id).alias("own_id"), F.xxhash64(text).alias("own_hash"), F.col(text).alias("text"))
     members = wanted.join(texts, wanted["doc_id"].eqNullSafe(F.col("own_id")) & (F.col("text_hash") == F.col("own_hash")))
-    members = stored(members.select("set_id", "copies", "leaders", "text").dropDuplicates(["set_id"]), "members")
+    members = stored(members.select("set_id", "copies", "leaders", "blocks", "text").dropDuplicates(["set_id"]), "members")
     found = stored(verified_links(members, similarity, words), "found")
     groups = connected(found.select("set_id", "root"))
     links = found.groupBy("set_id").agg(F.sum("links").alias("links"))
