@@ -94,13 +94,17 @@ class Replay:
         at = [bisect_right(times, h) - 1 for h in HOURS]
         return {h: steps[i] if i >= 0 else (None, None) for h, i in zip(HOURS, at, strict=True)}
 
+    def rate_steps(self, until=END):
+        """(time, yield) of the last call of each day."""
+        return sorted({t.date(): (t, apy) for t, apy in self.rate_calls if t <= until}.values())
+
     @cached_property
     def hourly_rate(self):
-        return self.in_force(sorted({t.date(): (t, apy) for t, apy in self.rate_calls}.values()))
+        return self.in_force(self.rate_steps())
 
     # -- balances -------------------------------------------------------------
-    def balances(self, holders, reanchor=False):
-        """{holder: {hour: balance}} for a table of addresses and their holders."""
+    def balances(self, holders, reanchor=()):
+        """{holder: {hour: balance}} for a table of addresses and their holders, opened again at some Mondays."""
         opening = defaultdict(float)
         for day, address, _, balance in self.snapshots:
             opening[day, holders.get(address)] += balance
@@ -115,7 +119,7 @@ class Replay:
             moves, at = sorted(flows[holder]), 0
             balance, out[holder] = opening[(START - DAY).date(), holder], {}
             for h in HOURS:
-                if reanchor and h in MONDAYS:
+                if h in reanchor:
                     balance = opening[(h - DAY).date(), holder]
                     while at < len(moves) and moves[at][0] < h:
                         at += 1
@@ -177,7 +181,7 @@ class Replay:
         return self.history(self.holders, self.in_force(self.rate_calls))
 
     def boost_weekly_history_reanchored(self):
-        return self.history(self.with_residual(self.balances(self.wallets, reanchor=True)))
+        return self.history(self.with_residual(self.balances(self.wallets, reanchor=MONDAYS)))
 
     def boost_history_by_address(self):
         own = self.balances({a: a for a in self.wallets})
@@ -440,7 +444,7 @@ class Replay:
 
     def current_week_boost_stream(self):
         rows = []
-        final = {name: {h: b for h, b in own.items()} for name, own in self.balances(self.wallets, reanchor=True).items()}
+        final = {name: {h: b for h, b in own.items()} for name, own in self.balances(self.wallets, reanchor=MONDAYS).items()}
         for week, name, balance, boost in self.weekly(final):
             if week == MONDAYS[-1].date():
                 bonus = self.bonuses.get(name, 0.0)
@@ -456,3 +460,29 @@ class Replay:
             rows += [dict(effective_time=t, ssr_apy=apy, partner=name, hours=len(own), avg_balance=mean(own), boost=total(self.accrued(x, apy) for x in own))
                      for (t, apy), own in steps.items() if t]
         return rows
+
+    def rate_change_payout_impact(self):
+        steps = self.rate_steps()
+        before = {t: apy for (t, _), (_, apy) in zip(steps, [(None, None), *steps], strict=False)}
+        rows = []
+        for name, b in self.holders.items():
+            for t, apy in steps:
+                own = [b[h] for h in HOURS if self.hourly_rate[h][0] == t]
+                boost, old = (total(self.accrued(x, rate) for x in own) for rate in (apy, before[t]))
+                rows.append(dict(effective_time=t, ssr_apy=apy, prev_apy=before[t], partner=name, hours=len(own), boost=boost,
+                                 boost_at_prev_rate=old, impact=minus(boost, old)))
+        return [r for r in rows if r["hours"]]
+
+    def current_week_projection(self):
+        now, week = dt.datetime(2026, 4, 12, 13, 30), MONDAYS[-1]
+        hours = [h for h in HOURS if week <= h and h + HOUR <= now]
+        partners = self.balances(self.wallets, reanchor=[week - WEEK])
+        newest = self.supply[max(d for d in self.supply if d <= now.date())]
+        left = lambda h: max(0.0, self.supply.get(h.date(), newest) - sum(b[h] for b in partners.values()))
+        rates, rows = self.in_force(self.rate_steps(now)), []
+        for name, b in {**partners, "residual": {h: left(h) for h in hours}}.items():
+            boost, bonus = total(self.accrued(b[h], rates[h][1]) for h in hours), self.bonuses.get(name, 0.0)
+            full = boost * 168 / len(hours)
+            rows.append(dict(partner=name, current_week_hours=len(hours), boost_so_far=cents(boost), projected_boost=cents(full),
+                             projected_bonus=cents(bonus), projected_total=cents(full + bonus)))
+        return rows

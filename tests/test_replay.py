@@ -33,6 +33,8 @@ REPORTS = [
     "hour_start_parking",
     "payout_release",
     "partner_depositor_payouts",
+    "rate_change_payout_impact",
+    "current_week_projection",
 ]
 
 
