@@ -9,12 +9,14 @@ The trees are trained in numpy on pages composed from random words and markup of
 
 The text has one line for each block, white space within a block is one space, and character
 references are decoded. Defined results: null, empty and text-free pages give an empty text; broken
-markup is closed as browsers do for heads, paragraphs and list items; repeated rows give equal texts.
+markup is closed as browsers do for heads, paragraphs, list items and comments; repeated rows give
+equal texts.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -82,6 +84,7 @@ class PageParser(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.page = Page([Node("html", -1, 0, frozenset(), 0)])
         self.open: list[tuple[str, int]] = [("html", 0)]
+        self.times_open: Counter[str] = Counter()
         self.text: list[str] = []
         self.unseen = self.links = 0
 
@@ -114,11 +117,14 @@ class PageParser(HTMLParser):
             parent.children += 1
             node = len(self.page.nodes) - 1
         self.open.append((tag, node))
+        self.times_open[tag] += 1
         self.unseen += tag in UNSEEN
         self.links += tag == "a"
 
     def end_head(self, inner: bool = False) -> None:
         """Ends an open head, whose end tag can be left out; with ``inner`` also if elements in it are open."""
+        if not self.times_open["head"]:
+            return
         for at in range(1, len(self.open)) if inner else [len(self.open) - 1]:
             if self.open[at][0] == "head":
                 self.cut(at)
@@ -127,6 +133,8 @@ class PageParser(HTMLParser):
     def close_before(self, tag: str) -> None:
         """Ends what a new block ends by itself: a paragraph, or an item of the same list."""
         ends = CLOSES.get(tag, set()) | {"p"}
+        if not any(self.times_open[name] for name in ends):
+            return
         for at in range(len(self.open) - 1, 0, -1):
             name = self.open[at][0]
             if name in ends:
@@ -138,17 +146,42 @@ class PageParser(HTMLParser):
     def cut(self, at: int) -> None:
         self.end_block()
         for tag, _ in self.open[at:]:
-            self.unseen -= tag in UNSEEN
-            self.links -= tag == "a"
+            self.closed(tag)
         del self.open[at:]
 
+    def closed(self, tag: str) -> None:
+        self.times_open[tag] -= 1
+        self.unseen -= tag in UNSEEN
+        self.links -= tag == "a"
+
+    def goahead(self, end: bool) -> None:
+        self.last_end = self.rawdata.rfind(">")
+        super().goahead(end)
+
+    def parse_starttag(self, i: int) -> int:
+        """The tag's end, or -1 at once if none can follow."""
+        return super().parse_starttag(i) if i < self.last_end else -1
+
+    def parse_comment(self, i: int, report: bool = True) -> int:
+        """The comment's end; one that is never closed reaches to the end of the page, as in browsers."""
+        end = super().parse_comment(i, report)
+        return end if end >= 0 else len(self.rawdata)
+
+    def parse_marked_section(self, i: int, report: bool = True) -> int:
+        """The section's end; one without a known name ends at the next ``>``."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.parse_bogus_comment(i, False)
+
     def handle_endtag(self, tag: str) -> None:
+        if not self.times_open[tag]:
+            return
         for at in range(len(self.open) - 1, 0, -1):
             name = self.open[at][0]
             if name == tag:
                 if tag in INLINE:
-                    self.unseen -= tag in UNSEEN
-                    self.links -= tag == "a"
+                    self.closed(tag)
                     del self.open[at]
                 else:
                     self.cut(at)

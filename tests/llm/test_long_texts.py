@@ -8,6 +8,7 @@ import time
 
 import pytest
 
+from accrualkit.llm.html_text import parse
 from accrualkit.llm.language import labelled_sample, learn, page_languages, visible_text
 from accrualkit.llm.personal_data import anchors, find
 
@@ -42,3 +43,24 @@ def test_pages_without_any_labelled_document(spark):
     model = learn(*labelled_sample(docs))
     assert sorted((r.page_id, r.language, r.declared) for r in page_languages(pages, model).collect()) == [(1, None, "de"), (2, None, "")]
     assert page_languages(pages.limit(0), model).count() == 0
+
+
+@pytest.mark.parametrize("opening", ["<!--", "<![if ", "<![x[", "<a ", '<a b="', "<script>", "<", "<b>", "</p>", "&"])
+def test_page_trees_take_linear_time(opening):
+    start = time.perf_counter()
+    parse("<p>Text</p>" + "<div>" * 20_000 + opening * 20_000)
+    assert time.perf_counter() - start < 5
+
+
+@pytest.mark.parametrize(
+    ("page", "texts"),
+    [
+        ("<p>one<![x[ two > three", ["one three"]),
+        ("<p>one<![<b>two</b>", ["onetwo"]),
+        ("<p>one<!-- <p>two</p>", ["one"]),
+        ("<p>one</i> two</div> three</p>four", ["one two three", "four"]),
+        ("<body><p>one<body>two", ["one", "two"]),
+    ],
+)
+def test_pages_with_broken_markup(page, texts):
+    assert [text for _, text in parse(page).blocks] == texts
