@@ -16,7 +16,7 @@ equal texts.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -84,7 +84,7 @@ class PageParser(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.page = Page([Node("html", -1, 0, frozenset(), 0)])
         self.open: list[tuple[str, int]] = [("html", 0)]
-        self.times_open: Counter[str] = Counter()
+        self.times_open: dict[str, int] = defaultdict(int)
         self.text: list[str] = []
         self.unseen = self.links = 0
 
@@ -132,9 +132,10 @@ class PageParser(HTMLParser):
 
     def close_before(self, tag: str) -> None:
         """Ends what a new block ends by itself: a paragraph, or an item of the same list."""
-        ends = CLOSES.get(tag, set()) | {"p"}
-        if not any(self.times_open[name] for name in ends):
+        closes = CLOSES.get(tag)
+        if not self.times_open["p"] and not (closes and any(self.times_open[name] for name in closes)):
             return
+        ends = closes | {"p"} if closes else {"p"}
         for at in range(len(self.open) - 1, 0, -1):
             name = self.open[at][0]
             if name in ends:
