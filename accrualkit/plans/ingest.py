@@ -14,7 +14,7 @@ from accrualkit.config import TOKEN, TRANSFER_KEY
 from accrualkit.functions.timeutil import DAY, HOUR, as_date, ts_lit
 from accrualkit.operators import ledger
 from accrualkit.operators.dims import holders_of, partner_map
-from accrualkit.plans.tables_io import LOAD_COLUMN, has_data, load_sequence, newest_version
+from accrualkit.plans.tables_io import LOAD_COLUMN, distinct_together, has_data, load_sequence, newest_version
 from accrualkit.sources.tables import BALANCE_SNAPSHOTS_SCHEMA, TOKEN_TRANSFERS_SCHEMA
 
 KEY = list(TRANSFER_KEY)
@@ -72,9 +72,7 @@ def append_new_transfers(batch: DataFrame, table: str, quarantine: str) -> None:
     """
     spark = batch.sparkSession
     checked = with_reject_reason(batch.select(*TRANSFER_COLUMNS))
-    # Rows sharing a transfer key are exact copies, so removing repeated
-    # rows keeps one row per transfer (a hash aggregation).
-    valid = checked.filter(F.col("reject_reason").isNull()).select(*TRANSFER_COLUMNS).distinct()
+    valid = checked.filter(F.col("reject_reason").isNull()).select(*TRANSFER_COLUMNS)
     bad = checked.filter(F.col("reject_reason").isNotNull()).distinct()
     if has_data(spark, table):
         # A valid row's month follows from its time, so there are few of them.
@@ -85,7 +83,10 @@ def append_new_transfers(batch: DataFrame, table: str, quarantine: str) -> None:
     if has_data(spark, quarantine):
         q_old = spark.read.parquet(quarantine).select("block_month", *KEY)
         bad = bad.join(q_old, _key_match(bad, q_old), "left_anti")
-    valid.hint("rebalance", "block_month").write.mode("append").partitionBy("block_month").parquet(table)
+    # Rows sharing a transfer key are exact copies, so removing repeated
+    # rows keeps one row per transfer (a hash aggregation).
+    valid = distinct_together(valid, "block_month", *KEY)
+    valid.write.mode("append").partitionBy("block_month").parquet(table)
     bad.write.mode("append").parquet(quarantine)
 
 
@@ -114,10 +115,8 @@ def upsert_snapshots(batch: DataFrame, table: str, quarantine: str, seq: int | N
     ).isNotNull()
     rows.filter(~ok).withColumn(LOAD_COLUMN, F.lit(seq)).write.mode("append").parquet(quarantine)
     (
-        rows.filter(ok)
-        .distinct()
+        distinct_together(rows.filter(ok), *SNAPSHOT_KEY)
         .withColumn(LOAD_COLUMN, F.lit(seq))
-        .hint("rebalance", "day")
         .write.mode("append")
         .partitionBy("day")
         .parquet(table)

@@ -53,6 +53,15 @@ def load_sequence() -> int:
     return time.time_ns()
 
 
+def distinct_together(rows: DataFrame, *key: str) -> DataFrame:
+    """Distinct rows, with those of close ``key`` values in the same partition.
+
+    Rows that are equal have equal keys, so one shuffle by ranges of the key
+    serves both the removal of repeated rows and the layout of the files.
+    """
+    return rows.repartitionByRange(*key).distinct()
+
+
 def newest_version(df: DataFrame, key: list[str], order: str = LOAD_COLUMN) -> DataFrame:
     """Keep, per key, the row with the greatest ``order`` value; drop ``order``.
 

@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import os
 import random
+import re
 
 from pyspark.sql import functions as F
+from pyspark.sql.readwriter import DataFrameWriter
 
 from accrualkit.plans.ingest import (
     HourlyBalanceStore,
@@ -36,6 +38,20 @@ def test_transfer_ingest_rerun_leaves_table_unchanged(spark, scratch_dir):
     ).count()
 
 
+def test_transfer_load_shuffles_valid_rows_once(spark, scratch_dir, monkeypatch):
+    plans = []
+    parquet = DataFrameWriter.parquet
+
+    def noted(writer, path, *args, **kwargs):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        parquet(writer, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    transfers = load_tables(spark, data_dir("odd")).transfers
+    append_new_transfers(transfers, os.path.join(scratch_dir, "t"), os.path.join(scratch_dir, "q"))
+    assert len(re.findall("Exchange |REBALANCE", plans[0])) == 1
+
+
 def test_invalid_transfers_are_quarantined_with_first_failed_check(spark, scratch_dir):
     # Made-up transfer rows, each broken in one way.
     good = sc.transfer_row("2026-01-05 10:00:00", "S", "R", 5.0, "USDS", n=1)
