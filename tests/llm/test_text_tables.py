@@ -10,6 +10,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from accrualkit.llm import toxicity
 from accrualkit.llm.decontamination import contamination
 from accrualkit.llm.language import learn, page_languages
 from accrualkit.llm.near_duplicates import near_duplicates, one_of_each_group
@@ -149,3 +150,16 @@ def test_page_language_weighs_the_evidence(spark):
     pages += [(50, "https://a.example.de/y", None), (51, None, "<p>the cat and the dog"), (52, None, None)]
     found = {r.page_id: r.language for r in page_languages(spark.createDataFrame(pages, "page_id long, url string, html string"), model).collect()}
     assert len(found) == 23 and found[3] == found[50] == "de" and found[51] == "en"
+
+
+def test_toxicity_learns_from_every_labelled_text(spark):
+    rng = random.Random(11)
+    plain, rude = [f"word{i}" for i in range(60)], [f"oaf{chr(97 + i) * 3}" for i in range(12)]  # made-up vocabulary
+    rude = [w[::-1] for w in rude]
+    rows = [(i, " ".join(rng.choices(plain, k=30) + rng.sample(rude, 1) * (i % 2)), i % 2) for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int").cache()
+    # Most texts are beyond those that are gone through in one place.
+    model = toxicity.train_on_all(docs.drop("toxic"), docs.select("doc_id", "toxic").where("doc_id < 2400"), F.lit(True), per_class=400)
+    assert {*rude} <= {*model.ids}
+    right = (model.score([t for _, t, _ in rows[2400:]]) >= 0.5) == [bool(x) for *_, x in rows[2400:]]
+    assert right.mean() > 0.9
