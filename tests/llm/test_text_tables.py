@@ -17,6 +17,7 @@ from accrualkit.llm.near_duplicates import near_duplicates, one_of_each_group
 from accrualkit.llm.personal_data import personal_data
 from accrualkit.llm.quality import quality
 from accrualkit.llm.suffix_model import run_codes, suffix_tree, suffix_tree_scores, vocabulary, words_of
+from accrualkit.llm.texts import perhaps_known
 
 SCHEMA = "doc_id long, text string, score string, text_hash string, words string, row string"
 
@@ -163,3 +164,11 @@ def test_toxicity_learns_from_every_labelled_text(spark):
     assert {*rude} <= {*model.ids}
     right = (model.score([t for _, t, _ in rows[2400:]]) >= 0.5) == [bool(x) for *_, x in rows[2400:]]
     assert right.mean() > 0.9
+
+
+@pytest.mark.parametrize("bits", [1 << 26, 1 << 12])
+def test_rows_that_may_be_known(spark, bits):
+    rows = spark.range(5000).selectExpr("if(id = 7, null, id) as id", "id as n")
+    left = {r.n for r in perhaps_known(rows, rows.where("n % 50 < 2"), "id", bits).collect()}
+    assert {n for n in range(5000) if n % 50 < 2} <= left
+    assert len(left) < 600
