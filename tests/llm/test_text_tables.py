@@ -6,11 +6,13 @@ import math
 import random
 import re
 from collections import Counter
+from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
-from accrualkit.llm import toxicity
+from accrualkit.llm import suffix_model, toxicity
 from accrualkit.llm.decontamination import contamination
 from accrualkit.llm.language import learn, page_languages
 from accrualkit.llm.near_duplicates import near_duplicates, one_of_each_group
@@ -139,6 +141,38 @@ def test_suffix_tree_keeps_rare_contexts(docs):
     assert scores(frequent=20) == scores()
 
 
+def test_suffix_tree_scores_are_the_same_however_it_is_dealt(spark):
+    rng = random.Random(7)
+    texts = [" ".join(f"w{int(40 * rng.random() ** 3)}" for _ in range(rng.randrange(60))) for _ in range(200)]  # made-up words
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate([*texts, None, texts[0]])], "doc_id long, text string").repartition(3)
+    training = F.col("doc_id") % 5 != 0
+    scores = lambda **how: {r.doc_id: (r.n_tokens, r.n_known, round(r.base_score, 6), round(r.score, 6)) for r in suffix_tree_scores(docs, training, **how).collect()}
+    whole = scores()
+    assert len(whole) == 202
+    assert scores(part_bytes=1000) == scores(part_bytes=1000, frequent=10) == whole
+
+    taught = docs.where(training)
+    counts = Counter(w for t in taught.collect() for w in words_of(t.text))
+    how = (taught, vocabulary(taught), counts.total(), len(counts), "text", 2, 3.0)
+    rows = lambda **dealt: Counter((r.code, r.times, round(r.base + r.more + r.left, 6)) for r in suffix_tree(*how, **dealt).collect())
+    assert rows(part_bytes=1000) == rows()
+
+
+def test_suffix_tree_stores_less_than_the_texts(spark, monkeypatch):
+    rng = random.Random(5)
+    texts = [(i, " ".join(f"word{int(3000 * rng.random() ** 2)}" for _ in range(500))) for i in range(200)]  # made-up words
+    size, write = [], suffix_model.stored
+
+    def stored(rows, name):
+        made = write(rows, name)
+        size.append(sum(Path(unquote(urlparse(f).path)).stat().st_size for f in made.inputFiles()))
+        return made
+
+    monkeypatch.setattr(suffix_model, "stored", stored)
+    assert suffix_tree_scores(spark.createDataFrame(texts, "doc_id long, text string"), F.lit(True)).count() == 200
+    assert 0 < sum(size) < sum(len(t) for _, t in texts)
+
+
 def test_empty_tables_give_empty_results(docs):
     none = docs.limit(0)
     assert near_duplicates(none).count() == quality(none).count() == personal_data(none).count() == 0
